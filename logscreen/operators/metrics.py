@@ -111,51 +111,79 @@ def _top_list(counts: DataFrame, k: int):
                                                        e["count"].alias("count")))).scalar()
 
 
+def hourly_counts(records: DataFrame) -> DataFrame:
+    """``hour, n``: records per UTC hour."""
+    return records.groupBy(hour_start("ts").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def metrics_snapshot(spark: SparkSession, flagged: DataFrame, suspicious: DataFrame,
                      fraud_ip_counts: DataFrame, suspicious_ip_counts: DataFrame,
                      recent: DataFrame, top_k: int = SNAPSHOT_TOP) -> DataFrame:
-    """The dashboard's eight metrics in one row, also for empty input.
+    """The dashboard's eight metrics in one row, from the batch dataflow."""
+    totals = flagged.agg(F.count(F.lit(1)).alias("total_logs"),
+                         F.count_if("is_fraud").alias("fraud_count"))
+    n_suspicious = suspicious.agg(F.count(F.lit(1)).alias("n"))
+    return assemble_snapshot(spark, totals, n_suspicious, fraud_ip_counts,
+                             suspicious_ip_counts, hourly_counts(flagged), recent, top_k)
+
+
+def assemble_snapshot(spark: SparkSession, totals: DataFrame, n_suspicious: DataFrame,
+                      fraud_ip_counts: DataFrame, suspicious_ip_counts: DataFrame,
+                      hourly: DataFrame, recent: DataFrame,
+                      top_k: int = SNAPSHOT_TOP) -> DataFrame:
+    """One snapshot row from partial figures, also for empty input.
+
+    ``totals`` (``total_logs, fraud_count``), ``n_suspicious`` (``n``) and
+    ``hourly`` (``hour, n``) may hold several partial rows, e.g. one per
+    micro-batch; they are summed. ``*_ip_counts`` hold ``ip, count`` (summed
+    per ip), ``recent`` the feed rows with ``position``.
 
     Each piece is a global aggregate used as a scalar subquery, so the
     pieces need no join and the row exists even when every input is empty.
     The rankings and feed are bounded by ``top_k`` and the feed length; the
     activity list has one point per hour.
     """
-    totals = flagged.agg(F.struct(F.count(F.lit(1)).alias("total"),
-                                  F.count_if("is_fraud").alias("fraud"))).scalar()
-    n_suspicious = suspicious.agg(F.count(F.lit(1))).scalar()
+    sums = totals.agg(F.struct(
+        F.coalesce(F.sum("total_logs"), F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce(F.sum("fraud_count"), F.lit(0)).cast("bigint").alias("fraud"))).scalar()
+    suspicious_total = n_suspicious.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
     alerts_arr = recent.agg(F.transform(
         F.sort_array(F.collect_list(F.struct("position", "time", "type", "ip", "details"))),
         lambda e: F.struct(e["time"].alias("time"), e["type"].alias("type"),
                            e["ip"].alias("ip"), e["details"].alias("details")))).scalar()
     row = spark.range(1).select(
-        totals.alias("_totals"),
-        n_suspicious.alias("suspicious_count"),
-        _top_list(fraud_ip_counts, top_k).alias("top_fraud_ips"),
-        _top_list(suspicious_ip_counts, top_k).alias("top_suspicious_ips"),
-        _hourly_in_utc(flagged).alias("activity"),
+        sums.alias("_totals"),
+        suspicious_total.alias("suspicious_count"),
+        _top_list(_summed(fraud_ip_counts), top_k).alias("top_fraud_ips"),
+        _top_list(_summed(suspicious_ip_counts), top_k).alias("top_suspicious_ips"),
+        _cumulative_hours(hourly).alias("activity"),
         alerts_arr.alias("alerts"))
     rate = percentage("_totals.fraud", "_totals.total")
     return row.select(
         F.col("_totals.total").alias("total_logs"),
         F.col("_totals.fraud").alias("fraud_count"),
-        F.col("suspicious_count").cast("bigint").alias("suspicious_count"),
+        F.col("suspicious_count"),
         rate.alias("fraud_rate"),
         two_decimals(rate).alias("fraud_rate_text"),
         "top_fraud_ips", "top_suspicious_ips", "activity", "alerts")
 
 
-def _hourly_in_utc(records: DataFrame):
-    """Hourly activity with the hour text rendered in UTC, whatever the session zone."""
-    per_hour = records.groupBy(hour_start("ts").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("ip").agg(F.sum("count").cast("bigint").alias("count"))
+
+
+def _cumulative_hours(hourly: DataFrame):
+    """Cumulative records through each UTC hour, oldest first, labelled in UTC."""
+    per_hour = hourly.groupBy("hour").agg(F.sum("n").alias("n"))
     running = per_hour.withColumn(
         "count", F.sum("n").over(Window.orderBy("hour")
                                  .rowsBetween(Window.unboundedPreceding, 0)).cast("bigint"))
+    micros = F.unix_micros("hour")
     label = F.format_string(
         "%s %02d:00",
-        F.date_from_unix_date(F.floor(F.unix_micros("hour") / F.lit(86_400_000_000)).cast("int"))
-        .cast("string"),
-        F.pmod(F.floor(F.unix_micros("hour") / F.lit(3_600_000_000)), F.lit(24)).cast("int"))
+        F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int")).cast("string"),
+        F.pmod(F.floor(micros / F.lit(3_600_000_000)), F.lit(24)).cast("int"))
     arr = F.sort_array(F.collect_list(F.struct("hour", label.alias("time"), "count")))
     return running.agg(F.transform(arr, lambda e: F.struct(
         e["time"].alias("time"), e["count"].alias("count")))).scalar()

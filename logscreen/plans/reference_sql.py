@@ -1,0 +1,364 @@
+"""DuckDB SQL stating what the batch screening queries return.
+
+These are independent, brute-force formulations (global windows, plain
+GROUP BY) over the raw tables registered as views ``log_topic_records``,
+``log_file_lines`` and ``octet_blocklist``. The tests run them next to the
+Spark queries and compare the results.
+
+Decoding differs on one point: DuckDB cannot replace ill-formed UTF-8 the
+way the Spark side does, so these statements drop ill-formed bytes. The
+client token sits before any such bytes, so every query below that does not
+return the full line text is unaffected.
+"""
+
+# Decoded records, one per topic coordinate; the client token and address.
+_BASE = r"""
+WITH records AS (
+  SELECT topic, "partition", "offset", "timestamp" AS ts,
+         coalesce(try(decode("key")), decode("key", 'ignore')) AS "key",
+         coalesce(try(decode("value")), decode("value", 'ignore')) AS "value"
+  FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM log_topic_records)
+), keyed AS (
+  SELECT *, split_part("value", ' ', 1) AS token,
+         CASE WHEN regexp_matches(split_part("value", ' ', 1), '[^\x00-\x20]')
+              THEN split_part("value", ' ', 1) ELSE "key" END AS ip
+  FROM records
+), octets AS (
+  SELECT *, CASE WHEN regexp_matches("value", '[^\x00-\x20]') AND regexp_matches(token, '[^\x00-\x20]')
+                 THEN split_part(token, '.', 1) END AS first_octet
+  FROM keyed
+), flagged AS (
+  SELECT *, coalesce(first_octet IN ('10', '11', '12', '13', '14', '15', '16', '91',
+                                     '92', '112', '126', '163', '194', '198', '212', '224'),
+                     false) AS is_fraud
+  FROM octets
+), late AS (
+  SELECT *, coalesce(stream_time >= window_start + INTERVAL 20 SECOND, false) AS is_late
+  FROM (
+    SELECT *, to_timestamp(0) + to_microseconds(epoch_us(ts) - epoch_us(ts) % 20000000) AS window_start,
+           max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
+    FROM flagged WHERE ip IS NOT NULL)
+), counts AS (
+  SELECT ip, window_start, window_start + INTERVAL 20 SECOND AS window_end,
+         count(*) AS requests, max(ts) AS ts
+  FROM late WHERE NOT is_late GROUP BY ip, window_start
+), suspicious AS (
+  SELECT * FROM counts WHERE requests > 5
+), alerts AS (
+  SELECT 'FRAUD' AS "type", ip, 'Fraud IP: ' || ip AS message, ts, "partition", "offset",
+         CAST(NULL AS TIMESTAMPTZ) AS window_start, CAST(NULL AS BIGINT) AS requests
+  FROM flagged WHERE is_fraud
+  UNION ALL
+  SELECT 'SUSPICIOUS', ip, 'Suspicious IP: ' || ip || ' | Requests: ' || requests, ts,
+         CAST(NULL AS INTEGER), CAST(NULL AS BIGINT), window_start, requests
+  FROM suspicious
+), feed AS (
+  SELECT printf('%02d:%02d:%02d.%03d', ((epoch_us(ts) // 1000) % 86400000) // 3600000,
+                ((epoch_us(ts) // 1000) % 3600000) // 60000, ((epoch_us(ts) // 1000) % 60000) // 1000,
+                (epoch_us(ts) // 1000) % 1000) AS "time",
+         "type", ip,
+         CASE "type" WHEN 'FRAUD' THEN 'Fraud IP detected' ELSE 'Too many requests' END AS details,
+         ts, "partition", "offset", window_start
+  FROM alerts
+), recent AS (
+  SELECT CAST(row_number() OVER (ORDER BY ts DESC, "type" DESC, "partition" DESC, "offset" DESC, ip)
+              AS INTEGER) AS position, "time", "type", ip, details, ts
+  FROM feed
+  ORDER BY ts DESC, "type" DESC, "partition" DESC, "offset" DESC, ip LIMIT 20
+), totals AS (
+  SELECT count(*) AS total_logs, count(*) FILTER (WHERE is_fraud) AS fraud_count,
+         CASE WHEN count(*) = 0 THEN 0.0
+              ELSE CAST(count(*) FILTER (WHERE is_fraud) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100
+         END AS fraud_rate
+  FROM flagged
+)
+"""
+
+# Two-decimal text, rounding half up from the shortest decimal form of the double.
+_RATE_TEXT = "CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DECIMAL(38, 2))::VARCHAR"
+
+DECODED_KEYS = _BASE + """
+SELECT "partition", "offset", ts, ip FROM keyed
+"""
+
+MALFORMED_COUNTS_BY_REASON = _BASE + r"""
+, malformed AS (
+  SELECT *, CASE WHEN "value" IS NULL OR NOT regexp_matches("value", '[^\x00-\x20]') THEN 'empty'
+                 WHEN NOT coalesce(regexp_matches(token, '[^\x00-\x20]'), false) THEN 'invalid_format'
+            END AS reason
+  FROM keyed)
+SELECT reason, count(*) AS records, count("key") AS keyed_records
+FROM malformed WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+DUPLICATE_DELIVERIES = """
+SELECT "partition", "offset", count(*) AS copies
+FROM log_topic_records GROUP BY "partition", "offset" HAVING count(*) > 1
+"""
+
+FRAUD_FLAGS = _BASE + """
+SELECT "partition", "offset", ts, first_octet, is_fraud FROM flagged
+"""
+
+RESERVED_OCTET_FLAGS = _BASE + """
+SELECT "partition", "offset", ts, first_octet,
+       coalesce(regexp_matches(first_octet, '^[1-9][0-9]{0,2}$')
+                AND TRY_CAST(first_octet AS INTEGER) BETWEEN 224 AND 255, false) AS is_fraud
+FROM flagged
+"""
+
+BLOCKLISTED_RECORDS = _BASE + """
+SELECT "partition", "offset", ts, ip, first_octet FROM flagged
+WHERE first_octet IN (SELECT first_octet FROM octet_blocklist WHERE first_octet IS NOT NULL)
+"""
+
+FRAUD_ALERT_MESSAGES = _BASE + """
+SELECT "partition", "offset", ts, ip, 'Fraud IP: ' || ip AS message FROM flagged WHERE is_fraud
+"""
+
+FRAUD_HITS_PER_OCTET = _BASE + """
+SELECT first_octet, count(*) AS fraud_records, count(DISTINCT ip) AS distinct_ips
+FROM flagged WHERE is_fraud GROUP BY first_octet
+"""
+
+FRAUD_LINE_COUNT = _BASE + """
+SELECT fraud_count FROM totals
+"""
+
+RECORD_COUNT = _BASE + """
+SELECT total_logs FROM totals
+"""
+
+FRAUD_PERCENTAGE = _BASE + f"""
+SELECT total_logs, fraud_count, fraud_rate, {_RATE_TEXT.format(x="fraud_rate")} AS fraud_rate_text
+FROM totals
+"""
+
+LATE_FLAGS = _BASE + """
+SELECT "partition", "offset", ts, ip, window_start, stream_time, is_late FROM late
+"""
+
+LATE_ARRIVAL_PER_PARTITION = _BASE + """
+SELECT "partition", count(*) AS records, count(*) FILTER (WHERE is_late) AS late_records,
+       max((epoch_us(stream_time) - epoch_us(ts)) / 1000000.0) FILTER (WHERE is_late)
+         AS max_delay_seconds
+FROM late GROUP BY "partition"
+"""
+
+CLIENT_WINDOW_COUNTS = _BASE + """
+SELECT ip, window_start, window_end, requests FROM counts
+"""
+
+CLIENT_WINDOW_COUNTS_ALL_ROWS = _BASE + """
+SELECT ip, window_start, window_start + INTERVAL 20 SECOND AS window_end, count(*) AS requests
+FROM late GROUP BY ip, window_start
+"""
+
+WINDOWS_OVER_THRESHOLD = _BASE + """
+SELECT ip, window_start, window_end, requests FROM suspicious
+"""
+
+SUSPICIOUS_ALERT_MESSAGES = _BASE + """
+SELECT ip, window_start, requests, ts,
+       'Suspicious IP: ' || ip || ' | Requests: ' || requests AS message
+FROM suspicious
+"""
+
+RUNNING_REQUESTS = _BASE + """
+SELECT "partition", "offset", ip, window_start,
+       row_number() OVER (PARTITION BY ip, window_start ORDER BY ts, "partition", "offset")
+         AS running_requests
+FROM late WHERE NOT is_late
+"""
+
+MERGED_ALERTS = _BASE + """
+SELECT "type", ip, message, ts, "partition", "offset", window_start, requests FROM alerts
+"""
+
+MERGED_ALERTS_PER_RECORD = _BASE + """
+, running AS (
+  SELECT *, row_number() OVER (PARTITION BY ip, window_start ORDER BY ts, "partition", "offset")
+              AS running_requests
+  FROM late WHERE NOT is_late)
+SELECT 'FRAUD' AS "type", ip, 'Fraud IP: ' || ip AS message, ts, "partition", "offset",
+       CAST(NULL AS TIMESTAMPTZ) AS window_start, CAST(NULL AS BIGINT) AS requests
+FROM flagged WHERE is_fraud
+UNION ALL
+SELECT 'SUSPICIOUS', ip, 'Suspicious IP: ' || ip || ' | Requests: ' || running_requests, ts,
+       "partition", "offset", window_start, running_requests
+FROM running WHERE running_requests > 5
+"""
+
+ALERT_FEED_ROWS = _BASE + """
+SELECT * FROM feed
+"""
+
+LATEST_ALERTS = _BASE + """
+SELECT * FROM recent
+"""
+
+ALERTS_BY_HOUR = _BASE + """
+SELECT to_timestamp(0) + to_microseconds(epoch_us(ts) - epoch_us(ts) % 3600000000) AS hour,
+       count(*) FILTER (WHERE "type" = 'FRAUD') AS fraud_alerts,
+       count(*) FILTER (WHERE "type" = 'SUSPICIOUS') AS suspicious_alerts
+FROM alerts GROUP BY 1
+"""
+
+CLIENTS_WITH_BOTH_RULES = _BASE + """
+SELECT f.ip, f.n AS fraud_alerts, s.n AS suspicious_windows
+FROM (SELECT ip, count(*) AS n FROM flagged WHERE is_fraud GROUP BY ip) f
+JOIN (SELECT ip, count(*) AS n FROM suspicious GROUP BY ip) s ON f.ip = s.ip
+"""
+
+FRAUD_CLIENT_RANKING = _BASE + """
+SELECT row_number() OVER (ORDER BY count(*) DESC, ip) AS "rank", ip, count(*) AS "count"
+FROM flagged WHERE is_fraud GROUP BY ip
+"""
+
+SUSPICIOUS_CLIENT_RANKING = _BASE + """
+SELECT row_number() OVER (ORDER BY count(*) DESC, ip) AS "rank", ip, count(*) AS "count"
+FROM suspicious GROUP BY ip
+"""
+
+SUSPICIOUS_WINDOW_COUNT = _BASE + """
+SELECT count(*) AS suspicious_count FROM suspicious
+"""
+
+CLIENT_SUMMARY = _BASE + """
+SELECT t.ip, t.records, t.late_records, t.fraud_alerts,
+       coalesce(w.suspicious_windows, 0) AS suspicious_windows, w.max_window_requests,
+       t.first_seen, t.last_seen
+FROM (SELECT ip, count(*) AS records, count(*) FILTER (WHERE is_late) AS late_records,
+             count(*) FILTER (WHERE is_fraud) AS fraud_alerts,
+             min(ts) AS first_seen, max(ts) AS last_seen
+      FROM late GROUP BY ip) t
+LEFT JOIN (SELECT ip, count(*) FILTER (WHERE requests > 5) AS suspicious_windows,
+                  max(requests) AS max_window_requests
+           FROM counts GROUP BY ip) w ON t.ip = w.ip
+"""
+
+CUMULATIVE_RECORDS = _BASE + """
+SELECT "partition", "offset", ts,
+       printf('%02d:%02d:%02d.%03d', ((epoch_us(ts) // 1000) % 86400000) // 3600000,
+              ((epoch_us(ts) // 1000) % 3600000) // 60000, ((epoch_us(ts) // 1000) % 60000) // 1000,
+              (epoch_us(ts) // 1000) % 1000) AS "time",
+       row_number() OVER (ORDER BY ts, "partition", "offset", topic) AS "count"
+FROM records
+"""
+
+RECORDS_PER_MINUTE = _BASE + """
+SELECT minute, records, sum(records) OVER (ORDER BY minute) AS cumulative
+FROM (SELECT to_timestamp(0) + to_microseconds(epoch_us(ts) - epoch_us(ts) % 60000000) AS minute,
+             count(*) AS records
+      FROM records GROUP BY 1)
+"""
+
+DAILY_TOTALS = _BASE + """
+SELECT d.day, d.total_logs, d.fraud_count,
+       CAST(d.fraud_count AS DOUBLE) / CAST(d.total_logs AS DOUBLE) * 100 AS fraud_rate,
+       coalesce(s.n, 0) AS suspicious_windows
+FROM (SELECT DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day,
+             count(*) AS total_logs, count(*) FILTER (WHERE is_fraud) AS fraud_count
+      FROM flagged GROUP BY 1) d
+LEFT JOIN (SELECT DATE '1970-01-01' + CAST(epoch_us(window_start) // 86400000000 AS INTEGER) AS day,
+                  count(*) AS n
+           FROM suspicious GROUP BY 1) s ON d.day = s.day
+"""
+
+SNAPSHOT = _BASE + f"""
+, fraud_top AS (
+  SELECT ip, count(*) AS "count" FROM flagged WHERE is_fraud GROUP BY ip
+  ORDER BY "count" DESC, ip LIMIT 20
+), suspicious_top AS (
+  SELECT ip, count(*) AS "count" FROM suspicious GROUP BY ip
+  ORDER BY "count" DESC, ip LIMIT 20
+), hourly AS (
+  SELECT hour, sum(n) OVER (ORDER BY hour) AS cumulative
+  FROM (SELECT epoch_us(ts) // 3600000000 AS hour, count(*) AS n FROM records GROUP BY 1)
+)
+SELECT t.total_logs, t.fraud_count,
+       (SELECT count(*) FROM suspicious) AS suspicious_count,
+       t.fraud_rate, {_RATE_TEXT.format(x="t.fraud_rate")} AS fraud_rate_text,
+       coalesce((SELECT list({{'ip': ip, 'count': "count"}} ORDER BY "count" DESC, ip)
+                 FROM fraud_top), []) AS top_fraud_ips,
+       coalesce((SELECT list({{'ip': ip, 'count': "count"}} ORDER BY "count" DESC, ip)
+                 FROM suspicious_top), []) AS top_suspicious_ips,
+       coalesce((SELECT list({{'time': strftime(make_timestamp(hour * 3600000000), '%Y-%m-%d %H:00'),
+                              'count': CAST(cumulative AS BIGINT)}} ORDER BY hour)
+                 FROM hourly), []) AS activity,
+       coalesce((SELECT list({{'time': "time", 'type': "type", 'ip': ip, 'details': details}}
+                             ORDER BY position)
+                 FROM recent), []) AS alerts
+FROM totals t
+"""
+
+LINES_TO_PUBLISH = """
+SELECT DISTINCT l.path, l.line_no, CAST(NULL AS VARCHAR) AS "key", l."value"
+FROM log_file_lines l
+JOIN (SELECT path, max(file_modified_at) AS m FROM log_file_lines GROUP BY path) latest
+  ON l.path = latest.path AND l.file_modified_at = latest.m
+"""
+
+FILE_CHECKS = r"""
+WITH counted AS (""" + LINES_TO_PUBLISH + r"""), checked AS (
+  SELECT path,
+         NOT regexp_matches("value", '[^\x00-\x20]') AS empty_line,
+         regexp_matches("value", '[^\x00-\x20]')
+           AND NOT regexp_matches(split_part("value", ' ', 1), '[^\x00-\x20]') AS invalid_line,
+         regexp_matches("value", '[^\x00-\x20]')
+           AND regexp_matches(split_part("value", ' ', 1), '[^\x00-\x20]')
+           AND split_part(split_part("value", ' ', 1), '.', 1)
+               IN ('10', '11', '12', '13', '14', '15', '16', '91',
+                   '92', '112', '126', '163', '194', '198', '212', '224') AS fraud_line
+  FROM counted)
+SELECT path, count(*) AS lines, count(*) FILTER (WHERE empty_line) AS empty_lines,
+       count(*) FILTER (WHERE invalid_line) AS invalid_lines,
+       count(*) FILTER (WHERE fraud_line) AS fraud_lines
+FROM checked GROUP BY path
+"""
+
+DISTINCT_LANDING_LINES = """
+SELECT DISTINCT path, file_modified_at, line_no, CAST(NULL AS VARCHAR) AS "key", "value"
+FROM log_file_lines
+"""
+
+# Query name -> statement, for every batch query whose result SQL can state.
+BY_QUERY = {
+    "key_by_ip": DECODED_KEYS,
+    "malformed_summary": MALFORMED_COUNTS_BY_REASON,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES,
+    "flag_fraud": FRAUD_FLAGS,
+    "custom_scanner": RESERVED_OCTET_FLAGS,
+    "fraud_logs": BLOCKLISTED_RECORDS,
+    "fraud_alerts": FRAUD_ALERT_MESSAGES,
+    "fraud_octet_counts": FRAUD_HITS_PER_OCTET,
+    "fraud_count": FRAUD_LINE_COUNT,
+    "total_logs": RECORD_COUNT,
+    "fraud_rate": FRAUD_PERCENTAGE,
+    "flag_late": LATE_FLAGS,
+    "late_row_summary": LATE_ARRIVAL_PER_PARTITION,
+    "window_counts": CLIENT_WINDOW_COUNTS,
+    "window_counts_all_rows": CLIENT_WINDOW_COUNTS_ALL_ROWS,
+    "suspicious_ips": WINDOWS_OVER_THRESHOLD,
+    "suspicious_alerts": SUSPICIOUS_ALERT_MESSAGES,
+    "running_window_counts": RUNNING_REQUESTS,
+    "detect_alerts": MERGED_ALERTS,
+    "detect_alerts_per_record": MERGED_ALERTS_PER_RECORD,
+    "alert_feed": ALERT_FEED_ROWS,
+    "recent_alerts": LATEST_ALERTS,
+    "alerts_per_hour": ALERTS_BY_HOUR,
+    "dual_rule_ips": CLIENTS_WITH_BOTH_RULES,
+    "top_fraud_ips": FRAUD_CLIENT_RANKING,
+    "top_suspicious_ips": SUSPICIOUS_CLIENT_RANKING,
+    "suspicious_count": SUSPICIOUS_WINDOW_COUNT,
+    "ip_alert_summary": CLIENT_SUMMARY,
+    "activity_timeline": CUMULATIVE_RECORDS,
+    "activity_by_minute": RECORDS_PER_MINUTE,
+    "daily_metrics": DAILY_TOTALS,
+    "metrics_snapshot": SNAPSHOT,
+    "ingest_log_files": LINES_TO_PUBLISH,
+    "file_ingest_summary": FILE_CHECKS,
+    "stream_window_counts": CLIENT_WINDOW_COUNTS,
+    "stream_ingest_log_files": DISTINCT_LANDING_LINES,
+}

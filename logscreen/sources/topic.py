@@ -62,6 +62,17 @@ def decode_records(landed: DataFrame) -> DataFrame:
     )
 
 
+def decode_records_stream(landed_stream: DataFrame) -> DataFrame:
+    """Decode a topic stream without de-duplicating it.
+
+    On a stream, copies are dropped by the screening stage, which tracks each
+    partition's highest offset instead of keeping every key seen.
+    """
+    return landed_stream.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("ts"),
+        utf8_text("key").alias("key"), utf8_text("value").alias("value"))
+
+
 def duplicate_deliveries(landed: DataFrame) -> DataFrame:
     """``partition, offset, copies`` for every record landed more than once."""
     return (landed.groupBy("partition", "offset")
