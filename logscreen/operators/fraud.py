@@ -39,13 +39,14 @@ def fraud_logs(flagged: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Records whose ``first_octet`` equals a blocklist entry exactly as text.
 
     A left-semi join, so a record appears once however many entries list its
-    octet. The blocklist is de-duplicated to its distinct non-null octets
-    first; that set is bounded by the octet space, so the join can be
-    broadcast whatever the size of the feed table.
+    octet. The blocklist is reduced to its distinct non-null octets first;
+    Spark broadcasts that side when its measured size is under the broadcast
+    threshold (a feed of a few dozen rows always is) and falls back to a
+    shuffled join otherwise.
     """
     octets = (blocklist.select("first_octet").where(F.col("first_octet").isNotNull())
               .distinct())
-    return flagged.join(F.broadcast(octets), "first_octet", "left_semi")
+    return flagged.join(octets, "first_octet", "left_semi")
 
 
 def fraud_alerts(flagged: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def flag_late(keyed: DataFrame, window_seconds: int = 20, grace_seconds: int = 0
     """Keyed records (non-null ``ip``) with ``window_start``, ``stream_time``, ``is_late``."""
     rows = (keyed.where(F.col("ip").isNotNull())
             .withColumn("window_start", window_start_of("ts", window_seconds))
-            .withColumn("_block", F.floor(F.col("offset") / F.lit(block_offsets))))
+            .withColumn("_block", F.expr(f"offset div {int(block_offsets)}")))
     block_key = PARTITION_KEY + ["_block"]
 
     block_max = rows.groupBy(*block_key).agg(F.max("ts").alias("_block_max"))
@@ -42,7 +42,8 @@ def flag_late(keyed: DataFrame, window_seconds: int = 20, grace_seconds: int = 0
     earlier_in_block = (Window.partitionBy(*block_key).orderBy("offset")
                         .rowsBetween(Window.unboundedPreceding, -1))
     horizon = F.expr(f"INTERVAL {window_seconds + grace_seconds} SECONDS")
-    flagged = (rows.join(carry, block_key, "left")
+    # Every block of ``rows`` has a carry row, so an inner join keeps all rows.
+    flagged = (rows.join(carry, block_key)
                .withColumn("stream_time",
                            F.greatest(F.col("_carry"), F.max("ts").over(earlier_in_block)))
                .withColumn("is_late", F.coalesce(

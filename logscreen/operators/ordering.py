@@ -6,24 +6,46 @@ key (unique, so hot leading values still spread out), sorts each range,
 counts the ranges, and adds each range's starting position to the row's
 index inside its range.
 
-The ranged rows are materialized once (``checkpoint`` when the session has
-a checkpoint directory, otherwise a disk-backed cache) so that the counts and
-the numbering see the same range boundaries.
+The ranged rows are checkpointed once so that the counts and the numbering
+see the same range boundaries.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def checkpoint_dir(spark) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    A local session without one gets a fresh temporary folder; on a cluster
+    the setting must name a shared folder.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="logscreen-checkpoints-"))
+    return sc.getCheckpointDir()
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Pin a DataFrame's partitions: reliable checkpoint if configured, else cache."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Write a DataFrame to the checkpoint folder and continue from the copy.
+
+    Later branches then read the written rows instead of recomputing them,
+    and a lost executor costs a re-read, not a recomputation. The rows are
+    cached while they are written so the checkpoint job does not compute
+    them twice.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
 
 
 def _ranges(df: DataFrame, num_ranges: int | None) -> int:

@@ -32,7 +32,8 @@ def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def screening(spark: SparkSession, tables_dir: str, **params) -> Screening:
     """The screening dataflow over the landed topic in ``tables_dir``."""
-    return Screening(read_records(spark, tables_dir), **params)
+    landed = ST.read_landed_topic(spark, ST.table_path(tables_dir, "log_topic_records"))
+    return Screening(landed, **params)
 
 
 # Records and keys ---------------------------------------------------------------
@@ -115,7 +116,7 @@ def fraud_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def total_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of records received."""
-    return M.total_logs(read_records(spark, tables_dir))
+    return M.total_logs(screening(spark, tables_dir).flagged)
 
 
 def fraud_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,12 +225,12 @@ def ip_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def activity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative record count after each record, oldest first."""
-    return M.activity_timeline(read_records(spark, tables_dir))
+    return M.activity_timeline(screening(spark, tables_dir).flagged)
 
 
 def activity_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per minute and the running total."""
-    return M.activity_by_minute(read_records(spark, tables_dir))
+    return M.activity_by_minute(screening(spark, tables_dir).flagged)
 
 
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,22 +24,25 @@ from logscreen.operators import keying as K
 from logscreen.operators import lateness as L
 from logscreen.operators import metrics as M
 from logscreen.operators import windows as W
+from logscreen.operators.ordering import materialize
+from logscreen.sources.topic import decode_records, decode_records_stream
 
 
 class Screening:
     """Both screening rules and the monitoring metrics over ``records``.
 
-    ``records`` has ``topic, partition, offset, ts, key, value`` with one row
-    per record (see :func:`logscreen.sources.topic.decode_records`).
+    ``landed`` is the topic in its landed layout (``key``/``value`` bytes,
+    ``topic``, ``partition``, ``offset``, ``timestamp``), possibly with
+    re-landed copies.
     Parameters default to the detector's settings: 20-second windows, more
     than five requests, zero grace, the sixteen default octets, a feed of 20.
     """
 
-    def __init__(self, records: DataFrame, window_seconds: int = W.DEFAULT_WINDOW_SECONDS,
+    def __init__(self, landed: DataFrame, window_seconds: int = W.DEFAULT_WINDOW_SECONDS,
                  threshold: int = W.DEFAULT_THRESHOLD, grace_seconds: int = 0,
                  scanner: FR.Scanner | None = None, feed_length: int = 20,
                  block_offsets: int = L.DEFAULT_BLOCK_OFFSETS):
-        self.records = records
+        self.landed = landed
         self.window_seconds = window_seconds
         self.threshold = threshold
         self.grace_seconds = grace_seconds
@@ -49,16 +52,34 @@ class Screening:
 
     @property
     def spark(self):
-        return self.records.sparkSession
+        return self.landed.sparkSession
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """Decoded records with their full text, one per record."""
+        return decode_records(self.landed)
 
     @cached_property
     def keyed(self) -> DataFrame:
-        return K.key_by_ip(self.records)
+        """One row per record: ``topic, partition, offset, ts, ip``."""
+        return self.flagged.select("topic", "partition", "offset", "ts", "ip")
 
     @cached_property
     def flagged(self) -> DataFrame:
-        """Every record with ``ip``, ``first_octet`` and ``is_fraud``."""
-        return FR.flag_fraud(self.keyed, self.scanner)
+        """One slim row per record: coordinates, ``ts``, ``ip``, ``first_octet``, ``is_fraud``.
+
+        The line text is read once to derive the address and octet, then
+        dropped before de-duplication, so the shuffle that removes re-landed
+        copies moves a few small columns instead of whole lines (copies stay
+        identical after the projection). The result is checkpointed: every
+        later stage reads these slim rows instead of scanning and decoding
+        the lines again.
+        """
+        decoded = decode_records_stream(self.landed)
+        slim = (FR.flag_fraud(K.key_by_ip(decoded), self.scanner)
+                .select("topic", "partition", "offset", "ts", "ip", "first_octet", "is_fraud")
+                .distinct())
+        return materialize(slim)
 
     @cached_property
     def malformed(self) -> DataFrame:

@@ -47,11 +47,12 @@ def decode_records(landed: DataFrame) -> DataFrame:
     replaced. Null, blank, malformed, late and out-of-order records are all
     kept.
 
-    The de-duplication is an aggregate on the record coordinates, so Spark
-    drops copies map-side before the shuffle; a record landed many times
-    costs one shuffled row per map task, not one per copy.
+    Copies of a record are identical, so de-duplication is a hash aggregate
+    over the whole row: Spark drops copies map-side before the shuffle (a
+    record landed many times costs one shuffled row per map task, not one
+    per copy) and needs no sort.
     """
-    distinct = landed.select(*RECORD_KEY, "timestamp", "key", "value").dropDuplicates(RECORD_KEY)
+    distinct = landed.select(*RECORD_KEY, "timestamp", "key", "value").distinct()
     return distinct.select(
         "topic",
         "partition",
