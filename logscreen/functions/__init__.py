@@ -18,6 +18,7 @@ from logscreen.functions.octets import (
     in_default_blocklist,
 )
 from logscreen.functions.text import (
+    client_token,
     first_token,
     has_visible_char,
     is_blank,
@@ -27,6 +28,7 @@ from logscreen.functions.rates import percentage, two_decimals
 
 __all__ = [
     "DEFAULT_BLOCKED_OCTETS",
+    "client_token",
     "first_octet",
     "first_token",
     "has_visible_char",

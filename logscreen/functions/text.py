@@ -26,6 +26,18 @@ def utf8_text(col: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
+def client_token(raw: Column | str) -> Column:
+    """The first token of a binary line, decoded as UTF-8.
+
+    Splits the raw bytes at the first 0x20 byte and decodes only what comes
+    before it. This equals ``first_token(utf8_text(raw))``: replacement of an
+    ill-formed sequence never spans a 0x20 byte, so splitting and decoding
+    commute, and a long line is never decoded as a whole.
+    """
+    c = F.col(raw) if isinstance(raw, str) else raw
+    return F.make_valid_utf8(F.substring_index(c.cast("string"), " ", 1))
+
+
 def has_visible_char(col: Column | str) -> Column:
     """True when the text holds a character above U+0020; null for null."""
     c = F.col(col) if isinstance(col, str) else col

@@ -6,15 +6,15 @@ key (unique, so hot leading values still spread out), sorts each range,
 counts the ranges, and adds each range's starting position to the row's
 index inside its range.
 
-The ranged rows are checkpointed once so that the counts and the numbering
-see the same range boundaries.
+The ranged rows are written once (with their range and index) so that the
+counts and the numbering see the same range boundaries.
 """
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,18 +34,17 @@ def checkpoint_dir(spark) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a DataFrame to the checkpoint folder and continue from the copy.
+    """Write a DataFrame to a fresh folder under the checkpoint folder and read it back.
 
-    Later branches then read the written rows instead of recomputing them,
-    and a lost executor costs a re-read, not a recomputation. The rows are
-    cached while they are written so the checkpoint job does not compute
-    them twice.
+    Later branches then read the written Parquet rows (columnar, compressed,
+    pruned to the columns each branch needs) instead of recomputing them,
+    the lineage is cut, and a lost executor costs a re-read, not a
+    recomputation.
     """
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    written = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return written
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/logscreen-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _ranges(df: DataFrame, num_ranges: int | None) -> int:

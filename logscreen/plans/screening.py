@@ -25,7 +25,7 @@ from logscreen.operators import lateness as L
 from logscreen.operators import metrics as M
 from logscreen.operators import windows as W
 from logscreen.operators.ordering import materialize
-from logscreen.sources.topic import decode_records, decode_records_stream
+from logscreen.sources.topic import decode_records, decode_tokens
 
 
 class Screening:
@@ -68,14 +68,14 @@ class Screening:
     def flagged(self) -> DataFrame:
         """One slim row per record: coordinates, ``ts``, ``ip``, ``first_octet``, ``is_fraud``.
 
-        The line text is read once to derive the address and octet, then
-        dropped before de-duplication, so the shuffle that removes re-landed
+        Only the line's first token is decoded, to derive the address and
+        octet, and it is dropped before de-duplication, so the shuffle that removes re-landed
         copies moves a few small columns instead of whole lines (copies stay
         identical after the projection). The result is checkpointed: every
         later stage reads these slim rows instead of scanning and decoding
         the lines again.
         """
-        decoded = decode_records_stream(self.landed)
+        decoded = decode_tokens(self.landed)
         slim = (FR.flag_fraud(K.key_by_ip(decoded), self.scanner)
                 .select("topic", "partition", "offset", "ts", "ip", "first_octet", "is_fraud")
                 .distinct())

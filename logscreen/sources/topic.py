@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscreen.functions.text import utf8_text
+from logscreen.functions.text import client_token, utf8_text
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -63,6 +63,18 @@ def decode_records(landed: DataFrame) -> DataFrame:
     )
 
 
+def decode_tokens(landed: DataFrame) -> DataFrame:
+    """Records with ``value`` cut to the line's first token, without de-duplication.
+
+    The screening rules read nothing past the first space, so only that
+    prefix is decoded; long lines are never copied or decoded whole. The
+    columns are those of :func:`decode_records`.
+    """
+    return landed.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("ts"),
+        utf8_text("key").alias("key"), client_token("value").alias("value"))
+
+
 def decode_records_stream(landed_stream: DataFrame) -> DataFrame:
     """Decode a topic stream without de-duplicating it.
 

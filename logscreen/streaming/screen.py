@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logscreen.operators.fraud import Scanner, flag_fraud
 from logscreen.operators.keying import key_by_ip
-from logscreen.sources.topic import decode_records_stream
+from logscreen.sources.topic import decode_tokens
 
 _NONE = np.iinfo(np.int64).min
 
@@ -75,7 +75,7 @@ def screen_records(landed_stream: DataFrame, window_seconds: int = 20, grace_sec
     window_start, stream_time, is_late``; the last three refer to keyed
     records and are null for records without an address.
     """
-    records = decode_records_stream(landed_stream)
+    records = decode_tokens(landed_stream)
     flagged = flag_fraud(key_by_ip(records), scanner)
     slim = flagged.select("topic", "partition", "offset",
                           F.unix_micros("ts").alias("ts_us"), "ip", "first_octet", "is_fraud")
