@@ -132,6 +132,19 @@ class Screening:
                               A.per_record_suspicious_rows(self.running_window_counts,
                                                            self.threshold))
 
+    def alerts_with(self, emit: str = "final") -> DataFrame:
+        """Merged alerts under an emission policy for the rate rule.
+
+        ``final`` gives one suspicious alert per window over the threshold
+        (the lower bound of a live detector's output); ``per_record`` one per
+        request past the threshold (the upper bound).
+        """
+        if emit == "final":
+            return self.alerts
+        if emit == "per_record":
+            return self.alerts_per_record
+        raise ValueError(f"unknown emission policy {emit!r}; use 'final' or 'per_record'")
+
     @cached_property
     def feed(self) -> DataFrame:
         return A.alert_feed(self.alerts)

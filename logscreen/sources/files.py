@@ -27,13 +27,13 @@ def read_log_file_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_log_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Read raw text log files into ``path, line_no, value, file_modified_at``.
 
-    Each file is split on line feeds; blank lines are kept and nothing is
-    trimmed. Line numbers come from a file's position order, assigned per
+    Each file is split on line feeds only; blank lines, carriage returns and
+    a leading byte-order mark are kept. Line numbers come from a file's position order, assigned per
     file, so files are read whole (``wholetext``) and split on the executors.
     Streaming reads pick up new files as they land.
     """
     reader = spark.readStream if streaming else spark.read
-    files = reader.option("wholetext", True).text(path)
+    files = reader.text(path, wholetext=True)
     files = files.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("file_modified_at"),
@@ -59,8 +59,9 @@ def counted_landing_lines(lines: DataFrame) -> DataFrame:
     file_modified_at)``; adaptive execution splits a skewed path at the join.
     """
     latest = lines.groupBy("path").agg(F.max("file_modified_at").alias("file_modified_at"))
+    # Repeated rows of a landing are exact copies, so a hash distinct drops them.
     counted = (lines.join(latest, ["path", "file_modified_at"], "left_semi")
-               .dropDuplicates(LANDING_KEY))
+               .select(*LANDING_KEY, "value").distinct())
     return counted.select(
         "path", "line_no", F.lit(None).cast("string").alias("key"), "value"
     )
