@@ -10,11 +10,14 @@ file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from urllib.parse import unquote, urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logscreen.functions.octets import first_octet, in_default_blocklist
 from logscreen.functions.text import first_token, has_visible_char, is_blank
+from logscreen.operators.ordering import materialize
 
 LANDING_KEY = ["path", "file_modified_at", "line_no"]
 
@@ -27,13 +30,48 @@ def read_log_file_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_log_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Read raw text log files into ``path, line_no, value, file_modified_at``.
 
-    Each file is split on line feeds only; blank lines, carriage returns and
-    a leading byte-order mark are kept. Line numbers come from a file's position order, assigned per
-    file, so files are read whole (``wholetext``) and split on the executors.
-    Streaming reads pick up new files as they land.
+    Files are split on line feeds only; blank lines, carriage returns and a
+    leading byte-order mark stay in the text.
+
+    In batch, files are read split by split in parallel, so a large file is
+    not held by one task. Line numbers come from each split's line count:
+    the counts (one row per split) are prefixed per file and added to the
+    line's index inside its split. The line reader drops a leading
+    byte-order mark, so it is put back on a file's first line after a
+    3-byte read of each file.
+
+    A stream reads each newly landed file whole, one file per row, and
+    splits it on the executors.
     """
-    reader = spark.readStream if streaming else spark.read
-    files = reader.text(path, wholetext=True)
+    if streaming:
+        return _whole_file_lines(spark.readStream.text(path, wholetext=True))
+    raw = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("file_modified_at"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        "value",
+        # Rows of one split are read in order by one task, so the id's
+        # difference to the split's smallest id is the line's index in it.
+        F.monotonically_increasing_id().alias("_row"))
+    raw = materialize(raw)
+    splits = raw.groupBy("path", "_split").agg(F.count(F.lit(1)).alias("_lines"),
+                                               F.min("_row").alias("_first_row"))
+    earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("path", "_split", "_first_row",
+                           F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    numbered = raw.join(splits, ["path", "_split"]).select(
+        "path", (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
+        "value", "file_modified_at")
+    boms = _files_with_bom(raw.select("path").distinct())
+    return (numbered.join(boms, "path", "left")
+            .select("path", "line_no",
+                    F.when((F.col("line_no") == 1) & F.coalesce("bom", F.lit(False)),
+                           F.concat(F.lit("\ufeff"), F.col("value"))).otherwise(F.col("value"))
+                    .alias("value"),
+                    "file_modified_at"))
+
+
+def _whole_file_lines(files: DataFrame) -> DataFrame:
     files = files.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("file_modified_at"),
@@ -50,6 +88,27 @@ def read_log_lines(spark: SparkSession, path: str, streaming: bool = False) -> D
     )
 
 
+def _first_bytes_are_bom(batches):
+    """For each file path, whether the file starts with the UTF-8 byte-order mark."""
+    import pandas as pd
+    from pyarrow import fs as pafs
+
+    for pdf in batches:
+        flags = []
+        for uri in pdf["path"]:
+            if uri.startswith("file:"):
+                filesystem, name = pafs.LocalFileSystem(), unquote(urlparse(uri).path)
+            else:
+                filesystem, name = pafs.FileSystem.from_uri(uri)
+            with filesystem.open_input_stream(name) as f:
+                flags.append(f.read(3) == b"\xef\xbb\xbf")
+        yield pd.DataFrame({"path": pdf["path"], "bom": flags})
+
+
+def _files_with_bom(paths: DataFrame) -> DataFrame:
+    return paths.mapInPandas(_first_bytes_are_bom, "path string, bom boolean")
+
+
 def counted_landing_lines(lines: DataFrame) -> DataFrame:
     """The lines to publish: the latest landing of each path, copies once.
 

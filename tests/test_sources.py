@@ -14,7 +14,8 @@ from tests.builders import GOLDEN, landed, lines
 from tests.conftest import tables_dir
 
 
-def test_read_log_lines_keeps_every_line(spark, scratch_dir):
+@pytest.mark.parametrize("split_bytes", [None, 16])
+def test_read_log_lines_keeps_every_line(spark, scratch_dir, split_bytes):
     # Made-up access-log files: CR LF endings, a byte-order mark, blank lines.
     folder = os.path.join(scratch_dir, "landing")
     os.makedirs(folder)
@@ -22,15 +23,25 @@ def test_read_log_lines_keeps_every_line(spark, scratch_dir):
         f.write("﻿10.0.0.1 - GET /\r\n\r\n8.8.8.8 x\r\n".encode())
     with open(os.path.join(folder, "b.log"), "wb") as f:
         f.write(b"1.2.3.4 a\n\n \t\nlast-without-newline")
-    got = {(os.path.basename(r.path), r.line_no): r.value
-           for r in read_log_lines(spark, folder).collect()}
+    with open(os.path.join(folder, "c.log"), "wb") as f:
+        f.write("".join(f"{i}.0.0.1 request {i}\n" for i in range(1, 41)).encode())
+    if split_bytes:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        got = {(os.path.basename(r.path), r.line_no): r.value
+               for r in read_log_lines(spark, folder).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
     assert got == {
         ("a.log", 1): "﻿10.0.0.1 - GET /\r", ("a.log", 2): "\r", ("a.log", 3): "8.8.8.8 x\r",
         ("b.log", 1): "1.2.3.4 a", ("b.log", 2): "", ("b.log", 3): " \t",
         ("b.log", 4): "last-without-newline",
+        **{("c.log", i): f"{i}.0.0.1 request {i}" for i in range(1, 41)},
     }
     counted = counted_landing_lines(read_log_lines(spark, folder))
-    assert counted.count() == 7 and counted.where("key IS NOT NULL").count() == 0
+    assert counted.count() == 47 and counted.where("key IS NOT NULL").count() == 0
 
 
 def test_grace_keeps_slightly_late_rows(spark):
