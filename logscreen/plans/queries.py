@@ -51,7 +51,7 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record keyed by its client address."""
-    return screening(spark, tables_dir).keyed.select("partition", "offset", "ts", "ip")
+    return screening(spark, tables_dir, share=False).keyed.select("partition", "offset", "ts", "ip")
 
 
 def malformed_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def malformed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's first octet and whether it is on the default blocklist."""
-    return screening(spark, tables_dir).flagged.select(
+    return screening(spark, tables_dir, share=False).flagged.select(
         "partition", "offset", "ts", "first_octet", "is_fraud")
 
 
@@ -86,42 +86,42 @@ def custom_scanner(spark: SparkSession, tables_dir: str) -> DataFrame:
     Registered with :func:`reserved_octet_scanner`; any ``Column -> Column``
     predicate, including a ``pandas_udf``, can take its place.
     """
-    s = screening(spark, tables_dir, scanner=reserved_octet_scanner)
+    s = screening(spark, tables_dir, scanner=reserved_octet_scanner, share=False)
     return s.flagged.select("partition", "offset", "ts", "first_octet", "is_fraud")
 
 
 def fraud_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose first octet is listed in the blocklist table."""
     blocklist = spark.read.parquet(ST.table_path(tables_dir, "octet_blocklist"))
-    flagged = screening(spark, tables_dir).flagged
+    flagged = screening(spark, tables_dir, share=False).flagged
     return FR.fraud_logs(flagged, blocklist).select(
         "partition", "offset", "ts", "ip", "first_octet")
 
 
 def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One ``Fraud IP`` message per blocklisted record."""
-    return screening(spark, tables_dir).fraud_alerts.select(
+    return screening(spark, tables_dir, share=False).fraud_alerts.select(
         "partition", "offset", "ts", "ip", "message")
 
 
 def fraud_octet_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blocklist hits and distinct clients per blocked first octet."""
-    return FR.fraud_octet_counts(screening(spark, tables_dir).flagged)
+    return FR.fraud_octet_counts(screening(spark, tables_dir, share=False).flagged)
 
 
 def fraud_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of records that hit the fraud rule."""
-    return M.fraud_count(screening(spark, tables_dir).flagged)
+    return M.fraud_count(screening(spark, tables_dir, share=False).flagged)
 
 
 def total_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of records received."""
-    return M.total_logs(screening(spark, tables_dir).flagged)
+    return M.total_logs(screening(spark, tables_dir, share=False).flagged)
 
 
 def fraud_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud lines as a percentage of all lines, as a number and as text."""
-    return M.fraud_rate(screening(spark, tables_dir).flagged)
+    return M.fraud_rate(screening(spark, tables_dir, share=False).flagged)
 
 
 # Lateness and the rate rule -----------------------------------------------------
@@ -145,7 +145,7 @@ def window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_counts_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per client per 20-second window over every keyed record."""
-    return screening(spark, tables_dir).window_counts_all_rows.select(
+    return screening(spark, tables_dir, share=False).window_counts_all_rows.select(
         "ip", "window_start", "window_end", "requests")
 
 
@@ -225,12 +225,12 @@ def ip_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def activity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative record count after each record, oldest first."""
-    return M.activity_timeline(screening(spark, tables_dir).flagged)
+    return M.activity_timeline(screening(spark, tables_dir, share=False).flagged)
 
 
 def activity_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per minute and the running total."""
-    return M.activity_by_minute(screening(spark, tables_dir).flagged)
+    return M.activity_by_minute(screening(spark, tables_dir, share=False).flagged)
 
 
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

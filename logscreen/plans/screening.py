@@ -36,12 +36,14 @@ class Screening:
     re-landed copies.
     Parameters default to the detector's settings: 20-second windows, more
     than five requests, zero grace, the sixteen default octets, a feed of 20.
+    ``share`` writes the slim records once so that several stages can read
+    them; single-stage results skip it.
     """
 
     def __init__(self, landed: DataFrame, window_seconds: int = W.DEFAULT_WINDOW_SECONDS,
                  threshold: int = W.DEFAULT_THRESHOLD, grace_seconds: int = 0,
                  scanner: FR.Scanner | None = None, feed_length: int = 20,
-                 block_offsets: int = L.DEFAULT_BLOCK_OFFSETS):
+                 block_offsets: int = L.DEFAULT_BLOCK_OFFSETS, share: bool = True):
         self.landed = landed
         self.window_seconds = window_seconds
         self.threshold = threshold
@@ -49,6 +51,7 @@ class Screening:
         self.scanner = scanner
         self.feed_length = feed_length
         self.block_offsets = block_offsets
+        self.share = share
 
     @property
     def spark(self):
@@ -71,15 +74,16 @@ class Screening:
         Only the line's first token is decoded, to derive the address and
         octet, and it is dropped before de-duplication, so the shuffle that removes re-landed
         copies moves a few small columns instead of whole lines (copies stay
-        identical after the projection). The result is checkpointed: every
-        later stage reads these slim rows instead of scanning and decoding
-        the lines again.
+        identical after the projection). With ``share`` (the default) the
+        result is written to the checkpoint folder once and every later stage
+        reads these slim rows instead of scanning and decoding the lines
+        again; a job that reads it only once can turn that off.
         """
         decoded = decode_tokens(self.landed)
         slim = (FR.flag_fraud(K.key_by_ip(decoded), self.scanner)
                 .select("topic", "partition", "offset", "ts", "ip", "first_octet", "is_fraud")
                 .distinct())
-        return materialize(slim)
+        return materialize(slim) if self.share else slim
 
     @cached_property
     def malformed(self) -> DataFrame:
