@@ -174,6 +174,12 @@ def detect_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screening(spark, tables_dir).alerts.select(*ALERT_COLUMNS)
 
 
+def alert_topic_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert topic's records as published: ``key`` the client, ``value`` the message."""
+    s = screening(spark, tables_dir)
+    return s.alert_topic_rows()
+
+
 def detect_alerts_per_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`detect_alerts`, with a suspicious alert per request past the fifth."""
     return screening(spark, tables_dir).alerts_per_record.select(*ALERT_COLUMNS)

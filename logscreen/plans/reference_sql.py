@@ -176,6 +176,10 @@ MERGED_ALERTS = _BASE + """
 SELECT "type", ip, message, ts, "partition", "offset", window_start, requests FROM alerts
 """
 
+ALERT_TOPIC_RECORDS = _BASE + """
+SELECT ip AS "key", message AS "value" FROM alerts
+"""
+
 MERGED_ALERTS_PER_RECORD = _BASE + """
 , running AS (
   SELECT *, row_number() OVER (PARTITION BY ip, window_start ORDER BY ts, "partition", "offset")
@@ -345,6 +349,7 @@ BY_QUERY = {
     "running_window_counts": RUNNING_REQUESTS,
     "detect_alerts": MERGED_ALERTS,
     "detect_alerts_per_record": MERGED_ALERTS_PER_RECORD,
+    "alert_topic_rows": ALERT_TOPIC_RECORDS,
     "alert_feed": ALERT_FEED_ROWS,
     "recent_alerts": LATEST_ALERTS,
     "alerts_per_hour": ALERTS_BY_HOUR,
