@@ -4,8 +4,10 @@ Each micro-batch of screened records adds a delta to three metric tables:
 ``totals`` (records, fraud lines), ``fraud_ips`` (fraud lines per client)
 and ``hourly`` (records per UTC hour). Each delta is written to a folder
 named for its batch and overwritten on retry, so repeated work changes no
-count. :func:`read_snapshot` sums the deltas and combines them with the
-alert table into the dashboard snapshot.
+count. :func:`compact_metric_deltas` folds the deltas up to a batch into a
+compacted copy; :func:`read_snapshot` reads the newest compaction plus the
+later deltas and combines them with the alert table into the dashboard
+snapshot.
 """
 
 from __future__ import annotations
@@ -38,12 +40,83 @@ def write_metric_deltas(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         batch.unpersist()
 
 
+# Metric tables and the keys their deltas are summed over.
+METRIC_TABLES = {"totals": ([], TOTALS_SCHEMA), "fraud_ips": (["ip"], FRAUD_IPS_SCHEMA),
+                 "hourly": (["hour"], HOURLY_SCHEMA)}
+
+
+def _sum_table(df: DataFrame, name: str) -> DataFrame:
+    keys, schema = METRIC_TABLES[name]
+    values = [c.split()[0] for c in schema.split(", ") if c.split()[0] not in keys]
+    sums = [F.sum(v).cast("bigint").alias(v) for v in values]
+    return df.groupBy(*keys).agg(*sums) if keys else df.agg(*sums)
+
+
+def _partitioned(spark: SparkSession, path: str, schema: str, column: str) -> DataFrame:
+    """A folder of ``<column>=N`` sub-folders as a table with that column (empty if none)."""
+    import os
+
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in path and not os.path.isdir(local):
+        return spark.createDataFrame([], f"{schema}, {column} bigint")
+    return spark.read.schema(f"{schema}, {column} bigint").parquet(path)
+
+
+def _latest_compaction(spark: SparkSession, metrics_dir: str, upto: int | None) -> int | None:
+    marks = _partitioned(spark, f"{metrics_dir}/compacted/totals", TOTALS_SCHEMA, "upto")
+    if upto is not None:
+        marks = marks.where(F.col("upto") <= upto)
+    return marks.agg(F.max("upto")).first()[0]
+
+
+_UNSET = object()
+
+
+def current_table(spark: SparkSession, metrics_dir: str, name: str,
+                  upto: int | None = None, base=_UNSET) -> DataFrame:
+    """A metric table as of batch ``upto`` (default: all batches written).
+
+    Reads the newest compaction at or before ``upto`` (or the given
+    ``base``) and only the deltas of later batches; older batch folders are
+    pruned by their ``batch_id``.
+    """
+    _keys, schema = METRIC_TABLES[name]
+    if base is _UNSET:
+        base = _latest_compaction(spark, metrics_dir, upto)
+    deltas = _partitioned(spark, f"{metrics_dir}/{name}", schema, "batch_id")
+    if base is not None:
+        deltas = deltas.where(F.col("batch_id") > base)
+    if upto is not None:
+        deltas = deltas.where(F.col("batch_id") <= upto)
+    parts = deltas.drop("batch_id")
+    if base is not None:
+        compacted = (_partitioned(spark, f"{metrics_dir}/compacted/{name}", schema, "upto")
+                     .where(F.col("upto") == base).drop("upto"))
+        parts = compacted.unionByName(parts)
+    return _sum_table(parts, name)
+
+
+def compact_metric_deltas(spark: SparkSession, metrics_dir: str, upto: int) -> None:
+    """Fold the deltas through batch ``upto`` into one compacted copy of each table.
+
+    Later snapshots start from it, so their cost does not grow with uptime.
+    Earlier deltas stay in place (they are skipped by partition pruning).
+    ``totals`` is written last: readers take a compaction as complete once
+    its ``totals`` copy exists.
+    """
+    base = _latest_compaction(spark, metrics_dir, upto)
+    for name in ["fraud_ips", "hourly", "totals"]:
+        (current_table(spark, metrics_dir, name, upto, base).write.mode("overwrite")
+         .parquet(f"{metrics_dir}/compacted/{name}/upto={upto}"))
+
+
 def read_snapshot(spark: SparkSession, metrics_dir: str, alerts_dir: str,
                   feed_length: int = 20) -> DataFrame:
     """The current snapshot from the metric tables and the alert table."""
-    totals = read_folder(spark, f"{metrics_dir}/totals", TOTALS_SCHEMA)
-    fraud_ips = read_folder(spark, f"{metrics_dir}/fraud_ips", FRAUD_IPS_SCHEMA)
-    hourly = read_folder(spark, f"{metrics_dir}/hourly", HOURLY_SCHEMA)
+    base = _latest_compaction(spark, metrics_dir, None)
+    totals = current_table(spark, metrics_dir, "totals", base=base)
+    fraud_ips = current_table(spark, metrics_dir, "fraud_ips", base=base)
+    hourly = current_table(spark, metrics_dir, "hourly", base=base)
     alerts = read_folder(spark, alerts_dir, ALERT_SCHEMA)
     suspicious = alerts.where(F.col("type") == "SUSPICIOUS")
     return assemble_snapshot(

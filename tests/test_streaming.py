@@ -105,6 +105,23 @@ def test_replayed_metric_batch_changes_nothing(spark, scratch_dir):
     assert snap.total_logs == 23 and snap.fraud_count == 6
 
 
+def test_compaction_keeps_the_snapshot(spark, scratch_dir):
+    s = Screening(landed(spark, lines(GOLDEN)))
+    parts = [s.flagged.where(f"offset % 3 = {k}") for k in range(3)]
+    no_alerts = f"{scratch_dir}/no-alerts"
+    for i, part in enumerate(parts):
+        SM.write_metric_deltas(part, i, scratch_dir)
+        if i == 1:
+            SM.compact_metric_deltas(spark, scratch_dir, 1)
+    before = SM.read_snapshot(spark, scratch_dir, no_alerts).collect()[0]
+    SM.compact_metric_deltas(spark, scratch_dir, 2)
+    after = SM.read_snapshot(spark, scratch_dir, no_alerts).collect()[0]
+    whole = Screening(landed(spark, lines(GOLDEN))).snapshot().collect()[0]
+    assert before.asDict(recursive=True) == after.asDict(recursive=True)
+    assert (after.total_logs, after.fraud_count) == (whole.total_logs, whole.fraud_count)
+    assert after.activity == whole.activity and after.top_fraud_ips == whole.top_fraud_ips
+
+
 def test_file_ingest_stream_publishes_each_landing_once(spark, scratch_dir):
     # Made-up landings: a partial landing, its complete re-landing, and an exact repeat.
     base = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)
