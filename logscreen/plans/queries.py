@@ -9,7 +9,6 @@ returns a lazy DataFrame with flat, named columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logscreen.operators import fraud as FR
 from logscreen.operators import keying as K
