@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from logscreen.functions.octets import first_octet, in_default_blocklist
 from logscreen.functions.text import first_token, has_visible_char, is_blank
-from logscreen.operators.ordering import materialize
 
 LANDING_KEY = ["path", "file_modified_at", "line_no"]
 
@@ -35,8 +34,10 @@ def read_log_lines(spark: SparkSession, path: str, streaming: bool = False) -> D
 
     In batch, files are read split by split in parallel, so a large file is
     not held by one task. Line numbers come from each split's line count:
-    the counts (one row per split) are prefixed per file and added to the
-    line's index inside its split. The line reader drops a leading
+    the counts (one row per split, a partial aggregate) are prefixed per
+    file, joined back and added to the line's index inside its split. Spark
+    broadcasts the count table when its measured size allows (one row per
+    split keeps it small), and uses a shuffled join otherwise. The line reader drops a leading
     byte-order mark, so it is put back on a file's first line after a
     3-byte read of each file.
 
@@ -52,8 +53,9 @@ def read_log_lines(spark: SparkSession, path: str, streaming: bool = False) -> D
         "value",
         # Rows of one split are read in order by one task, so the id's
         # difference to the split's smallest id is the line's index in it.
+        # The ids depend only on the scan's split layout, which the resolved
+        # file listing fixes, so both uses below (and any task retry) agree.
         F.monotonically_increasing_id().alias("_row"))
-    raw = materialize(raw)
     splits = raw.groupBy("path", "_split").agg(F.count(F.lit(1)).alias("_lines"),
                                                F.min("_row").alias("_first_row"))
     earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
