@@ -60,3 +60,26 @@ def fraud_octet_counts(flagged: DataFrame) -> DataFrame:
     return (flagged.where("is_fraud").groupBy("first_octet")
             .agg(F.count(F.lit(1)).alias("fraud_records"),
                  F.countDistinct("ip").alias("distinct_ips")))
+
+
+def blocklist_hits(flagged: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Per distinct blocklist entry: listings, sources and the records it matches.
+
+    ``entry`` is the listed text as stored; ``listings`` counts its rows,
+    ``sources`` the distinct feeds listing it, and ``matched_records`` the
+    records whose first octet equals it exactly (0 for entries that never
+    fire, such as padded or range forms). Null entries are left out.
+
+    Records are first counted per first octet (a partial aggregate), so the
+    join pairs two small tables: one row per entry and one per octet.
+    """
+    entries = (blocklist.where(F.col("first_octet").isNotNull())
+               .groupBy(F.col("first_octet").alias("entry"))
+               .agg(F.count(F.lit(1)).alias("listings"),
+                    F.countDistinct("source").alias("sources")))
+    per_octet = (flagged.where(F.col("first_octet").isNotNull())
+                 .groupBy(F.col("first_octet").alias("entry"))
+                 .agg(F.count(F.lit(1)).alias("matched_records")))
+    return (entries.join(per_octet, "entry", "left")
+            .select("entry", "listings", "sources",
+                    F.coalesce("matched_records", F.lit(0)).alias("matched_records")))

@@ -97,6 +97,12 @@ def fraud_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", "ts", "ip", "first_octet")
 
 
+def blocklist_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which blocklist entries match log records, and how often."""
+    blocklist = spark.read.parquet(ST.table_path(tables_dir, "octet_blocklist"))
+    return FR.blocklist_hits(screening(spark, tables_dir, share=False).flagged, blocklist)
+
+
 def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One ``Fraud IP`` message per blocklisted record."""
     return screening(spark, tables_dir, share=False).fraud_alerts.select(

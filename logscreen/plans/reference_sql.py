@@ -113,6 +113,14 @@ SELECT "partition", "offset", ts, ip, first_octet FROM flagged
 WHERE first_octet IN (SELECT first_octet FROM octet_blocklist WHERE first_octet IS NOT NULL)
 """
 
+BLOCKLIST_ENTRY_HITS = _BASE + """
+SELECT e.entry, e.listings, e.sources, coalesce(h.n, 0) AS matched_records
+FROM (SELECT first_octet AS entry, count(*) AS listings, count(DISTINCT source) AS sources
+      FROM octet_blocklist WHERE first_octet IS NOT NULL GROUP BY first_octet) e
+LEFT JOIN (SELECT first_octet, count(*) AS n FROM flagged GROUP BY first_octet) h
+  ON e.entry = h.first_octet
+"""
+
 FRAUD_ALERT_MESSAGES = _BASE + """
 SELECT "partition", "offset", ts, ip, 'Fraud IP: ' || ip AS message FROM flagged WHERE is_fraud
 """
@@ -335,6 +343,7 @@ BY_QUERY = {
     "flag_fraud": FRAUD_FLAGS,
     "custom_scanner": RESERVED_OCTET_FLAGS,
     "fraud_logs": BLOCKLISTED_RECORDS,
+    "blocklist_hits": BLOCKLIST_ENTRY_HITS,
     "fraud_alerts": FRAUD_ALERT_MESSAGES,
     "fraud_octet_counts": FRAUD_HITS_PER_OCTET,
     "fraud_count": FRAUD_LINE_COUNT,
