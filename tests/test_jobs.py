@@ -31,3 +31,12 @@ def test_export_and_publish_jobs(spark, scratch_dir):
     assert published.count() == Q.ingest_log_files(spark, d).count()
     late = J.store_late_flags(spark, d, os.path.join(scratch_dir, "late"))
     assert late.count() == Q.flag_late(spark, d).count()
+
+
+def test_per_record_detection_job(spark, scratch_dir):
+    d = tables_dir("sf0.001")
+    alerts = J.detection_job(spark, d, scratch_dir, per_record=True)
+    assert alerts.count() == Q.detect_alerts_per_record(spark, d).count()
+    topic = spark.read.parquet(os.path.join(scratch_dir, "alert_topic"))
+    assert sorted(tuple(r) for r in topic.collect()) == sorted(
+        (r.ip, r.message) for r in alerts.collect())
