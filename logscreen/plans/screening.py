@@ -1,14 +1,14 @@
-"""The detector's dataflow over one set of decoded records.
+"""The detector's dataflow over one landed log topic.
 
 ::
 
-    records ─ key_by_ip ─┬─ flag_fraud ─────────────── fraud alerts ──┐
-                         ├─ flag_late ─ window counts ─ suspicious ───┼─ alerts ─ feed ─ metrics
-                         └─ malformed (quarantine)                    ┘
+    landed ─ first token ─ key_by_ip ─ flag_fraud ─ slim records ─┬─ fraud alerts ──────────────┐
+                                                                  ├─ flag_late ─ window counts ─┼─ alerts ─ feed ─ metrics
+    landed ─ full text ─ malformed (quarantine)                   └─ totals, activity          ┘
 
-Every stage is a lazy DataFrame built once per :class:`Screening`, so
-queries that share a stage share its plan, and Spark reuses the common
-exchanges within one query.
+Every stage is a lazy DataFrame built once per :class:`Screening`. The slim
+records are written once and shared by all later stages; within one query
+Spark also reuses identical exchanges.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from logscreen.sources.topic import decode_records, decode_tokens
 
 
 class Screening:
-    """Both screening rules and the monitoring metrics over ``records``.
+    """Both screening rules and the monitoring metrics over one landed topic.
 
     ``landed`` is the topic in its landed layout (``key``/``value`` bytes,
     ``topic``, ``partition``, ``offset``, ``timestamp``), possibly with
@@ -72,9 +72,9 @@ class Screening:
         """One slim row per record: coordinates, ``ts``, ``ip``, ``first_octet``, ``is_fraud``.
 
         Only the line's first token is decoded, to derive the address and
-        octet, and it is dropped before de-duplication, so the shuffle that removes re-landed
-        copies moves a few small columns instead of whole lines (copies stay
-        identical after the projection). With ``share`` (the default) the
+        octet, and it is dropped before de-duplication, so the shuffle that
+        removes re-landed copies moves a few small columns instead of whole
+        lines (copies stay identical after the projection). With ``share`` (the default) the
         result is written to the checkpoint folder once and every later stage
         reads these slim rows instead of scanning and decoding the lines
         again; a job that reads it only once can turn that off.
