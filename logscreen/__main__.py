@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("command", choices=sorted(JOBS) + ["query"])
     parser.add_argument("name", nargs="?", help="query name, for the 'query' command")
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
-    parser.add_argument("--out", required=True, help="output folder")
+    parser.add_argument("--out", required=True, help="output folder (must not exist)")
     parser.add_argument("--per-record", action="store_true",
                         help="detect: one suspicious alert per request past the threshold")
     args = parser.parse_args(argv)
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "query":
         if args.name not in QUERIES:
             parser.error(f"unknown query {args.name!r}; one of: {', '.join(sorted(QUERIES))}")
-        QUERIES[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
+        QUERIES[args.name](spark, args.tables).write.parquet(args.out)
     else:
         JOBS[args.command](spark, args)
 

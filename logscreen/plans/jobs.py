@@ -2,7 +2,7 @@
 
 Each job reads its tables from ``tables_dir`` (``<name>.parquet``), writes
 to the folders or topics it is given and returns the DataFrame it wrote,
-so callers can inspect or count it.
+so callers can inspect or count it. Output folders must not exist yet.
 """
 
 from __future__ import annotations
@@ -58,8 +58,8 @@ def detection_job(spark: SparkSession, tables_dir: str, out_dir: str,
     sinks.write_table(alerts.select(*Q.ALERT_COLUMNS), alerts_path)
     written = spark.read.parquet(alerts_path)
     sinks.write_topic(written.select(F.col("ip").alias("key"), F.col("message").alias("value")),
-                      alert_topic or os.path.join(out_dir, "alert_topic"), mode="overwrite")
-    sinks.write_audit_log(written, os.path.join(out_dir, "audit_log"), mode="overwrite")
+                      alert_topic or os.path.join(out_dir, "alert_topic"))
+    sinks.write_audit_log(written, os.path.join(out_dir, "audit_log"))
     if not per_record:
         sinks.write_table(s.malformed.select("partition", "offset", "ts", "key", "value", "reason"),
                           os.path.join(out_dir, "quarantine"))

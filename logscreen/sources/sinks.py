@@ -1,6 +1,7 @@
 """Writing screening results out.
 
-A *topic target* is either a folder (the records are written as Parquet
+Writers fail rather than replace an existing folder (Spark's default
+``errorifexists``); pass ``mode`` to append. A *topic target* is either a folder (the records are written as Parquet
 ``key, value`` rows, the layout a topic consumer lands) or a
 :class:`KafkaTopic`, written with Spark's Kafka sink (the
 ``spark-sql-kafka`` package must be on the classpath).
@@ -20,7 +21,7 @@ class KafkaTopic:
     topic: str
 
 
-def write_topic(records: DataFrame, target: str | KafkaTopic, mode: str = "append") -> None:
+def write_topic(records: DataFrame, target: str | KafkaTopic, mode: str = "errorifexists") -> None:
     """Publish ``key, value`` rows to a topic target."""
     rows = records.select(F.col("key").cast("string"), F.col("value").cast("string"))
     if isinstance(target, KafkaTopic):
@@ -31,12 +32,12 @@ def write_topic(records: DataFrame, target: str | KafkaTopic, mode: str = "appen
         rows.write.mode(mode).parquet(target)
 
 
-def write_audit_log(messages: DataFrame, path: str, mode: str = "append") -> None:
+def write_audit_log(messages: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write each message as one line of a text log."""
     messages.select(F.col("message").cast("string").alias("value")).write.mode(mode).text(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Write a result table as Parquet, optionally partitioned."""
     writer = df.write.mode(mode)
@@ -47,4 +48,4 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
 def write_json_document(doc: DataFrame, path: str) -> None:
     """Write a one-row ``json`` column as a single text file in ``path``."""
-    doc.select(F.col("json").alias("value")).coalesce(1).write.mode("overwrite").text(path)
+    doc.select(F.col("json").alias("value")).coalesce(1).write.text(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logscreen.operators.alerts import ALERT_COLUMNS, fraud_alert_rows, suspicious_alert_rows
 from logscreen.operators.fraud import fraud_alerts
 from logscreen.operators.windows import suspicious_alerts, suspicious_ips
+from logscreen.streaming.runs import write_batch
 from logscreen.streaming.windows import window_count_updates
 
 ALERT_SCHEMA = ("type string, ip string, message string, ts timestamp, partition int, "
@@ -31,16 +32,16 @@ def alert_updates(screened: DataFrame, window_seconds: int = 20, threshold: int
 def write_alert_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Write one micro-batch's alerts: alert table, alert topic rows and audit log.
 
-    Each output goes to a folder named for the batch, overwritten on retry,
-    so a replayed batch leaves one copy.
+    Each output goes to a fresh attempt folder of the batch (see
+    :func:`~logscreen.streaming.runs.write_batch`), so a replayed batch is
+    read once.
     """
     batch = batch.persist()
     try:
-        part = f"batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(f"{out_dir}/alerts/{part}")
-        (batch.select(F.col("ip").alias("key"), F.col("message").alias("value"))
-         .write.mode("overwrite").parquet(f"{out_dir}/alert_topic/{part}"))
-        batch.select(F.col("message").alias("value")).write.mode("overwrite").text(
-            f"{out_dir}/audit_log/{part}")
+        write_batch(batch, f"{out_dir}/alerts", batch_id)
+        write_batch(batch.select(F.col("ip").alias("key"), F.col("message").alias("value")),
+                    f"{out_dir}/alert_topic", batch_id)
+        write_batch(batch.select(F.col("message").alias("value")), f"{out_dir}/audit_log",
+                    batch_id, fmt="text")
     finally:
         batch.unpersist()

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logscreen.streaming.runs import write_batch
+
 PUBLISHED_SCHEMA = ("path string, file_modified_at timestamp, line_no bigint, "
                     "key string, value string")
 LANDING_LINE = ["path", "file_modified_at", "line_no"]
@@ -28,8 +30,8 @@ def write_published_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None
 
     Rows are range-partitioned on the landing and line number and sorted in
     each output file, so the topic copy keeps line order and no landing has
-    to fit one task. The batch folder is overwritten on retry.
+    to fit one task. A retry writes a new attempt that readers skip.
     """
     n = max(1, batch.sparkSession.sparkContext.defaultParallelism)
-    (batch.repartitionByRange(n, *LANDING_LINE).sortWithinPartitions(*LANDING_LINE)
-     .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
+    write_batch(batch.repartitionByRange(n, *LANDING_LINE).sortWithinPartitions(*LANDING_LINE),
+                out_dir, batch_id)

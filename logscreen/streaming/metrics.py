@@ -3,8 +3,8 @@
 Each micro-batch of screened records adds a delta to three metric tables:
 ``totals`` (records, fraud lines), ``fraud_ips`` (fraud lines per client)
 and ``hourly`` (records per UTC hour). Each delta is written to a folder
-named for its batch and overwritten on retry, so repeated work changes no
-count. :func:`compact_metric_deltas` folds the deltas up to a batch into a
+named for its batch, and a retry's copy is skipped, so repeated work changes no
+count (see :func:`~logscreen.streaming.runs.write_batch`). :func:`compact_metric_deltas` folds the deltas up to a batch into a
 compacted copy; :func:`read_snapshot` reads the newest compaction plus the
 later deltas and combines them with the alert table into the dashboard
 snapshot.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logscreen.operators.alerts import alert_feed, recent_alerts
 from logscreen.operators.metrics import assemble_snapshot, hourly_counts, ip_counts
 from logscreen.streaming.alerts import ALERT_SCHEMA
-from logscreen.streaming.runs import read_folder
+from logscreen.streaming.runs import read_batches, write_batch
 
 TOTALS_SCHEMA = "total_logs bigint, fraud_count bigint"
 FRAUD_IPS_SCHEMA = "ip string, count bigint"
@@ -29,13 +29,11 @@ def write_metric_deltas(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Write one micro-batch's metric deltas, idempotently per batch."""
     batch = batch.persist()
     try:
-        part = f"batch_id={batch_id}"
-        (batch.agg(F.count(F.lit(1)).alias("total_logs"),
-                   F.count_if("is_fraud").alias("fraud_count"))
-         .write.mode("overwrite").parquet(f"{out_dir}/totals/{part}"))
-        (ip_counts(batch.where("is_fraud"))
-         .write.mode("overwrite").parquet(f"{out_dir}/fraud_ips/{part}"))
-        hourly_counts(batch).write.mode("overwrite").parquet(f"{out_dir}/hourly/{part}")
+        write_batch(batch.agg(F.count(F.lit(1)).alias("total_logs"),
+                              F.count_if("is_fraud").alias("fraud_count")),
+                    f"{out_dir}/totals", batch_id)
+        write_batch(ip_counts(batch.where("is_fraud")), f"{out_dir}/fraud_ips", batch_id)
+        write_batch(hourly_counts(batch), f"{out_dir}/hourly", batch_id)
     finally:
         batch.unpersist()
 
@@ -53,13 +51,8 @@ def _sum_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def _partitioned(spark: SparkSession, path: str, schema: str, column: str) -> DataFrame:
-    """A folder of ``<column>=N`` sub-folders as a table with that column (empty if none)."""
-    import os
-
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and not os.path.isdir(local):
-        return spark.createDataFrame([], f"{schema}, {column} bigint")
-    return spark.read.schema(f"{schema}, {column} bigint").parquet(path)
+    """Rows under ``<column>=N/attempt=...`` folders, one attempt per ``N``."""
+    return read_batches(spark, path, schema, key=column)
 
 
 def _latest_compaction(spark: SparkSession, metrics_dir: str, upto: int | None) -> int | None:
@@ -106,8 +99,8 @@ def compact_metric_deltas(spark: SparkSession, metrics_dir: str, upto: int) -> N
     """
     base = _latest_compaction(spark, metrics_dir, upto)
     for name in ["fraud_ips", "hourly", "totals"]:
-        (current_table(spark, metrics_dir, name, upto, base).write.mode("overwrite")
-         .parquet(f"{metrics_dir}/compacted/{name}/upto={upto}"))
+        write_batch(current_table(spark, metrics_dir, name, upto, base),
+                    f"{metrics_dir}/compacted/{name}", upto, key="upto")
 
 
 def read_snapshot(spark: SparkSession, metrics_dir: str, alerts_dir: str,
@@ -117,7 +110,7 @@ def read_snapshot(spark: SparkSession, metrics_dir: str, alerts_dir: str,
     totals = current_table(spark, metrics_dir, "totals", base=base)
     fraud_ips = current_table(spark, metrics_dir, "fraud_ips", base=base)
     hourly = current_table(spark, metrics_dir, "hourly", base=base)
-    alerts = read_folder(spark, alerts_dir, ALERT_SCHEMA)
+    alerts = read_batches(spark, alerts_dir, ALERT_SCHEMA).drop("batch_id")
     suspicious = alerts.where(F.col("type") == "SUSPICIOUS")
     return assemble_snapshot(
         spark, totals, suspicious.agg(F.count(F.lit(1)).alias("n")), fraud_ips,

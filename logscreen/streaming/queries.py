@@ -18,7 +18,13 @@ from logscreen.streaming import alerts as SA
 from logscreen.streaming import ingest as SI
 from logscreen.streaming import metrics as SM
 from logscreen.streaming import windows as SW
-from logscreen.streaming.runs import file_stream_path, new_run_dir, read_folder, run_until_drained
+from logscreen.streaming.runs import (
+    file_stream_path,
+    new_run_dir,
+    read_batches,
+    run_until_drained,
+    write_batch,
+)
 from logscreen.streaming.screen import SCREENED_SCHEMA, screen_records
 
 
@@ -50,8 +56,7 @@ def run_window_counts(screened: DataFrame, out_dir: str, checkpoint_dir: str,
     """Stage 2: emit updated window counts; each batch's updates go to their own folder."""
     writer = (SW.window_count_updates(screened, **params).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda b, i: b.write.mode("overwrite")
-                            .parquet(f"{out_dir}/batch_id={i}")))
+              .foreachBatch(lambda b, i: write_batch(b, out_dir, i)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -99,7 +104,7 @@ def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     updates_dir = os.path.join(run, "window_updates")
     run_until_drained(run_window_counts(screened_stream(spark, screened_dir), updates_dir,
                                         os.path.join(run, "ckpt", "counts")))
-    updates = read_folder(spark, updates_dir, SW.COUNT_UPDATE_SCHEMA)
+    updates = read_batches(spark, updates_dir, SW.COUNT_UPDATE_SCHEMA)
     return SW.final_counts(updates).select("ip", "window_start", "window_end", "requests")
 
 
@@ -109,7 +114,7 @@ def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     screened_dir = _screen_tables(spark, tables_dir, run)
     run_until_drained(run_alerts(screened_stream(spark, screened_dir), run,
                                  os.path.join(run, "ckpt", "alerts")))
-    return read_folder(spark, os.path.join(run, "alerts"), SA.ALERT_SCHEMA)
+    return read_batches(spark, os.path.join(run, "alerts"), SA.ALERT_SCHEMA).drop("batch_id")
 
 
 def stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,4 +136,4 @@ def stream_ingest_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = spark.readStream.schema(spark.read.parquet(path).schema).parquet(file_stream_path(path))
     out = os.path.join(run, "published")
     run_until_drained(run_file_ingest(lines, out, os.path.join(run, "ckpt", "ingest")))
-    return read_folder(spark, out, SI.PUBLISHED_SCHEMA)
+    return read_batches(spark, out, SI.PUBLISHED_SCHEMA).drop("batch_id")

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -50,9 +51,32 @@ def run_until_drained(query: StreamingQuery) -> None:
         raise error
 
 
-def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read every Parquet batch written under ``path`` (empty when none yet)."""
+def _missing(path: str) -> bool:
     local = path[len("file:"):] if path.startswith("file:") else path
-    if not os.path.exists(local) and "://" not in path:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    return "://" not in path and not os.path.exists(local)
+
+
+def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet",
+                key: str = "batch_id") -> None:
+    """Write one micro-batch's output to a fresh attempt folder under ``base``.
+
+    A retried batch writes a second attempt next to the first instead of
+    replacing it; :func:`read_batches` reads one attempt per batch, so the
+    retry changes nothing and no earlier output is deleted.
+    """
+    df.write.format(fmt).save(f"{base}/{key}={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, base: str, schema: str, key: str = "batch_id") -> DataFrame:
+    """Rows written by :func:`write_batch` under ``base``, one attempt per batch.
+
+    ``key`` names the batch column of the folder layout. Among the attempts of
+    a batch, the first by name is read; each attempt holds the whole batch.
+    The attempt table has one row per batch and is joined back.
+    """
+    if _missing(base):
+        return spark.createDataFrame([], f"{schema}, {key} bigint")
+    rows = spark.read.schema(f"{schema}, {key} bigint, attempt string").parquet(base)
+    chosen = (rows.select(key, "attempt").distinct()
+              .groupBy(key).agg(F.min("attempt").alias("attempt")))
+    return rows.join(chosen, [key, "attempt"], "left_semi").drop("attempt")

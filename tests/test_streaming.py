@@ -16,7 +16,7 @@ from logscreen.streaming import ingest as SI
 from logscreen.streaming import metrics as SM
 from logscreen.streaming import queries as SQ
 from logscreen.streaming import windows as SW
-from logscreen.streaming.runs import read_folder, run_until_drained
+from logscreen.streaming.runs import read_batches, run_until_drained
 from tests.builders import GOLDEN, GOLDEN_BATCHES, at, landed, lines
 
 LANDED = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
@@ -66,7 +66,7 @@ def test_stream_counts_match_batch_and_survive_restart(spark, scratch_dir, golde
     updates = f"{run}/updates"
     run_until_drained(SQ.run_window_counts(SQ.screened_stream(spark, screened_dir), updates,
                                            f"{run}/ckpt/counts"))
-    final = SW.final_counts(read_folder(spark, updates, SW.COUNT_UPDATE_SCHEMA))
+    final = SW.final_counts(read_batches(spark, updates, SW.COUNT_UPDATE_SCHEMA))
     batch = Screening(landed(spark, rows)).window_counts
     cols = ["ip", "window_start", "requests"]
     assert sorted(final.select(*cols).collect()) == sorted(batch.select(*cols).collect())
@@ -79,7 +79,7 @@ def test_stream_alerts_and_metrics(spark, scratch_dir, golden_rows):
     screened_dir = _screen(spark, src, run)
     run_until_drained(SQ.run_alerts(SQ.screened_stream(spark, screened_dir), run,
                                     f"{run}/ckpt/alerts"))
-    alerts = read_folder(spark, f"{run}/alerts", SA.ALERT_SCHEMA)
+    alerts = read_batches(spark, f"{run}/alerts", SA.ALERT_SCHEMA)
     fraud = alerts.where("type = 'FRAUD'")
     assert fraud.count() == 6 and fraud.select("offset").distinct().count() == 6
     suspicious = sorted((r.ip, r.requests) for r in alerts.where("type = 'SUSPICIOUS'").collect())
@@ -138,7 +138,7 @@ def test_file_ingest_stream_publishes_each_landing_once(spark, scratch_dir):
               .option("recursiveFileLookup", True).parquet(src))
     for _ in range(2):
         run_until_drained(SQ.run_file_ingest(stream, f"{run}/out", f"{run}/ckpt"))
-    out = read_folder(spark, f"{run}/out", SI.PUBLISHED_SCHEMA)
+    out = read_batches(spark, f"{run}/out", SI.PUBLISHED_SCHEMA)
     assert out.count() == len(partial) + len(full) + len(other)
     assert out.where(F.col("key").isNotNull()).count() == 0
     assert out.select("path", "file_modified_at", "line_no").distinct().count() == out.count()
