@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from logscreen.plans import queries as Q
-from logscreen.plans.reference_sql import BY_QUERY
+from logscreen.plans.duckdb_sql import BY_QUERY
 from tests.compare import assert_same
 from tests.conftest import tables_dir
 
