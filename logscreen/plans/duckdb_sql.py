@@ -260,7 +260,7 @@ FROM records
 """
 
 RECORDS_PER_MINUTE = _BASE + """
-SELECT minute, records, sum(records) OVER (ORDER BY minute) AS cumulative
+SELECT minute, records, CAST(sum(records) OVER (ORDER BY minute) AS BIGINT) AS cumulative
 FROM (SELECT to_timestamp(0) + to_microseconds(epoch_us(ts) - epoch_us(ts) % 60000000) AS minute,
              count(*) AS records
       FROM records GROUP BY 1)
