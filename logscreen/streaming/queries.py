@@ -137,3 +137,48 @@ def stream_ingest_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(run, "published")
     run_until_drained(run_file_ingest(lines, out, os.path.join(run, "ckpt", "ingest")))
     return read_batches(spark, out, SI.PUBLISHED_SCHEMA).drop("batch_id")
+
+
+def _wait_for_first_batch(query, timeout_seconds: float) -> None:
+    """Block until ``query`` has committed a micro-batch (its output folder then exists)."""
+    waited = 0.0
+    while query.lastProgress is None:
+        if query.exception() is not None:
+            raise query.exception()
+        if waited >= timeout_seconds:
+            raise TimeoutError(f"no batch committed by {query.name or query.id} "
+                               f"within {timeout_seconds} s")
+        query.awaitTermination(0.5)
+        waited += 0.5
+
+
+def start_live_pipeline(landed_stream: DataFrame, base_dir: str, window_seconds: int = 20,
+                        threshold: int = 5, grace_seconds: int = 0, scanner=None,
+                        state_ttl: str = "1 hour", first_batch_timeout: float = 600.0) -> dict:
+    """Start all live stages continuously under ``base_dir``; returns the queries by stage.
+
+    Layout: ``screened/`` (stage 1 output), ``window_updates/``, ``alerts/``,
+    ``alert_topic/``, ``audit_log/``, ``metrics/`` and one checkpoint per
+    stage under ``ckpt/``. Restarting with the same ``base_dir`` resumes
+    every stage. Downstream stages start once the screening stage has
+    committed its first batch, since they read its output folder.
+    """
+    spark = landed_stream.sparkSession
+    screened_dir = os.path.join(base_dir, "screened")
+    screen = run_screening(landed_stream, screened_dir, os.path.join(base_dir, "ckpt", "screen"),
+                           available_now=False, window_seconds=window_seconds,
+                           grace_seconds=grace_seconds, scanner=scanner)
+    _wait_for_first_batch(screen, first_batch_timeout)
+    screened = screened_stream(spark, screened_dir)
+    return {
+        "screen": screen,
+        "window_counts": run_window_counts(
+            screened, os.path.join(base_dir, "window_updates"),
+            os.path.join(base_dir, "ckpt", "counts"), available_now=False,
+            window_seconds=window_seconds, state_ttl=state_ttl),
+        "alerts": run_alerts(
+            screened, base_dir, os.path.join(base_dir, "ckpt", "alerts"), available_now=False,
+            window_seconds=window_seconds, threshold=threshold, state_ttl=state_ttl),
+        "metrics": run_metrics(screened, os.path.join(base_dir, "metrics"),
+                               os.path.join(base_dir, "ckpt", "metrics"), available_now=False),
+    }

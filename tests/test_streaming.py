@@ -142,3 +142,23 @@ def test_file_ingest_stream_publishes_each_landing_once(spark, scratch_dir):
     assert out.count() == len(partial) + len(full) + len(other)
     assert out.where(F.col("key").isNotNull()).count() == 0
     assert out.select("path", "file_modified_at", "line_no").distinct().count() == out.count()
+
+
+def test_live_pipeline_runs_continuously(spark, scratch_dir, golden_rows):
+    rows, batches = golden_rows
+    src, base = f"{scratch_dir}/in", f"{scratch_dir}/live"
+    _write_batches(src, rows, batches, 0, 0)
+    stages = SQ.start_live_pipeline(SQ.read_landed_stream(spark, src, files_per_trigger=1), base)
+    try:
+        _write_batches(src, rows, batches, 1)
+        for name in ["screen", "window_counts", "alerts", "metrics"]:
+            stages[name].processAllAvailable()
+        for name in ["window_counts", "alerts", "metrics"]:
+            stages[name].processAllAvailable()
+    finally:
+        for q in stages.values():
+            q.stop()
+    live = SM.read_snapshot(spark, f"{base}/metrics", f"{base}/alerts").collect()[0]
+    assert live.total_logs == 23 and live.fraud_count == 6
+    final = SW.final_counts(read_batches(spark, f"{base}/window_updates", SW.COUNT_UPDATE_SCHEMA))
+    assert final.where("ip = '8.8.8.8'").collect()[0].requests == 8
