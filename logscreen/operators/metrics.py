@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logscreen.functions.clock import hour_start, minute_start, time_of_day, utc_date
 from logscreen.functions.rates import percentage, two_decimals
-from logscreen.operators.ordering import number_in_order
+from logscreen.operators.ordering import number_in_order, running_sum
 
 SNAPSHOT_TOP = 20
 
@@ -57,13 +57,13 @@ def activity_timeline(records: DataFrame) -> DataFrame:
 def activity_by_minute(records: DataFrame) -> DataFrame:
     """Records per UTC minute and the running total through that minute.
 
-    The running total is taken over the per-minute table, whose size is set
-    by the time span covered, not by the number of records.
+    Records are counted per minute with a partial aggregate; the running
+    total over minutes is a distributed prefix sum.
     """
     per_minute = records.groupBy(minute_start("ts").alias("minute")).agg(
         F.count(F.lit(1)).alias("records"))
-    running = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
-    return per_minute.withColumn("cumulative", F.sum("records").over(running).cast("bigint"))
+    return (running_sum(per_minute, ["minute"], "records", "cumulative")
+            .select("minute", "records", F.col("cumulative").cast("bigint").alias("cumulative")))
 
 
 def daily_metrics(flagged: DataFrame, suspicious: DataFrame) -> DataFrame:

@@ -78,3 +78,28 @@ def number_in_order(df: DataFrame, order_by: list, name: str,
     return (ranged.join(F.broadcast(starts), "_range")
             .withColumn(name, (F.col("_start") + F.col("_index") + 1).cast("bigint"))
             .drop("_range", "_index", "_start"))
+
+
+def running_sum(df: DataFrame, order_by: list, value: str, name: str,
+                num_ranges: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to this one in ``order_by`` order.
+
+    Like :func:`number_in_order`, rows are range-partitioned on the (unique)
+    ordering key. Each range's total is prefixed over the small table of
+    range totals, and a window partitioned by range adds the running sum
+    inside it, so no task holds more than one range.
+    """
+    ranged = (df.repartitionByRange(_ranges(df, num_ranges), *order_by)
+              .withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(ranged)
+    totals = ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
+    starts = totals.select(
+        "_range",
+        F.coalesce(F.sum("_total").over(Window.orderBy("_range")
+                                        .rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_start"))
+    within = (Window.partitionBy("_range").orderBy(*order_by)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return (ranged.join(F.broadcast(starts), "_range")
+            .withColumn(name, F.col("_start") + F.sum(value).over(within))
+            .drop("_range", "_start"))

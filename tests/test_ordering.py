@@ -22,3 +22,16 @@ def test_numbering_descending_and_empty(spark):
     assert [r.c for r in ranked.orderBy("rank").collect()] == list(range(9, -1, -1))
     empty = spark.createDataFrame([], "c int")
     assert number_in_order(empty, ["c"], "n").count() == 0
+
+
+def test_running_sum_matches_prefix_sums(spark):
+    from logscreen.operators.ordering import running_sum
+
+    rows = [(k, (k * 7) % 11) for k in range(500)]
+    df = spark.createDataFrame(rows, "k int, v int")
+    got = {r.k: r.total for r in running_sum(df, ["k"], "v", "total", 6).collect()}
+    running, expected = 0, {}
+    for k, v in rows:
+        running += v
+        expected[k] = running
+    assert got == expected
