@@ -69,3 +69,22 @@ def test_matches_plain_python(spark, parts, block, copies):
     assert final == sum(1 for n in counts.values() if n > 5)
     assert final <= per_record
     assert s.flagged.count() == len(rows) - copies
+
+
+def test_shuffle_partitioning_changes_nothing(spark):
+    from logscreen.plans import queries as Q
+    from tests.conftest import tables_dir
+
+    d = tables_dir("sf0.001")
+    names = ["detect_alerts", "running_window_counts", "top_fraud_ips", "activity_by_minute"]
+    def rows(name):
+        return sorted((tuple(r) for r in getattr(Q, name)(spark, d).collect()),
+                      key=lambda r: tuple((x is None, str(x)) for x in r))
+
+    before = {n: rows(n) for n in names}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = {n: rows(n) for n in names}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert before == after

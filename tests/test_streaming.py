@@ -162,3 +162,12 @@ def test_live_pipeline_runs_continuously(spark, scratch_dir, golden_rows):
     assert live.total_logs == 23 and live.fraud_count == 6
     final = SW.final_counts(read_batches(spark, f"{base}/window_updates", SW.COUNT_UPDATE_SCHEMA))
     assert final.where("ip = '8.8.8.8'").collect()[0].requests == 8
+
+
+def test_stream_grace_keeps_slightly_late_rows(spark, scratch_dir, golden_rows):
+    rows, batches = golden_rows
+    src, run = f"{scratch_dir}/in", f"{scratch_dir}/run"
+    _write_batches(src, rows, batches)
+    stream = SQ.read_landed_stream(spark, src, files_per_trigger=1)
+    run_until_drained(SQ.run_screening(stream, f"{run}/screened", f"{run}/ckpt", grace_seconds=5))
+    assert spark.read.parquet(f"{run}/screened").where("is_late").count() == 0
