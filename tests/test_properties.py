@@ -53,7 +53,8 @@ def _millis(ts):
 def test_matches_plain_python(spark, parts, block, copies):
     rows = [(p, o, ms / 1000, key, value)
             for p, recs in enumerate(parts) for o, (ms, value, key) in enumerate(recs)]
-    rows += rows[:copies]
+    extra = rows[:copies]
+    rows += extra
     s = Screening(landed(spark, rows), block_offsets=block, share=False)
     late, counts, running = _expected(parts)
 
@@ -68,7 +69,7 @@ def test_matches_plain_python(spark, parts, block, copies):
     assert per_record == sum(max(0, n - 5) for n in counts.values())
     assert final == sum(1 for n in counts.values() if n > 5)
     assert final <= per_record
-    assert s.flagged.count() == len(rows) - copies
+    assert s.flagged.count() == len(rows) - len(extra)
 
 
 def test_shuffle_partitioning_changes_nothing(spark):
