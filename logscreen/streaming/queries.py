@@ -28,10 +28,18 @@ from logscreen.streaming.runs import (
 from logscreen.streaming.screen import SCREENED_SCHEMA, screen_records
 
 
+# Column layout of a landed topic (that of Spark's message-topic source).
+LANDED_TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
+                       "timestamp timestamp, timestampType int")
+
+
+# Column layout of landed log-file lines.
+LANDED_LINES_SCHEMA = "path string, line_no bigint, value string, file_modified_at timestamp"
+
+
 def read_landed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None):
     """The landed topic (a folder of Parquet files, or one file) as a stream."""
-    probe = spark.read.parquet(path)
-    reader = spark.readStream.schema(probe.schema)
+    reader = spark.readStream.schema(LANDED_TOPIC_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(file_stream_path(path))
@@ -133,7 +141,7 @@ def stream_ingest_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of every distinct landing, as published by the live ingest job."""
     run = new_run_dir(spark, "ingest")
     path = table_path(tables_dir, "log_file_lines")
-    lines = spark.readStream.schema(spark.read.parquet(path).schema).parquet(file_stream_path(path))
+    lines = spark.readStream.schema(LANDED_LINES_SCHEMA).parquet(file_stream_path(path))
     out = os.path.join(run, "published")
     run_until_drained(run_file_ingest(lines, out, os.path.join(run, "ckpt", "ingest")))
     return read_batches(spark, out, SI.PUBLISHED_SCHEMA).drop("batch_id")
