@@ -7,8 +7,9 @@
     landed ─ full text ─ malformed (quarantine)                   └─ totals, activity          ┘
 
 Every stage is a lazy DataFrame built once per :class:`Screening`. The slim
-records are written once and shared by all later stages; within one query
-Spark also reuses identical exchanges.
+records and the window counts, where the dataflow branches, are written
+once and shared by all later stages; within one query Spark also reuses
+identical exchanges.
 """
 
 from __future__ import annotations
@@ -101,7 +102,14 @@ class Screening:
 
     @cached_property
     def window_counts(self) -> DataFrame:
-        return W.window_counts(self.counted, self.window_seconds)
+        """Requests per client window without late records, with the latest record time.
+
+        With ``share`` the counts (one row per client window) are written
+        once, so the alerts, feed, rankings and metrics that all start here do
+        not each recompute lateness.
+        """
+        counts = W.window_counts(self.counted, self.window_seconds)
+        return materialize(counts) if self.share else counts
 
     @cached_property
     def window_counts_all_rows(self) -> DataFrame:
