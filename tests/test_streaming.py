@@ -25,8 +25,14 @@ LANDED = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.s
 
 
 def _write_batches(folder, rows, batch_of, first=0, last=None):
-    """One Parquet file per micro-batch, with increasing modification times."""
+    """Land one Parquet file per micro-batch, with increasing modification times.
+
+    Each file is written and dated in a staging folder, then moved into the
+    watched folder in one step, so a running stream never sees it half done.
+    """
+    staging = folder + "-staging"
     os.makedirs(folder, exist_ok=True)
+    os.makedirs(staging, exist_ok=True)
     last = max(batch_of) if last is None else last
     for b in range(first, last + 1):
         part = [r for r, rb in zip(rows, batch_of) if rb == b]
@@ -34,9 +40,10 @@ def _write_batches(folder, rows, batch_of, first=0, last=None):
             [{"key": None if k is None else k.encode(), "value": v.encode(), "topic": "logs",
               "partition": p, "offset": o, "timestamp": at(s), "timestampType": 0}
              for p, o, s, k, v in part], schema=LANDED)
-        path = os.path.join(folder, f"batch-{b:03d}.parquet")
-        pq.write_table(table, path)
-        os.utime(path, (1_700_000_000 + b, 1_700_000_000 + b))
+        name = f"batch-{b:03d}.parquet"
+        pq.write_table(table, os.path.join(staging, name))
+        os.utime(os.path.join(staging, name), (1_700_000_000 + b, 1_700_000_000 + b))
+        os.replace(os.path.join(staging, name), os.path.join(folder, name))
 
 
 def _screen(spark, src, run):
@@ -158,6 +165,7 @@ def test_live_pipeline_runs_continuously(spark, scratch_dir, golden_rows):
     finally:
         for q in stages.values():
             q.stop()
+    assert spark.read.parquet(f"{base}/screened").count() == 23
     live = SM.read_snapshot(spark, f"{base}/metrics", f"{base}/alerts").collect()[0]
     assert live.total_logs == 23 and live.fraud_count == 6
     final = SW.final_counts(read_batches(spark, f"{base}/window_updates", SW.COUNT_UPDATE_SCHEMA))
