@@ -4,7 +4,9 @@ A landed copy of the topic has the column layout of Spark's message-topic
 source (``key``, ``value`` as bytes, ``topic``, ``partition``, ``offset``,
 ``timestamp``, ``timestampType``). Landing can deliver a batch twice, so the
 same ``(topic, partition, offset)`` may appear more than once; the copies are
-identical. :func:`decode_records` keeps one of each and decodes the bytes.
+identical. :func:`decode_records` keeps one of each and decodes the bytes;
+:func:`decode_tokens` decodes only the first token of each line, for the
+screening rules.
 """
 
 from __future__ import annotations
@@ -75,17 +77,6 @@ def decode_tokens(landed: DataFrame) -> DataFrame:
         utf8_text("key").alias("key"), client_token("value").alias("value"))
 
 
-def decode_records_stream(landed_stream: DataFrame) -> DataFrame:
-    """Decode a topic stream without de-duplicating it.
-
-    On a stream, copies are dropped by the screening stage, which tracks each
-    partition's highest offset instead of keeping every key seen.
-    """
-    return landed_stream.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"),
-        utf8_text("key").alias("key"), utf8_text("value").alias("value"))
-
-
 def duplicate_deliveries(landed: DataFrame) -> DataFrame:
     """``partition, offset, copies`` for every record landed more than once."""
     return (landed.groupBy("partition", "offset")
