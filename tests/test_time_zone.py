@@ -1,4 +1,4 @@
-"""Results do not depend on the session time zone."""
+"""Results do not depend on the session time zone or the SQL mode."""
 
 from __future__ import annotations
 
@@ -36,3 +36,16 @@ def test_same_result_in_another_zone(spark, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+@pytest.mark.parametrize("name", ["fraud_rate", "custom_scanner", "daily_metrics",
+                                  "ip_alert_summary", "export_metrics"])
+def test_same_result_without_ansi_mode(spark, name):
+    d = tables_dir("odd")
+    ansi = _absolute(getattr(Q, name)(spark, d))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        legacy = _absolute(getattr(Q, name)(spark, d))
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert ansi == legacy
