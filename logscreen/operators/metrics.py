@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logscreen.functions.clock import hour_start, minute_start, time_of_day, utc_date
+from logscreen.functions.clock import hour_start, time_of_day, utc_date
+from logscreen.functions.clock import window_start as window_start_of
 from logscreen.functions.rates import percentage, two_decimals
 from logscreen.operators.ordering import number_in_order, running_sum
 
@@ -41,9 +42,18 @@ def ip_counts(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("ip").agg(F.count(F.lit(1)).alias("count"))
 
 
-def ranking(counts: DataFrame) -> DataFrame:
-    """``rank, ip, count``: count descending, ties by ``ip``, every client listed."""
-    ranked = number_in_order(counts, [F.col("count").desc(), F.col("ip").asc()], "rank")
+def ranking(counts: DataFrame, k: int | None = None) -> DataFrame:
+    """``rank, ip, count``: count descending, ties by ``ip``.
+
+    Every client is listed unless ``k`` is given; then only the first ``k``,
+    taken with a distributed top-k instead of a full numbering.
+    """
+    order = [F.col("count").desc(), F.col("ip").asc()]
+    if k is not None:
+        top = counts.orderBy(*order).limit(k)
+        return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"),
+                          "ip", "count")
+    ranked = number_in_order(counts, order, "rank")
     return ranked.select("rank", "ip", "count")
 
 
@@ -54,16 +64,21 @@ def activity_timeline(records: DataFrame) -> DataFrame:
     return numbered.select("partition", "offset", "ts", time_of_day("ts").alias("time"), "count")
 
 
-def activity_by_minute(records: DataFrame) -> DataFrame:
-    """Records per UTC minute and the running total through that minute.
+def activity_by_interval(records: DataFrame, seconds: int, name: str = "bucket") -> DataFrame:
+    """Records per epoch-aligned interval of ``seconds`` and the running total through it.
 
-    Records are counted per minute with a partial aggregate; the running
-    total over minutes is a distributed prefix sum.
+    Records are counted per interval with a partial aggregate; the running
+    total over intervals is a distributed prefix sum.
     """
-    per_minute = records.groupBy(minute_start("ts").alias("minute")).agg(
+    per_bucket = records.groupBy(window_start_of("ts", seconds).alias(name)).agg(
         F.count(F.lit(1)).alias("records"))
-    return (running_sum(per_minute, ["minute"], "records", "cumulative")
-            .select("minute", "records", F.col("cumulative").cast("bigint").alias("cumulative")))
+    return (running_sum(per_bucket, [name], "records", "cumulative")
+            .select(name, "records", F.col("cumulative").cast("bigint").alias("cumulative")))
+
+
+def activity_by_minute(records: DataFrame) -> DataFrame:
+    """Records per UTC minute and the running total through that minute."""
+    return activity_by_interval(records, 60, "minute")
 
 
 def daily_metrics(flagged: DataFrame, suspicious: DataFrame) -> DataFrame:
@@ -118,19 +133,21 @@ def hourly_counts(records: DataFrame) -> DataFrame:
 
 def metrics_snapshot(spark: SparkSession, flagged: DataFrame, suspicious: DataFrame,
                      fraud_ip_counts: DataFrame, suspicious_ip_counts: DataFrame,
-                     recent: DataFrame, top_k: int = SNAPSHOT_TOP) -> DataFrame:
+                     recent: DataFrame, top_k: int = SNAPSHOT_TOP,
+                     max_points: int | None = None) -> DataFrame:
     """The dashboard's eight metrics in one row, from the batch dataflow."""
     totals = flagged.agg(F.count(F.lit(1)).alias("total_logs"),
                          F.count_if("is_fraud").alias("fraud_count"))
     n_suspicious = suspicious.agg(F.count(F.lit(1)).alias("n"))
     return assemble_snapshot(spark, totals, n_suspicious, fraud_ip_counts,
-                             suspicious_ip_counts, hourly_counts(flagged), recent, top_k)
+                             suspicious_ip_counts, hourly_counts(flagged), recent, top_k,
+                             max_points)
 
 
 def assemble_snapshot(spark: SparkSession, totals: DataFrame, n_suspicious: DataFrame,
                       fraud_ip_counts: DataFrame, suspicious_ip_counts: DataFrame,
                       hourly: DataFrame, recent: DataFrame,
-                      top_k: int = SNAPSHOT_TOP) -> DataFrame:
+                      top_k: int = SNAPSHOT_TOP, max_points: int | None = None) -> DataFrame:
     """One snapshot row from partial figures, also for empty input.
 
     ``totals`` (``total_logs, fraud_count``), ``n_suspicious`` (``n``) and
@@ -141,7 +158,8 @@ def assemble_snapshot(spark: SparkSession, totals: DataFrame, n_suspicious: Data
     Each piece is a global aggregate used as a scalar subquery, so the
     pieces need no join and the row exists even when every input is empty.
     The rankings and feed are bounded by ``top_k`` and the feed length; the
-    activity list has one point per hour.
+    activity list has one point per hour, the latest ``max_points`` of them
+    when that is given.
     """
     sums = totals.agg(F.struct(
         F.coalesce(F.sum("total_logs"), F.lit(0)).cast("bigint").alias("total"),
@@ -157,7 +175,7 @@ def assemble_snapshot(spark: SparkSession, totals: DataFrame, n_suspicious: Data
         suspicious_total.alias("suspicious_count"),
         _top_list(_summed(fraud_ip_counts), top_k).alias("top_fraud_ips"),
         _top_list(_summed(suspicious_ip_counts), top_k).alias("top_suspicious_ips"),
-        _cumulative_hours(hourly).alias("activity"),
+        _cumulative_hours(hourly, max_points).alias("activity"),
         alerts_arr.alias("alerts"))
     rate = percentage("_totals.fraud", "_totals.total")
     return row.select(
@@ -173,7 +191,7 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("ip").agg(F.sum("count").cast("bigint").alias("count"))
 
 
-def _cumulative_hours(hourly: DataFrame):
+def _cumulative_hours(hourly: DataFrame, max_points: int | None = None):
     """Cumulative records through each UTC hour, oldest first, labelled in UTC."""
     per_hour = hourly.groupBy("hour").agg(F.sum("n").alias("n"))
     running = per_hour.withColumn(
@@ -185,6 +203,8 @@ def _cumulative_hours(hourly: DataFrame):
         F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int")).cast("string"),
         F.pmod(F.floor(micros / F.lit(3_600_000_000)), F.lit(24)).cast("int"))
     arr = F.sort_array(F.collect_list(F.struct("hour", label.alias("time"), "count")))
+    if max_points is not None:
+        arr = F.when(F.size(arr) > max_points, F.slice(arr, -max_points, max_points)).otherwise(arr)
     return running.agg(F.transform(arr, lambda e: F.struct(
         e["time"].alias("time"), e["count"].alias("count")))).scalar()
 

@@ -173,10 +173,11 @@ class Screening:
     def suspicious_ip_counts(self) -> DataFrame:
         return M.ip_counts(self.suspicious_alerts)
 
-    def snapshot(self, top_k: int = M.SNAPSHOT_TOP) -> DataFrame:
+    def snapshot(self, top_k: int = M.SNAPSHOT_TOP, max_points: int | None = None) -> DataFrame:
+        """The one-row metrics snapshot; ``max_points`` keeps the latest activity points."""
         return M.metrics_snapshot(self.spark, self.flagged, self.suspicious,
                                   self.fraud_ip_counts, self.suspicious_ip_counts,
-                                  self.recent_alerts, top_k)
+                                  self.recent_alerts, top_k, max_points)
 
     def alert_topic_rows(self, alerts: DataFrame | None = None) -> DataFrame:
         """Alerts as topic records: ``key`` the client, ``value`` the message."""

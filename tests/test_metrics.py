@@ -59,3 +59,15 @@ def test_rate_text_rounds_half_up_from_shortest_decimal(spark):
     row = spark.range(1).select(two_decimals(F.lit(0.075)).alias("a"),
                                 two_decimals(F.lit(26.086956521739133)).alias("b")).collect()[0]
     assert (row.a, row.b) == ("0.08", "26.09")
+
+
+def test_bounded_rankings_activity_and_buckets(spark):
+    ips = ["91.0.0.1"] * 3 + ["212.0.0.1"] * 2 + ["10.0.0.1"] * 2
+    s = Screening(landed(spark, lines([(ip, 1800 * i) for i, ip in enumerate(ips)])))
+    top2 = [(r["rank"], r["ip"]) for r in M.ranking(s.fraud_ip_counts, k=2).orderBy("rank").collect()]
+    assert top2 == [(1, "91.0.0.1"), (2, "10.0.0.1")]
+    full = s.snapshot().collect()[0].activity
+    last2 = s.snapshot(max_points=2).collect()[0].activity
+    assert len(full) == 4 and last2 == full[-2:]
+    hours = M.activity_by_interval(s.flagged, 3600, "hour").orderBy("hour").collect()
+    assert [r.cumulative for r in hours] == [e["count"] for e in full]
