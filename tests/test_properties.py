@@ -70,6 +70,10 @@ def test_matches_plain_python(spark, parts, block, copies):
     assert final == sum(1 for n in counts.values() if n > 5)
     assert final <= per_record
     assert s.flagged.count() == len(rows) - len(extra)
+    # Per-client figures add up to the totals.
+    assert sum(got_counts.values()) == s.counted.count()
+    fraud_total = s.flagged.where("is_fraud").count()
+    assert sum(r["count"] for r in s.fraud_ip_counts.collect()) == fraud_total
 
 
 def test_shuffle_partitioning_changes_nothing(spark):
