@@ -27,7 +27,6 @@ from logscreen.streaming.runs import (
 )
 from logscreen.streaming.screen import SCREENED_SCHEMA, screen_records
 
-
 # Column layout of a landed topic (that of Spark's message-topic source).
 LANDED_TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                        "timestamp timestamp, timestampType int")
@@ -37,6 +36,15 @@ LANDED_TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, o
 LANDED_LINES_SCHEMA = "path string, line_no bigint, value string, file_modified_at timestamp"
 
 
+def _start(writer, available_now: bool, interval: str | None):
+    """Start draining and stopping (``availableNow``), on a processing-time trigger, or at once."""
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
+    return writer.start()
+
+
 def read_landed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None):
     """The landed topic (a folder of Parquet files, or one file) as a stream."""
     reader = spark.readStream.schema(LANDED_TOPIC_SCHEMA)
@@ -46,56 +54,52 @@ def read_landed_stream(spark: SparkSession, path: str, files_per_trigger: int |
 
 
 def run_screening(landed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                  available_now: bool = True, **params):
+                  available_now: bool = True, interval: str | None = None, **params):
     """Stage 1: write screened records (exactly-once file sink)."""
     writer = (screen_records(landed_stream, **params).writeStream
               .format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, available_now, interval)
 
 
 def screened_stream(spark: SparkSession, screened_dir: str) -> DataFrame:
+    """The screened records written by stage 1, as a stream."""
     return spark.readStream.schema(SCREENED_SCHEMA).parquet(screened_dir)
 
 
 def run_window_counts(screened: DataFrame, out_dir: str, checkpoint_dir: str,
-                      available_now: bool = True, **params):
+                      available_now: bool = True, interval: str | None = None, **params):
     """Stage 2: emit updated window counts; each batch's updates go to their own folder."""
     writer = (SW.window_count_updates(screened, **params).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda b, i: write_batch(b, out_dir, i)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, available_now, interval)
 
 
 def run_alerts(screened: DataFrame, out_dir: str, checkpoint_dir: str,
-               available_now: bool = True, **params):
+               available_now: bool = True, interval: str | None = None, **params):
     """Stage 3: merged alerts to the alert table, the alert topic and the audit log."""
     writer = (SA.alert_updates(screened, **params).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda b, i: SA.write_alert_batch(b, i, out_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, available_now, interval)
 
 
 def run_metrics(screened: DataFrame, out_dir: str, checkpoint_dir: str,
-                available_now: bool = True):
+                available_now: bool = True, interval: str | None = None):
     """Stage 4: per-batch metric deltas."""
     writer = (screened.writeStream.option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda b, i: SM.write_metric_deltas(b, i, out_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, available_now, interval)
 
 
 def run_file_ingest(lines_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                    available_now: bool = True):
+                    available_now: bool = True, interval: str | None = None):
     """Publish landed log-file lines as landings arrive."""
     writer = (SI.landing_lines(lines_stream).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda b, i: SI.write_published_batch(b, i, out_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, available_now, interval)
 
 
 def _screen_tables(spark: SparkSession, tables_dir: str, run: str) -> str:
@@ -162,13 +166,15 @@ def _wait_for_first_batch(query, timeout_seconds: float) -> None:
 
 def start_live_pipeline(landed_stream: DataFrame, base_dir: str, window_seconds: int = 20,
                         threshold: int = 5, grace_seconds: int = 0, scanner=None,
-                        state_ttl: str = "1 hour", first_batch_timeout: float = 600.0) -> dict:
+                        state_ttl: str = "1 hour", metrics_interval: str | None = "5 seconds",
+                        first_batch_timeout: float = 600.0) -> dict:
     """Start all live stages continuously under ``base_dir``; returns the queries by stage.
 
     Layout: ``screened/`` (stage 1 output), ``window_updates/``, ``alerts/``,
     ``alert_topic/``, ``audit_log/``, ``metrics/`` and one checkpoint per
     stage under ``ckpt/``. Restarting with the same ``base_dir`` resumes
-    every stage. Downstream stages start once the screening stage has
+    every stage. Metric deltas are written every ``metrics_interval`` (the
+    dashboard's refresh period); the other stages run as fast as data comes. Downstream stages start once the screening stage has
     committed its first batch, since they read its output folder.
     """
     spark = landed_stream.sparkSession
@@ -188,5 +194,6 @@ def start_live_pipeline(landed_stream: DataFrame, base_dir: str, window_seconds:
             screened, base_dir, os.path.join(base_dir, "ckpt", "alerts"), available_now=False,
             window_seconds=window_seconds, threshold=threshold, state_ttl=state_ttl),
         "metrics": run_metrics(screened, os.path.join(base_dir, "metrics"),
-                               os.path.join(base_dir, "ckpt", "metrics"), available_now=False),
+                               os.path.join(base_dir, "ckpt", "metrics"), available_now=False,
+                               interval=metrics_interval),
     }
