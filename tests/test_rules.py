@@ -10,7 +10,7 @@ from logscreen.operators import fraud as FR
 from logscreen.plans.screening import Screening
 from tests.builders import landed
 
-# (key, value, expected ip, expected is_fraud, expected reason)
+# Made-up log lines for the test: (key, value, expected ip, expected is_fraud, expected reason).
 AWKWARD = [
     (None, "212.1.2.3 GET /", "212.1.2.3", True, None),
     (None, "8.8.8.8 GET /", "8.8.8.8", False, None),
