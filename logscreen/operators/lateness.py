@@ -1,9 +1,10 @@
-"""Exact lateness for tumbling windows with zero grace.
+"""Exact lateness for tumbling windows (zero grace by default).
 
 Each topic partition is read in offset order. A record's *stream time* is
 the greatest record time seen before it in its partition (keyed records
 only); the record is late when that stream time has reached the end of its
-own window. Late records leave the window counts but stay records.
+own window plus the grace period. Late records leave the window counts but
+stay records.
 
 A running maximum over a whole partition in offset order would put each
 topic partition in one task. Instead offsets are cut into fixed blocks:
