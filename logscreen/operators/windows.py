@@ -78,3 +78,24 @@ def running_window_counts(counted: DataFrame, window_seconds: int = DEFAULT_WIND
             .withColumn("running_requests",
                         (F.col("_carry") + F.row_number().over(within)).cast("bigint"))
             .drop("_slice", "_carry"))
+
+
+def client_rate_profile(keyed: DataFrame, sizes: tuple[int, ...] = (20, 60, 300)) -> DataFrame:
+    """Per client: ``records`` and the peak requests in tumbling windows of each size.
+
+    Helps choose the window and threshold of the rate rule against real
+    traffic. Every keyed record counts, late ones included. Each record is
+    expanded to its window of every size before a partial aggregate, so all
+    sizes share one shuffle; columns are named ``peak_<size>s``.
+    """
+    rows = keyed.where(F.col("ip").isNotNull())
+    windows = F.array(*[F.struct(F.lit(s).alias("size"), window_start_of("ts", s).alias("start"))
+                        for s in sizes])
+    per_window = (rows.select("ip", F.explode(windows).alias("w"))
+                  .groupBy("ip", F.col("w.size").alias("size"), F.col("w.start").alias("start"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+    first = sizes[0]
+    peaks = [F.max(F.when(F.col("size") == s, F.col("n"))).alias(f"peak_{s}s") for s in sizes]
+    # Every record lies in exactly one window of the first size.
+    records = F.sum(F.when(F.col("size") == first, F.col("n"))).cast("bigint").alias("records")
+    return per_window.groupBy("ip").agg(records, *peaks)

@@ -163,6 +163,19 @@ SELECT ip, window_start, window_start + INTERVAL 20 SECOND AS window_end, count(
 FROM late GROUP BY ip, window_start
 """
 
+CLIENT_PEAK_RATES = _BASE + """
+, per_window AS (
+  SELECT ip, s AS size, epoch_us(ts) // (s * 1000000) AS w, count(*) AS n
+  FROM keyed, (VALUES (20), (60), (300)) sizes(s)
+  WHERE ip IS NOT NULL
+  GROUP BY ip, s, w)
+SELECT ip, CAST(sum(n) FILTER (WHERE size = 20) AS BIGINT) AS records,
+       max(n) FILTER (WHERE size = 20) AS peak_20s,
+       max(n) FILTER (WHERE size = 60) AS peak_60s,
+       max(n) FILTER (WHERE size = 300) AS peak_300s
+FROM per_window GROUP BY ip
+"""
+
 WINDOWS_OVER_THRESHOLD = _BASE + """
 SELECT ip, window_start, window_end, requests FROM suspicious
 """
@@ -354,6 +367,7 @@ BY_QUERY = {
     "window_counts": CLIENT_WINDOW_COUNTS,
     "window_counts_all_rows": CLIENT_WINDOW_COUNTS_ALL_ROWS,
     "suspicious_ips": WINDOWS_OVER_THRESHOLD,
+    "client_rate_profile": CLIENT_PEAK_RATES,
     "suspicious_alerts": SUSPICIOUS_ALERT_MESSAGES,
     "running_window_counts": RUNNING_REQUESTS,
     "detect_alerts": MERGED_ALERTS,

@@ -14,6 +14,7 @@ from logscreen.operators import fraud as FR
 from logscreen.operators import keying as K
 from logscreen.operators import lateness as L
 from logscreen.operators import metrics as M
+from logscreen.operators import windows as W
 from logscreen.operators.alerts import alerts_per_hour as _alerts_per_hour
 from logscreen.operators.alerts import dual_rule_ips as _dual_rule_ips
 from logscreen.plans.screening import Screening
@@ -154,6 +155,11 @@ def window_counts_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ip", "window_start", "window_end", "requests")
 
 
+def client_rate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: records and peak requests in 20-second, 1-minute and 5-minute windows."""
+    return W.client_rate_profile(screening(spark, tables_dir, share=False).keyed)
+
+
 def suspicious_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client windows with more than five requests."""
     return screening(spark, tables_dir).suspicious.select(
