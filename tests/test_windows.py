@@ -94,3 +94,13 @@ def test_relanded_copies_count_once(spark):
     s = Screening(landed(spark, rows + rows[:5] + rows[-3:]))
     assert s.flagged.count() == 23
     assert s.window_counts.where("ip = '8.8.8.8'").collect()[0].requests == 8
+
+
+def test_client_rate_profile(golden):
+    from logscreen.operators.windows import client_rate_profile
+
+    got = {r.ip: (r.records, r.peak_20s, r.peak_60s, r.peak_300s)
+           for r in client_rate_profile(golden.keyed).collect()}
+    # Late rows count here: 8.8.8.8 has 10 requests in its first 20 seconds.
+    assert got == {"8.8.8.8": (10, 10, 10, 10), "10.0.0.1": (6, 6, 6, 6),
+                   "9.9.9.9": (7, 5, 7, 7)}
