@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscreen.operators.alerts import alert_feed, recent_alerts
-from logscreen.operators.metrics import assemble_snapshot, hourly_counts, ip_counts
+from logscreen.operators.metrics import SNAPSHOT_TOP, assemble_snapshot, hourly_counts, ip_counts
 from logscreen.streaming.alerts import ALERT_SCHEMA
 from logscreen.streaming.runs import read_batches, write_batch
 
@@ -104,8 +104,13 @@ def compact_metric_deltas(spark: SparkSession, metrics_dir: str, upto: int) -> N
 
 
 def read_snapshot(spark: SparkSession, metrics_dir: str, alerts_dir: str,
-                  feed_length: int = 20) -> DataFrame:
-    """The current snapshot from the metric tables and the alert table."""
+                  feed_length: int = 20, top_k: int = SNAPSHOT_TOP,
+                  max_points: int | None = None) -> DataFrame:
+    """The current snapshot from the metric tables and the alert table.
+
+    ``top_k`` bounds the rankings and ``max_points`` keeps the latest
+    activity points, as for the batch snapshot.
+    """
     base = _latest_compaction(spark, metrics_dir, None)
     totals = current_table(spark, metrics_dir, "totals", base=base)
     fraud_ips = current_table(spark, metrics_dir, "fraud_ips", base=base)
@@ -114,4 +119,5 @@ def read_snapshot(spark: SparkSession, metrics_dir: str, alerts_dir: str,
     suspicious = alerts.where(F.col("type") == "SUSPICIOUS")
     return assemble_snapshot(
         spark, totals, suspicious.agg(F.count(F.lit(1)).alias("n")), fraud_ips,
-        ip_counts(suspicious), hourly, recent_alerts(alert_feed(alerts), feed_length))
+        ip_counts(suspicious), hourly, recent_alerts(alert_feed(alerts), feed_length),
+        top_k, max_points)
