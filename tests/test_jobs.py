@@ -40,3 +40,18 @@ def test_per_record_detection_job(spark, scratch_dir):
     topic = spark.read.parquet(os.path.join(scratch_dir, "alert_topic"))
     assert sorted(tuple(r) for r in topic.collect()) == sorted(
         (r.ip, r.message) for r in alerts.collect())
+
+
+def test_published_lines_keep_file_order(spark, scratch_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    out = os.path.join(scratch_dir, "topic")
+    J.publish_log_files_job(spark, tables_dir("sf0.001"), out)
+    files = sorted(glob.glob(os.path.join(out, "*.parquet")))
+    assert files
+    for f in files:
+        rows = pq.read_table(f, columns=["path", "line_no"]).to_pylist()
+        keys = [(r["path"], r["line_no"]) for r in rows]
+        assert keys == sorted(keys)
