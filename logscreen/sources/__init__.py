@@ -11,20 +11,34 @@ from logscreen.sources.files import (
     read_log_file_lines,
     read_log_lines,
 )
+from logscreen.sources.sinks import (
+    KafkaTopic,
+    write_audit_log,
+    write_json_document,
+    write_table,
+    write_topic,
+)
 from logscreen.sources.topic import (
     decode_records,
+    decode_tokens,
     duplicate_deliveries,
     read_landed_topic,
     read_log_topic,
 )
 
 __all__ = [
+    "KafkaTopic",
     "counted_landing_lines",
     "decode_records",
+    "decode_tokens",
     "duplicate_deliveries",
     "file_ingest_summary",
     "read_landed_topic",
     "read_log_file_lines",
     "read_log_lines",
     "read_log_topic",
+    "write_audit_log",
+    "write_json_document",
+    "write_table",
+    "write_topic",
 ]
