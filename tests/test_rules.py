@@ -76,3 +76,14 @@ def test_blocklist_table_matches_text_exactly(spark, awkward):
     offsets = sorted(r.offset for r in hits)
     assert offsets == [2, 5, 6, 7, 13, 20]
     assert len(hits) == len(set(offsets))
+
+
+def test_blocklist_hits_counts_each_entry(spark, awkward):
+    # A made-up feed: a duplicate listing, a padded entry and a range form.
+    feed = spark.createDataFrame(
+        [("10", "feed-a"), ("10", "feed-b"), ("10", "feed-b"), (" 212", "feed-a"),
+         ("212.0.0.0/8", "feed-c"), (None, "feed-a")],
+        "first_octet string, source string")
+    got = {r.entry: (r.listings, r.sources, r.matched_records)
+           for r in FR.blocklist_hits(awkward.flagged, feed).collect()}
+    assert got == {"10": (3, 2, 5), " 212": (1, 1, 0), "212.0.0.0/8": (1, 1, 0)}
