@@ -8,7 +8,8 @@ from logscreen.plans import queries as Q
 from tests.conftest import tables_dir
 
 RECORD_LEVEL = ["flag_late", "window_counts", "running_window_counts", "detect_alerts",
-                "detect_alerts_per_record", "ip_alert_summary", "fraud_logs", "alert_feed"]
+                "detect_alerts_per_record", "ip_alert_summary", "fraud_logs", "alert_feed",
+                "client_rate_profile", "blocklist_hits"]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
@@ -26,8 +27,9 @@ def test_record_level_plan(spark, name):
         assert "], [], [" not in line, line
 
 
-def test_numbering_windows_only_over_range_counts(spark):
-    plan = _plan(Q.activity_timeline(spark, tables_dir("sf0.001")))
+@pytest.mark.parametrize("name", ["activity_timeline", "activity_by_minute", "top_fraud_ips"])
+def test_ordered_results_window_only_over_range_totals(spark, name):
+    plan = _plan(getattr(Q, name)(spark, tables_dir("sf0.001")))
     for line in plan.splitlines():
         if "], [], [" in line:
             assert "_range" in line, line
