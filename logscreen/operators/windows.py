@@ -1,4 +1,6 @@
-"""The rate rule: requests per client in 20-second tumbling windows."""
+"""The rate rule: requests per client in tumbling windows (20 seconds by default), and a
+per-client rate profile over several window sizes.
+"""
 
 from __future__ import annotations
 
