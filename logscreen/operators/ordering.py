@@ -12,25 +12,12 @@ counts and the numbering see the same range boundaries.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def checkpoint_dir(spark) -> str:
-    """The session's checkpoint folder (``spark.checkpoint.dir``).
-
-    A local session without one gets a fresh temporary folder; on a cluster
-    the setting must name a shared folder.
-    """
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="logscreen-checkpoints-"))
-    return sc.getCheckpointDir()
+from logscreen.operators.shared import checkpoint_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
