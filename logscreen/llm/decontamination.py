@@ -22,7 +22,7 @@ from logscreen.llm.hashing import ALPHANUMERIC, Words, hash_words, row_slices
 
 WINDOW_WORDS = 13
 #: Bytes of document text in one index.
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 22
 #: Characters of benchmark text searched at a time; a larger benchmark takes several passes.
 BLOCK_CHARS = 1 << 25
 

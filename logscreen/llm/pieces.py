@@ -2,11 +2,13 @@
 
 The model file is parsed and rebuilt as a tokenizers pipeline: normaliser,
 white-space marker, vocabulary with unigram scores or merges, byte fallback and
-decoder. That library encodes whole batches on all threads a task is given.
+decoder. That library encodes whole batches on several threads.
 """
 
 from __future__ import annotations
 
+import os
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,9 @@ from logscreen.llm.hashing import row_slices
 MARK = "▁"
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 UNIGRAM, BPE = 1, 2
-BATCH_BYTES = 1 << 19
+#: Text encoded at a time, and the threads for it. Every thread keeps memory of its own.
+BATCH_BYTES = 1 << 18
+THREADS = 2
 
 
 def _merges(pieces: dict[str, float]) -> list[tuple[str, str]]:
@@ -59,23 +63,38 @@ def rebuild(model: bytes) -> Tokenizer:
     return made
 
 
+class PieceBytes:
+    """Decodes ids by joining the bytes of their pieces, to compare with the encoded text."""
+
+    def __init__(self, model: bytes):
+        proto = protobuf.ModelProto.FromString(model)
+        self.bytes = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE
+                      else p.piece.replace(MARK, " ").encode() for p in proto.pieces]
+        self.prefix = b" " if proto.normalizer_spec.add_dummy_prefix else b""
+
+    def match(self, ids: list[int], text: str) -> bool:
+        whole = self.prefix + text.encode() if text else b""
+        return b"".join(map(self.bytes.__getitem__, ids)) == whole
+
+
 def _encoded_rows(model):
     def run(batches):
-        tokenizer = rebuild(model.value)
+        os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
+        tokenizer, pieces = rebuild(model.value), PieceBytes(model.value)
         for batch in batches:
             for first, count in row_slices(batch.column("text"), BATCH_BYTES):
                 part = batch.slice(first, count)
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                decoded = tokenizer.decode_batch(ids, skip_special_tokens=False)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(ids, pa.list_(pa.int32())),
-                     pa.array([a == b for a, b in zip(texts, decoded)])], ["id", "pieces", "exact"])
+                     pa.array(list(map(pieces.match, ids, texts)), pa.bool_())], ["id", "pieces", "exact"])
     return run
 
 
 def _decoded_rows(model):
     def run(batches):
+        os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         tokenizer = rebuild(model.value)
         for batch in batches:
             ids = [x or [] for x in batch.column("pieces").to_pylist()]
