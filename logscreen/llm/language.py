@@ -22,6 +22,8 @@ from logscreen.llm.hashing import row_slices, text_bytes
 LONGEST_GRAM = 3
 FEATURES = 1 << 14
 UNDETERMINED = "und"
+#: Of more labels than this, only the most frequent are learned.
+MAX_LANGUAGES = 1000
 
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
@@ -90,8 +92,9 @@ def train(labelled: DataFrame, per_language: int = 400, id_column: str = "doc_id
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("lang"),
                            (F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) / (1 << 30)).alias("draw"))
     rows = rows.where("text is not null and lang is not null")
-    shares = rows.groupBy("lang").agg((per_language / F.count("*")).alias("share"))
-    sample = (rows.join(shares, "lang").where("draw < share").select("text", "lang", "draw")
+    shares = (rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
+              .select("lang", (per_language / F.col("count")).alias("share")))
+    sample = (rows.join(F.broadcast(shares), "lang").where("draw < share").select("text", "lang", "draw")
               .mapInArrow(_feature_rows, "lang string, draw double, found binary").collect())
     # Landmarks come first: take the languages in turn.
     turn: dict[str, int] = {}
