@@ -122,7 +122,7 @@ def fraud_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def total_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of records received."""
-    return M.total_logs(screening(spark, tables_dir, share=False).flagged)
+    return M.total_logs(screening(spark, tables_dir, share=False).arrivals)
 
 
 def fraud_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,12 +242,12 @@ def ip_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def activity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative record count after each record, oldest first."""
-    return M.activity_timeline(screening(spark, tables_dir, share=False).flagged)
+    return M.activity_timeline(screening(spark, tables_dir, share=False).arrivals)
 
 
 def activity_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per minute and the running total."""
-    return M.activity_by_minute(screening(spark, tables_dir, share=False).flagged)
+    return M.activity_by_minute(screening(spark, tables_dir, share=False).arrivals)
 
 
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,6 +86,12 @@ class Screening:
                 .distinct())
         return materialize(slim) if self.share else slim
 
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        """Coordinates and ``ts`` of each record, for figures that need no line text."""
+        return self.landed.select("topic", "partition", "offset",
+                                  F.col("timestamp").alias("ts")).distinct()
+
     @cached_property
     def malformed(self) -> DataFrame:
         return K.malformed_logs(self.records)

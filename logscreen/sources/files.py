@@ -79,12 +79,13 @@ def _whole_file_lines(files: DataFrame) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("file_modified_at"),
         F.col("value"),
     )
+    files = files.where(F.col("value") != "")
     # A trailing line feed ends the last line rather than starting a new one.
     body = F.regexp_replace("value", r"\n\z", "")
     lines = files.select(
         "path", "file_modified_at",
         F.posexplode(F.split(body, "\n")).alias("pos", "value"),
-    ).where(~((F.col("pos") == 0) & (F.col("value") == "") & (body == "")))
+    )
     return lines.select(
         "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value", "file_modified_at"
     )

@@ -15,8 +15,7 @@ ALERT_SCHEMA = ("type string, ip string, message string, ts timestamp, partition
                 "offset bigint, window_start timestamp, requests bigint")
 
 
-def alert_updates(screened: DataFrame, window_seconds: int = 20, threshold: int = 5,
-                  state_ttl: str = "1 hour") -> DataFrame:
+def alert_updates(screened: DataFrame, window_seconds: int = 20, threshold: int = 5) -> DataFrame:
     """Fraud alerts as records arrive, and a suspicious alert per changed count above threshold.
 
     Run in update mode: a window emits whenever a micro-batch raises its
@@ -24,7 +23,7 @@ def alert_updates(screened: DataFrame, window_seconds: int = 20, threshold: int
     1 and ``n - threshold`` alerts, the last with its final count.
     """
     fraud = fraud_alert_rows(fraud_alerts(screened))
-    counts = window_count_updates(screened, window_seconds, state_ttl)
+    counts = window_count_updates(screened, window_seconds)
     suspicious = suspicious_alert_rows(suspicious_alerts(suspicious_ips(counts, threshold)))
     return fraud.unionByName(suspicious).select(*ALERT_COLUMNS)
 

@@ -12,15 +12,14 @@ PUBLISHED_SCHEMA = ("path string, file_modified_at timestamp, line_no bigint, "
 LANDING_LINE = ["path", "file_modified_at", "line_no"]
 
 
-def landing_lines(lines_stream: DataFrame, dedup_horizon: str = "1 day") -> DataFrame:
+def landing_lines(lines_stream: DataFrame) -> DataFrame:
     """Distinct lines of each landing, key null, ready to publish.
 
     A landing is one ``(path, file_modified_at)``; a later landing of the
-    same path is published as well. Exact repeated rows are dropped with
-    state kept ``dedup_horizon`` behind the newest modification time.
+    same path is published as well, however old it is. Exact repeated rows are dropped,
+    which keeps one state entry per line.
     """
-    distinct = (lines_stream.withWatermark("file_modified_at", dedup_horizon)
-                .dropDuplicates(LANDING_LINE))
+    distinct = lines_stream.dropDuplicates(LANDING_LINE)
     return distinct.select("path", "file_modified_at", "line_no",
                            F.lit(None).cast("string").alias("key"), "value")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logscreen.operators.alerts import alert_feed, recent_alerts
 from logscreen.operators.metrics import SNAPSHOT_TOP, assemble_snapshot, hourly_counts, ip_counts
 from logscreen.streaming.alerts import ALERT_SCHEMA
-from logscreen.streaming.runs import read_batches, write_batch
+from logscreen.streaming.runs import last_finished, read_batches, write_batch
 
 TOTALS_SCHEMA = "total_logs bigint, fraud_count bigint"
 FRAUD_IPS_SCHEMA = "ip string, count bigint"
@@ -93,10 +93,13 @@ def compact_metric_deltas(spark: SparkSession, metrics_dir: str, upto: int) -> N
     """Fold the deltas through batch ``upto`` into one compacted copy of each table.
 
     Later snapshots start from it, so their cost does not grow with uptime.
-    Earlier deltas stay in place (they are skipped by partition pruning).
+    Raises a ValueError for a batch that is not written yet. Earlier deltas stay in place (they are skipped by partition pruning).
     ``totals`` is written last: readers take a compaction as complete once
     its ``totals`` copy exists.
     """
+    last = last_finished(spark, f"{metrics_dir}/hourly")
+    if last is None or upto > last:
+        raise ValueError(f"batch {upto} is not written yet; the last one is {last}")
     base = _latest_compaction(spark, metrics_dir, upto)
     for name in ["fraud_ips", "hourly", "totals"]:
         write_batch(current_table(spark, metrics_dir, name, upto, base),

@@ -36,6 +36,10 @@ LANDED_TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, o
 LANDED_LINES_SCHEMA = "path string, line_no bigint, value string, file_modified_at timestamp"
 
 
+# File sources skip files a week older than the newest one unless told otherwise.
+ANY_AGE = "36500d"
+
+
 def _start(writer, available_now: bool, interval: str | None):
     """Start draining and stopping (``availableNow``), on a processing-time trigger, or at once."""
     if available_now:
@@ -47,7 +51,7 @@ def _start(writer, available_now: bool, interval: str | None):
 
 def read_landed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None):
     """The landed topic (a folder of Parquet files, or one file) as a stream."""
-    reader = spark.readStream.schema(LANDED_TOPIC_SCHEMA)
+    reader = spark.readStream.schema(LANDED_TOPIC_SCHEMA).option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(file_stream_path(path))
@@ -64,7 +68,7 @@ def run_screening(landed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
 
 def screened_stream(spark: SparkSession, screened_dir: str) -> DataFrame:
     """The screened records written by stage 1, as a stream."""
-    return spark.readStream.schema(SCREENED_SCHEMA).parquet(screened_dir)
+    return spark.readStream.schema(SCREENED_SCHEMA).option("maxFileAge", ANY_AGE).parquet(screened_dir)
 
 
 def run_window_counts(screened: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -145,7 +149,8 @@ def stream_ingest_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of every distinct landing, as published by the live ingest job."""
     run = new_run_dir(spark, "ingest")
     path = table_path(tables_dir, "log_file_lines")
-    lines = spark.readStream.schema(LANDED_LINES_SCHEMA).parquet(file_stream_path(path))
+    lines = (spark.readStream.schema(LANDED_LINES_SCHEMA).option("maxFileAge", ANY_AGE)
+             .parquet(file_stream_path(path)))
     out = os.path.join(run, "published")
     run_until_drained(run_file_ingest(lines, out, os.path.join(run, "ckpt", "ingest")))
     return read_batches(spark, out, SI.PUBLISHED_SCHEMA).drop("batch_id")
@@ -166,7 +171,7 @@ def _wait_for_first_batch(query, timeout_seconds: float) -> None:
 
 def start_live_pipeline(landed_stream: DataFrame, base_dir: str, window_seconds: int = 20,
                         threshold: int = 5, grace_seconds: int = 0, scanner=None,
-                        state_ttl: str = "1 hour", metrics_interval: str | None = "5 seconds",
+                        metrics_interval: str | None = "5 seconds",
                         first_batch_timeout: float = 600.0) -> dict:
     """Start all live stages continuously under ``base_dir``; returns the queries by stage.
 
@@ -189,10 +194,10 @@ def start_live_pipeline(landed_stream: DataFrame, base_dir: str, window_seconds:
         "window_counts": run_window_counts(
             screened, os.path.join(base_dir, "window_updates"),
             os.path.join(base_dir, "ckpt", "counts"), available_now=False,
-            window_seconds=window_seconds, state_ttl=state_ttl),
+            window_seconds=window_seconds),
         "alerts": run_alerts(
             screened, base_dir, os.path.join(base_dir, "ckpt", "alerts"), available_now=False,
-            window_seconds=window_seconds, threshold=threshold, state_ttl=state_ttl),
+            window_seconds=window_seconds, threshold=threshold),
         "metrics": run_metrics(screened, os.path.join(base_dir, "metrics"),
                                os.path.join(base_dir, "ckpt", "metrics"), available_now=False,
                                interval=metrics_interval),

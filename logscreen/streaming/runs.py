@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -51,32 +50,46 @@ def run_until_drained(query: StreamingQuery) -> None:
         raise error
 
 
-def _missing(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in path and not os.path.exists(local)
+def _finished(spark: SparkSession, base: str, key: str) -> dict[int, str]:
+    """The finished attempt of each batch under ``base``, from the file system of that path."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/_finished-{key}")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return {}
+    names = sorted(status.getPath().getName() for status in files.listStatus(folder))
+    return {int(batch): attempt for batch, attempt in (name.split(".") for name in reversed(names))}
+
+
+def last_finished(spark: SparkSession, base: str) -> int | None:
+    """The highest batch written under ``base``, or None."""
+    return max(_finished(spark, base, "batch_id"), default=None)
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet",
                 key: str = "batch_id") -> None:
     """Write one micro-batch's output to a fresh attempt folder under ``base``.
 
-    A retried batch writes a second attempt next to the first instead of
-    replacing it; :func:`read_batches` reads one attempt per batch, so the
-    retry changes nothing and no earlier output is deleted.
+    The attempt is recorded as finished once it is written. A batch that is
+    repeated after that writes nothing; an attempt that broke off is never
+    recorded, and :func:`read_batches` leaves it out.
     """
-    df.write.format(fmt).save(f"{base}/{key}={batch_id}/attempt={uuid.uuid4().hex}")
+    spark = df.sparkSession
+    if batch_id in _finished(spark, base, key):
+        return
+    attempt = uuid.uuid4().hex
+    df.write.format(fmt).save(f"{base}/{key}={batch_id}/attempt={attempt}")
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/_finished-{key}/{batch_id}.{attempt}")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, False).close()
 
 
 def read_batches(spark: SparkSession, base: str, schema: str, key: str = "batch_id") -> DataFrame:
-    """Rows written by :func:`write_batch` under ``base``, one attempt per batch.
+    """Rows written by :func:`write_batch` under ``base``: the finished attempt of each batch.
 
-    ``key`` names the batch column of the folder layout. Among the attempts of
-    a batch, the first by name is read; each attempt holds the whole batch.
-    The attempt table has one row per batch and is joined back.
+    ``key`` names the batch column of the folder layout.
     """
-    if _missing(base):
+    finished = _finished(spark, base, key)
+    if not finished:
         return spark.createDataFrame([], f"{schema}, {key} bigint")
     rows = spark.read.schema(f"{schema}, {key} bigint, attempt string").parquet(base)
-    chosen = (rows.select(key, "attempt").distinct()
-              .groupBy(key).agg(F.min("attempt").alias("attempt")))
+    chosen = spark.createDataFrame(list(finished.items()), f"{key} bigint, attempt string")
     return rows.join(chosen, [key, "attempt"], "left_semi").drop("attempt")

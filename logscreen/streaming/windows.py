@@ -9,17 +9,15 @@ COUNT_UPDATE_SCHEMA = ("ip string, window_start timestamp, window_end timestamp,
                        "requests bigint, ts timestamp")
 
 
-def window_count_updates(screened: DataFrame, window_seconds: int = 20,
-                         state_ttl: str = "1 hour") -> DataFrame:
+def window_count_updates(screened: DataFrame, window_seconds: int = 20) -> DataFrame:
     """Counts of counted (keyed, not late) records per client window, for update mode.
 
-    Lateness is already decided exactly upstream; the watermark here only
-    bounds the state, finalizing windows ``state_ttl`` behind the newest
-    record time seen on the stream.
+    Lateness is already decided exactly upstream, per topic partition. There is
+    no watermark: it would also drop records of a partition that lags behind the
+    others. So the state keeps one entry per client window.
     """
     counted = screened.where(F.col("ip").isNotNull() & ~F.col("is_late"))
-    counts = (counted.withWatermark("ts", state_ttl)
-              .groupBy("ip", F.window("ts", f"{window_seconds} seconds").alias("w"))
+    counts = (counted.groupBy("ip", F.window("ts", f"{window_seconds} seconds").alias("w"))
               .agg(F.count(F.lit(1)).alias("requests"), F.max("ts").alias("last_ts")))
     return counts.select("ip", F.col("w.start").alias("window_start"),
                          F.col("w.end").alias("window_end"), "requests",

@@ -16,7 +16,7 @@ from logscreen.streaming import ingest as SI
 from logscreen.streaming import metrics as SM
 from logscreen.streaming import queries as SQ
 from logscreen.streaming import windows as SW
-from logscreen.streaming.runs import read_batches, run_until_drained
+from logscreen.streaming.runs import read_batches, run_until_drained, write_batch
 from tests.builders import GOLDEN, GOLDEN_BATCHES, at, landed, lines
 
 LANDED = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
@@ -179,3 +179,35 @@ def test_stream_grace_keeps_slightly_late_rows(spark, scratch_dir, golden_rows):
     stream = SQ.read_landed_stream(spark, src, files_per_trigger=1)
     run_until_drained(SQ.run_screening(stream, f"{run}/screened", f"{run}/ckpt", grace_seconds=5))
     assert spark.read.parquet(f"{run}/screened").where("is_late").count() == 0
+
+
+def test_lagging_partition_keeps_its_counts(spark, scratch_dir):
+    # Partition 1 runs three hours behind partition 0; none of its records is late there.
+    rows = ([(0, i, 10_800 + i, None, "8.8.8.8 GET /") for i in range(9)]
+            + [(1, i, i, None, "9.9.9.9 GET /") for i in range(7)])
+    src, run = f"{scratch_dir}/in", f"{scratch_dir}/run"
+    batches = [0] * 9 + [1] * 4 + [2] * 3
+    for last in (0, 1, 2):
+        _write_batches(src, rows, batches, last, last)
+        screened = SQ.screened_stream(spark, _screen(spark, src, run))
+        run_until_drained(SQ.run_window_counts(screened, f"{run}/updates", f"{run}/ckpt/counts"))
+    final = SW.final_counts(read_batches(spark, f"{run}/updates", SW.COUNT_UPDATE_SCHEMA))
+    cols = ["ip", "window_start", "requests"]
+    batch = Screening(landed(spark, rows)).window_counts
+    assert sorted(final.select(*cols).collect()) == sorted(batch.select(*cols).collect())
+
+
+def test_repeated_and_broken_attempts_are_read_once(spark, scratch_dir):
+    base = f"file://{scratch_dir}/out"
+    assert read_batches(spark, base, "n bigint").count() == 0
+    spark.range(3).toDF("n").write.parquet(f"{base}/batch_id=0/attempt=0broken")
+    assert read_batches(spark, base, "n bigint").count() == 0
+    for _ in range(2):
+        write_batch(spark.range(10).toDF("n"), base, 0)
+    assert read_batches(spark, base, "n bigint").count() == 10
+
+
+def test_compaction_refuses_unwritten_batches(spark, scratch_dir):
+    SM.write_metric_deltas(Screening(landed(spark, lines(GOLDEN))).flagged, 0, scratch_dir)
+    with pytest.raises(ValueError):
+        SM.compact_metric_deltas(spark, scratch_dir, 1)
