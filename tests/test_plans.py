@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from logscreen.plans import queries as Q
@@ -33,3 +35,8 @@ def test_ordered_results_window_only_over_range_totals(spark, name):
     for line in plan.splitlines():
         if "], [], [" in line:
             assert "_range" in line, line
+
+
+def test_record_total_never_reads_line_text(spark):
+    read = re.findall(r"ReadSchema: struct<([^>]*)>", _plan(Q.total_logs(spark, tables_dir("sf0.001"))))
+    assert read and "value" not in read[0] and "key" not in read[0]
