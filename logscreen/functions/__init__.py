@@ -6,8 +6,7 @@ functions, so it stays inside whole-stage code generation.
 
 from logscreen.functions.clock import (
     hour_start,
-    minute_start,
-    seconds_between,
+    log_time,
     time_of_day,
     utc_date,
     window_start,
@@ -35,9 +34,8 @@ __all__ = [
     "hour_start",
     "in_default_blocklist",
     "is_blank",
-    "minute_start",
+    "log_time",
     "percentage",
-    "seconds_between",
     "time_of_day",
     "two_decimals",
     "utc_date",

@@ -28,11 +28,6 @@ def window_start(ts: Column | str, seconds: int = 20) -> Column:
     return _floor_micros(_col(ts), seconds * _MICROS["second"])
 
 
-def minute_start(ts: Column | str) -> Column:
-    """The timestamp truncated to its UTC minute."""
-    return _floor_micros(_col(ts), _MICROS["minute"])
-
-
 def hour_start(ts: Column | str) -> Column:
     """The timestamp truncated to its UTC hour."""
     return _floor_micros(_col(ts), _MICROS["hour"])
@@ -56,6 +51,24 @@ def time_of_day(ts: Column | str) -> Column:
     )
 
 
-def seconds_between(later: Column | str, earlier: Column | str) -> Column:
-    """``later - earlier`` in seconds, as a double."""
-    return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1_000_000.0)
+_MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
+_LOG_TIME = (r"\A[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}"
+             r":([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-]((0[0-9]|1[0-7])[0-5][0-9]|1800)\z")
+
+
+def log_time(text: Column | str) -> Column:
+    """An access log's ``dd/MMM/yyyy:HH:mm:ss +hhmm`` as an instant.
+
+    Null unless the text is exactly that, with an English month, a date that
+    exists and an offset of at most 18 hours.
+    """
+    text = F.when(_col(text).rlike(_LOG_TIME), _col(text))
+
+    def number(start: int, length: int = 2) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    month = ((F.instr(F.lit(_MONTHS), F.substring(text, 4, 3)) + 2) / 3).cast("int")
+    local = F.try_make_timestamp(number(8, 4), month, number(1), number(13), number(16), number(19),
+                                 F.lit("UTC"))
+    offset = (number(23) * 60 + number(25)) * F.when(F.substring(text, 22, 1) == "-", -1).otherwise(1)
+    return F.timestamp_micros(F.unix_micros(local) - offset.cast("bigint") * _MICROS["minute"])

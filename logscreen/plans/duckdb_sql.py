@@ -348,6 +348,53 @@ SELECT DISTINCT path, file_modified_at, line_no, CAST(NULL AS VARCHAR) AS "key",
 FROM log_file_lines
 """
 
+# Parsed access-log lines, without ill-formed bytes in their texts.
+PARSED_LINES = _BASE + r"""
+, matched AS (
+  SELECT *, regexp_extract("value", '^([^" ]+) [^" ]+ [^" ]+ \[([0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9] [+-][0-9]{4})\] "([^" ]+) ([^" ]+) ([^" ]+)" ([0-9]{3}) ([0-9]{1,18}|-) "([^"]*)" "([^"]*)"\r?$',
+                           ['client', 'time', 'method', 'target', 'protocol', 'status', 'bytes', 'referer', 'agent']) AS p
+  FROM keyed
+), access_log AS (
+  SELECT "partition", "offset", ts, ip, try_strptime(p.time, '%d/%b/%Y:%H:%M:%S %z') AS logged_at,
+         p.method AS "method", p.target AS target, p.protocol AS protocol, CAST(p.status AS INTEGER) AS status,
+         TRY_CAST(p.bytes AS BIGINT) AS bytes, p.referer AS referer, p.agent AS agent
+  FROM matched WHERE p.time <> '' AND try_strptime(p.time, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL)
+SELECT * FROM access_log
+"""
+
+INCIDENTS = _BASE + """
+, starts AS (
+  SELECT *, ts - lag(ts) OVER (PARTITION BY ip ORDER BY ts) <= INTERVAL 5 MINUTE AS continues FROM alerts
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE continues IS NOT TRUE)
+              OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS incident FROM starts)
+SELECT ip, min(ts) AS started_at, max(ts) AS ended_at,
+       count(*) FILTER (WHERE "type" = 'FRAUD') AS fraud_alerts,
+       count(*) FILTER (WHERE "type" = 'SUSPICIOUS') AS suspicious_alerts,
+       max(requests) AS peak_requests
+FROM numbered GROUP BY ip, incident
+"""
+
+UNLISTED_OCTETS = _BASE + """
+SELECT first_octet,
+       count(DISTINCT ip) FILTER (WHERE ip IN (SELECT ip FROM suspicious)) AS suspicious_clients,
+       (SELECT count(*) FROM suspicious s
+        WHERE s.ip IN (SELECT ip FROM flagged g WHERE g.first_octet = f.first_octet)) AS suspicious_windows,
+       count(DISTINCT ip) AS clients, count(*) AS records
+FROM flagged f
+WHERE first_octet IS NOT NULL
+  AND first_octet NOT IN (SELECT first_octet FROM octet_blocklist WHERE first_octet IS NOT NULL)
+GROUP BY first_octet HAVING count(*) FILTER (WHERE ip IN (SELECT ip FROM suspicious)) > 0
+"""
+
+MISSED_RATE_ALERTS = _BASE + """
+, all_rows AS (SELECT ip, window_start, count(*) AS requests FROM late GROUP BY ip, window_start)
+SELECT a.ip, a.window_start, a.requests, coalesce(c.requests, 0) AS counted_requests,
+       'Suspicious IP: ' || a.ip || ' | Requests: ' || a.requests AS message
+FROM all_rows a LEFT JOIN counts c ON a.ip = c.ip AND a.window_start = c.window_start
+WHERE a.requests > 5 AND coalesce(c.requests, 0) <= 5
+"""
+
 # Query name -> statement, for every batch query whose result SQL can state.
 BY_QUERY = {
     "key_by_ip": DECODED_KEYS,
@@ -377,6 +424,9 @@ BY_QUERY = {
     "recent_alerts": LATEST_ALERTS,
     "alerts_per_hour": ALERTS_BY_HOUR,
     "dual_rule_ips": CLIENTS_WITH_BOTH_RULES,
+    "late_alert_corrections": MISSED_RATE_ALERTS,
+    "alert_incidents": INCIDENTS,
+    "blocklist_candidates": UNLISTED_OCTETS,
     "top_fraud_ips": FRAUD_CLIENT_RANKING,
     "top_suspicious_ips": SUSPICIOUS_CLIENT_RANKING,
     "suspicious_count": SUSPICIOUS_WINDOW_COUNT,

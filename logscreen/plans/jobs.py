@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscreen.functions.clock import utc_date
+from logscreen.operators import access_log as AL
+from logscreen.operators import keying as K
 from logscreen.operators import metrics as M
 from logscreen.plans import queries as Q
 from logscreen.sources import sinks
@@ -66,6 +68,39 @@ def detection_job(spark: SparkSession, tables_dir: str, out_dir: str,
     return written
 
 
+def access_log_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write parsed access-log lines (``access_log``) and the lines that do not fit (``quarantine``)."""
+    records = Q.read_records(spark, tables_dir)
+    table = os.path.join(out_dir, "access_log")
+    sinks.write_table(AL.access_log_table(records).withColumn("day", utc_date("ts")), table,
+                      partition_by=["day"])
+    sinks.write_table(AL.unparsed_lines(records), os.path.join(out_dir, "quarantine"))
+    return spark.read.parquet(table)
+
+
+def _publish_alerts(alerts: DataFrame, table: str, target: str | KafkaTopic) -> DataFrame:
+    sinks.write_table(alerts, table)
+    written = alerts.sparkSession.read.parquet(table)
+    sinks.write_topic(written.select(F.col("ip").alias("key"), F.col("message").alias("value")), target)
+    return written
+
+
+def late_corrections_job(spark: SparkSession, tables_dir: str, out_dir: str,
+                         alert_topic: str | KafkaTopic | None = None) -> DataFrame:
+    """Write the rate alerts that late records hid, and publish them to the alert topic."""
+    return _publish_alerts(Q.late_alert_corrections(spark, tables_dir), os.path.join(out_dir, "alerts"),
+                           alert_topic or os.path.join(out_dir, "alert_topic"))
+
+
+def screen_files_job(spark: SparkSession, tables_dir: str, out_dir: str,
+                     alert_topic: str | KafkaTopic | None = None) -> DataFrame:
+    """Screen archived log files: alerts to a table and the alert topic, malformed lines to quarantine."""
+    lines = Q.ingest_log_files(spark, tables_dir)
+    sinks.write_table(K.malformed_logs(lines), os.path.join(out_dir, "quarantine"))
+    return _publish_alerts(AL.screen_log_lines(lines), os.path.join(out_dir, "alerts"),
+                           alert_topic or os.path.join(out_dir, "alert_topic"))
+
+
 def export_metrics_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write the metrics snapshot as one JSON document to ``out_dir``."""
     doc = M.snapshot_json(Q.screening(spark, tables_dir).snapshot())

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logscreen.operators import access_log as AL
 from logscreen.operators import fraud as FR
+from logscreen.operators import investigation as I
 from logscreen.operators import keying as K
 from logscreen.operators import lateness as L
 from logscreen.operators import metrics as M
@@ -238,6 +240,37 @@ def ip_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.ip_alert_summary(s.late, s.window_counts, s.threshold)
 
 
+def late_alert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client windows that pass the rate limit only with their late requests, as missed alerts."""
+    return I.late_alert_corrections(screening(spark, tables_dir, share=False).late).select(
+        "ip", "window_start", "requests", "counted_requests", "message")
+
+
+# Investigation ------------------------------------------------------------------
+
+def access_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic's access-log lines as typed columns."""
+    return AL.access_log_table(read_records(spark, tables_dir))
+
+
+def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's alerts merged into incidents that over five quiet minutes separate."""
+    return I.alert_incidents(screening(spark, tables_dir).alerts)
+
+
+def alerted_client_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each alerted client did on the site: requests, errors, paths and agents."""
+    return I.alerted_client_activity(screening(spark, tables_dir).alerts,
+                                     access_log_table(spark, tables_dir))
+
+
+def blocklist_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unlisted first octets behind rate alerts, with every client that listing them would block."""
+    s = screening(spark, tables_dir)
+    blocklist = spark.read.parquet(ST.table_path(tables_dir, "octet_blocklist"))
+    return I.blocklist_candidates(s.flagged, s.suspicious, blocklist)
+
+
 # Metrics ------------------------------------------------------------------------
 
 def activity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,3 +310,8 @@ def ingest_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines, empty, malformed and default-blocklist lines."""
     return SF.file_ingest_summary(ingest_log_files(spark, tables_dir))
+
+
+def screen_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of both rules over archived log files, by the time written in each line."""
+    return AL.screen_log_lines(ingest_log_files(spark, tables_dir))
