@@ -28,14 +28,22 @@ DEFAULT_BLOCK_OFFSETS = 1 << 16
 
 
 def flag_late(keyed: DataFrame, window_seconds: int = 20, grace_seconds: int = 0,
-              block_offsets: int = DEFAULT_BLOCK_OFFSETS) -> DataFrame:
-    """Keyed records (non-null ``ip``) with ``window_start``, ``stream_time``, ``is_late``."""
+              block_offsets: int = DEFAULT_BLOCK_OFFSETS,
+              earlier: DataFrame | None = None) -> DataFrame:
+    """Keyed records (non-null ``ip``) with ``window_start``, ``stream_time``, ``is_late``.
+
+    ``earlier`` continues from records handled before: ``topic, partition,
+    _block, _block_max``, the greatest time in each of their offset blocks.
+    """
     rows = (keyed.where(F.col("ip").isNotNull())
             .withColumn("window_start", window_start_of("ts", window_seconds))
             .withColumn("_block", F.expr(f"offset div {int(block_offsets)}")))
     block_key = PARTITION_KEY + ["_block"]
 
     block_max = rows.groupBy(*block_key).agg(F.max("ts").alias("_block_max"))
+    if earlier is not None:
+        block_max = (block_max.unionByName(earlier.select(*block_max.columns))
+                     .groupBy(*block_key).agg(F.max("_block_max").alias("_block_max")))
     earlier_blocks = (Window.partitionBy(*PARTITION_KEY).orderBy("_block")
                       .rowsBetween(Window.unboundedPreceding, -1))
     carry = block_max.select(*block_key, F.max("_block_max").over(earlier_blocks).alias("_carry"))

@@ -1,17 +1,14 @@
-"""Structured Streaming versions of the screening jobs.
+"""The screening jobs on live streams.
 
-The live pipeline is a chain of restartable queries, each with its own
-checkpoint:
+Every micro-batch passes through the same stages, each of which writes its
+table once (see :mod:`~logscreen.streaming.runs`):
 
-1. :func:`~logscreen.streaming.screen.screen_records` keys and flags each
-   record, drops re-landed copies and applies the exact lateness rule with
-   one small state per topic partition; the file sink makes its output
-   exactly-once.
-2. :func:`~logscreen.streaming.windows.window_count_updates` keeps the
-   per-client window counts current (update mode).
-3. :func:`~logscreen.streaming.alerts.alert_updates` emits both kinds of
-   alert and writes the alert topic, the audit log and the alert table.
-4. :func:`~logscreen.streaming.metrics.metric_deltas` writes per-batch metric
-   deltas, from which :func:`~logscreen.streaming.metrics.read_snapshot`
-   assembles the dashboard snapshot at any time.
+1. :func:`~logscreen.streaming.screen.screen_batch` keys and flags records,
+   drops re-landed copies and applies the exact lateness rule.
+2. :func:`~logscreen.streaming.windows.count_batch` updates the window counts.
+3. :func:`~logscreen.streaming.alerts.alert_batch` writes the alert table, the
+   alert topic and the audit log.
+4. :func:`~logscreen.streaming.metrics.metrics_batch` updates the metric tables,
+   from which :func:`~logscreen.streaming.metrics.read_snapshot` assembles
+   the dashboard snapshot at any time.
 """

@@ -1,4 +1,4 @@
-"""Stage 3: both screening rules merged on the live stream."""
+"""Alerts of one micro-batch: to the alert table, the alert topic and the audit log."""
 
 from __future__ import annotations
 
@@ -8,39 +8,28 @@ from pyspark.sql import functions as F
 from logscreen.operators.alerts import ALERT_COLUMNS, fraud_alert_rows, suspicious_alert_rows
 from logscreen.operators.fraud import fraud_alerts
 from logscreen.operators.windows import suspicious_alerts, suspicious_ips
-from logscreen.streaming.runs import write_batch
-from logscreen.streaming.windows import window_count_updates
+from logscreen.sources.sinks import KafkaTopic, write_audit_log, write_topic
+from logscreen.streaming.runs import once, write_batch
 
 ALERT_SCHEMA = ("type string, ip string, message string, ts timestamp, partition int, "
                 "offset bigint, window_start timestamp, requests bigint")
 
 
-def alert_updates(screened: DataFrame, window_seconds: int = 20, threshold: int = 5) -> DataFrame:
-    """Fraud alerts as records arrive, and a suspicious alert per changed count above threshold.
+def alert_batch(screened: DataFrame, updates: DataFrame | None, batch_id: int, out_dir: str,
+                threshold: int = 5, topic: KafkaTopic | None = None) -> DataFrame:
+    """Write and return a fraud alert per flagged record and one per count above ``threshold``.
 
-    Run in update mode: a window emits whenever a micro-batch raises its
-    count above the threshold, so a window with ``n`` requests gives between
-    1 and ``n - threshold`` alerts, the last with its final count.
+    A window alerts whenever a batch raises its count above the threshold, so
+    ``n`` requests give between 1 and ``n - threshold`` alerts, the last with
+    the final count. Each output gets a finished batch once. A Kafka
+    ``topic`` may get a batch again if the job stops while sending it.
     """
-    fraud = fraud_alert_rows(fraud_alerts(screened))
-    counts = window_count_updates(screened, window_seconds)
-    suspicious = suspicious_alert_rows(suspicious_alerts(suspicious_ips(counts, threshold)))
-    return fraud.unionByName(suspicious).select(*ALERT_COLUMNS)
-
-
-def write_alert_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Write one micro-batch's alerts: alert table, alert topic rows and audit log.
-
-    Each output goes to a fresh attempt folder of the batch (see
-    :func:`~logscreen.streaming.runs.write_batch`), so a replayed batch is
-    read once.
-    """
-    batch = batch.persist()
-    try:
-        write_batch(batch, f"{out_dir}/alerts", batch_id)
-        write_batch(batch.select(F.col("ip").alias("key"), F.col("message").alias("value")),
-                    f"{out_dir}/alert_topic", batch_id)
-        write_batch(batch.select(F.col("message").alias("value")), f"{out_dir}/audit_log",
-                    batch_id, fmt="text")
-    finally:
-        batch.unpersist()
+    alerts = fraud_alert_rows(fraud_alerts(screened))
+    if updates is not None:
+        alerts = alerts.unionByName(suspicious_alert_rows(suspicious_alerts(suspicious_ips(updates, threshold))))
+    written = write_batch(alerts.select(*ALERT_COLUMNS), f"{out_dir}/alerts", batch_id)
+    rows = written.select(F.col("ip").alias("key"), F.col("message").alias("value"))
+    spark = written.sparkSession
+    once(spark, f"{out_dir}/alert_topic", batch_id, lambda folder: write_topic(rows, topic or folder))
+    once(spark, f"{out_dir}/audit_log", batch_id, lambda folder: write_audit_log(written, folder))
+    return written

@@ -5,32 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscreen.streaming.runs import write_batch
+from logscreen.streaming.runs import BatchIndex, read_batches, write_batch
 
 PUBLISHED_SCHEMA = ("path string, file_modified_at timestamp, line_no bigint, "
                     "key string, value string")
 LANDING_LINE = ["path", "file_modified_at", "line_no"]
 
 
-def landing_lines(lines_stream: DataFrame) -> DataFrame:
-    """Distinct lines of each landing, key null, ready to publish.
+def publish_batch(lines: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """Publish the batch's lines that are not published yet, key null, in order within each landing.
 
-    A landing is one ``(path, file_modified_at)``; a later landing of the
-    same path is published as well, however old it is. Exact repeated rows are dropped,
-    which keeps one state entry per line.
+    A landing is one ``(path, file_modified_at)``; a later landing of the same
+    path is published as well, and so is one that arrives late. Rows are
+    range-partitioned and sorted, so no landing has to fit one task.
     """
-    distinct = lines_stream.dropDuplicates(LANDING_LINE)
-    return distinct.select("path", "file_modified_at", "line_no",
-                           F.lit(None).cast("string").alias("key"), "value")
-
-
-def write_published_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Publish one micro-batch, lines in order within each landing.
-
-    Rows are range-partitioned on the landing and line number and sorted in
-    each output file, so the topic copy keeps line order and no landing has
-    to fit one task. A retry writes a new attempt that readers skip.
-    """
-    n = max(1, batch.sparkSession.sparkContext.defaultParallelism)
-    write_batch(batch.repartitionByRange(n, *LANDING_LINE).sortWithinPartitions(*LANDING_LINE),
-                out_dir, batch_id)
+    spark = lines.sparkSession
+    index = BatchIndex(spark, f"{out_dir}/landings", "path string, file_modified_at timestamp")
+    published_dir = f"{out_dir}/published"
+    published = read_batches(spark, published_dir, PUBLISHED_SCHEMA, index.batches_with(lines, batch_id))
+    new = (lines.select(*LANDING_LINE, F.lit(None).cast("string").alias("key"), "value").distinct()
+           .join(published.select(*LANDING_LINE), LANDING_LINE, "left_anti"))
+    n = max(1, spark.sparkContext.defaultParallelism)
+    ordered = new.repartitionByRange(n, *LANDING_LINE).sortWithinPartitions(*LANDING_LINE)
+    written = write_batch(ordered, published_dir, batch_id)
+    index.add(written, batch_id)
+    return written

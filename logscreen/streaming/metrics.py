@@ -1,13 +1,11 @@
-"""Stage 4: monitoring metrics kept current while the stream runs.
-
-Each micro-batch of screened records adds a delta to three metric tables:
-``totals`` (records, fraud lines), ``fraud_ips`` (fraud lines per client)
-and ``hourly`` (records per UTC hour). Each delta is written to a folder
-named for its batch, and a retry's copy is skipped, so repeated work changes no
-count (see :func:`~logscreen.streaming.runs.write_batch`). :func:`compact_metric_deltas` folds the deltas up to a batch into a
-compacted copy; :func:`read_snapshot` reads the newest compaction plus the
-later deltas and combines them with the alert table into the dashboard
-snapshot.
+"""Monitoring metrics kept current while the stream runs.
+
+Each micro-batch adds a delta to the metric tables: ``totals`` (records, fraud
+lines), ``fraud_ips`` and ``suspicious_ips`` (alerts per client), ``hourly``
+(records per UTC hour) and ``recent`` (its latest alerts). From time to time
+:func:`compact_metrics` folds all deltas so far into one copy of each table.
+:func:`read_snapshot` reads the newest such copy and the later deltas only, so
+its cost does not grow with uptime.
 """
 
 from __future__ import annotations
@@ -16,111 +14,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscreen.operators.alerts import alert_feed, recent_alerts
-from logscreen.operators.metrics import SNAPSHOT_TOP, assemble_snapshot, hourly_counts, ip_counts
-from logscreen.streaming.alerts import ALERT_SCHEMA
-from logscreen.streaming.runs import last_finished, read_batches, write_batch
-
-TOTALS_SCHEMA = "total_logs bigint, fraud_count bigint"
-FRAUD_IPS_SCHEMA = "ip string, count bigint"
-HOURLY_SCHEMA = "hour timestamp, n bigint"
-
-
-def write_metric_deltas(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Write one micro-batch's metric deltas, idempotently per batch."""
-    batch = batch.persist()
-    try:
-        write_batch(batch.agg(F.count(F.lit(1)).alias("total_logs"),
-                              F.count_if("is_fraud").alias("fraud_count")),
-                    f"{out_dir}/totals", batch_id)
-        write_batch(ip_counts(batch.where("is_fraud")), f"{out_dir}/fraud_ips", batch_id)
-        write_batch(hourly_counts(batch), f"{out_dir}/hourly", batch_id)
-    finally:
-        batch.unpersist()
+from logscreen.operators.metrics import (
+    SNAPSHOT_TOP,
+    assemble_snapshot,
+    hourly_counts,
+    ip_counts,
+    snapshot_json,
+)
+from logscreen.streaming.runs import finished_batches, once, read_batches, write_batch
 
+FEED_LENGTH = 20
 
 # Metric tables and the keys their deltas are summed over.
-METRIC_TABLES = {"totals": ([], TOTALS_SCHEMA), "fraud_ips": (["ip"], FRAUD_IPS_SCHEMA),
-                 "hourly": (["hour"], HOURLY_SCHEMA)}
+METRIC_TABLES = {"totals": ([], "total_logs bigint, fraud_count bigint"),
+                 "fraud_ips": (["ip"], "ip string, count bigint"),
+                 "suspicious_ips": (["ip"], "ip string, count bigint"),
+                 "hourly": (["hour"], "hour timestamp, n bigint")}
+FEED_SCHEMA = ("time string, type string, ip string, details string, ts timestamp, "
+               "partition int, offset bigint, window_start timestamp")
 
 
-def _sum_table(df: DataFrame, name: str) -> DataFrame:
-    keys, schema = METRIC_TABLES[name]
-    values = [c.split()[0] for c in schema.split(", ") if c.split()[0] not in keys]
-    sums = [F.sum(v).cast("bigint").alias(v) for v in values]
-    return df.groupBy(*keys).agg(*sums) if keys else df.agg(*sums)
+def _latest(feed: DataFrame) -> DataFrame:
+    """The feed rows that :func:`recent_alerts` can still choose."""
+    return feed.orderBy(F.col("ts").desc(), F.col("type").desc(), F.col("partition").desc(),
+                        F.col("offset").desc(), "ip").limit(FEED_LENGTH)
 
 
-def _partitioned(spark: SparkSession, path: str, schema: str, column: str) -> DataFrame:
-    """Rows under ``<column>=N/attempt=...`` folders, one attempt per ``N``."""
-    return read_batches(spark, path, schema, key=column)
+def metrics_batch(screened: DataFrame, alerts: DataFrame, batch_id: int, metrics_dir: str) -> None:
+    """Write one micro-batch's metric deltas. ``totals`` comes last and completes the batch."""
+    write_batch(ip_counts(alerts.where("type = 'FRAUD'")), f"{metrics_dir}/fraud_ips", batch_id)
+    write_batch(ip_counts(alerts.where("type = 'SUSPICIOUS'")), f"{metrics_dir}/suspicious_ips", batch_id)
+    write_batch(hourly_counts(screened), f"{metrics_dir}/hourly", batch_id)
+    write_batch(_latest(alert_feed(alerts)), f"{metrics_dir}/recent", batch_id)
+    write_batch(screened.agg(F.count(F.lit(1)).alias("total_logs"), F.count_if("is_fraud").alias("fraud_count")),
+                f"{metrics_dir}/totals", batch_id)
 
 
-def _latest_compaction(spark: SparkSession, metrics_dir: str, upto: int | None) -> int | None:
-    marks = _partitioned(spark, f"{metrics_dir}/compacted/totals", TOTALS_SCHEMA, "upto")
-    if upto is not None:
-        marks = marks.where(F.col("upto") <= upto)
-    return marks.agg(F.max("upto")).first()[0]
+def _current_tables(spark: SparkSession, metrics_dir: str) -> tuple[dict[str, DataFrame], int | None]:
+    """Every metric table as of the last complete batch, and that batch."""
+    batches = finished_batches(spark, f"{metrics_dir}/totals")
+    folded = max(finished_batches(spark, f"{metrics_dir}/compacted/totals"), default=None)
+    later = [b for b in batches if folded is None or b > folded]
 
+    def rows(name: str, schema: str) -> DataFrame:
+        base = [] if folded is None else [folded]
+        return (read_batches(spark, f"{metrics_dir}/compacted/{name}", schema, base)
+                .unionByName(read_batches(spark, f"{metrics_dir}/{name}", schema, later)))
 
-_UNSET = object()
+    tables = {"recent": _latest(rows("recent", FEED_SCHEMA))}
+    for name, (keys, schema) in METRIC_TABLES.items():
+        values = [c.split()[0] for c in schema.split(", ") if c.split()[0] not in keys]
+        tables[name] = rows(name, schema).groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+    return tables, max(batches, default=None)
 
 
-def current_table(spark: SparkSession, metrics_dir: str, name: str,
-                  upto: int | None = None, base=_UNSET) -> DataFrame:
-    """A metric table as of batch ``upto`` (default: all batches written).
+def compact_metrics(spark: SparkSession, metrics_dir: str) -> None:
+    """Fold the deltas of all complete batches into one copy of each table.
 
-    Reads the newest compaction at or before ``upto`` (or the given
-    ``base``) and only the deltas of later batches; older batch folders are
-    pruned by their ``batch_id``.
-    """
-    _keys, schema = METRIC_TABLES[name]
-    if base is _UNSET:
-        base = _latest_compaction(spark, metrics_dir, upto)
-    deltas = _partitioned(spark, f"{metrics_dir}/{name}", schema, "batch_id")
-    if base is not None:
-        deltas = deltas.where(F.col("batch_id") > base)
-    if upto is not None:
-        deltas = deltas.where(F.col("batch_id") <= upto)
-    parts = deltas.drop("batch_id")
-    if base is not None:
-        compacted = (_partitioned(spark, f"{metrics_dir}/compacted/{name}", schema, "upto")
-                     .where(F.col("upto") == base).drop("upto"))
-        parts = compacted.unionByName(parts)
-    return _sum_table(parts, name)
-
-
-def compact_metric_deltas(spark: SparkSession, metrics_dir: str, upto: int) -> None:
-    """Fold the deltas through batch ``upto`` into one compacted copy of each table.
-
-    Later snapshots start from it, so their cost does not grow with uptime.
-    Raises a ValueError for a batch that is not written yet. Earlier deltas stay in place (they are skipped by partition pruning).
-    ``totals`` is written last: readers take a compaction as complete once
-    its ``totals`` copy exists.
+    ``totals`` is written last: readers use a copy only once that is there.
     """
-    last = last_finished(spark, f"{metrics_dir}/hourly")
-    if last is None or upto > last:
-        raise ValueError(f"batch {upto} is not written yet; the last one is {last}")
-    base = _latest_compaction(spark, metrics_dir, upto)
-    for name in ["fraud_ips", "hourly", "totals"]:
-        write_batch(current_table(spark, metrics_dir, name, upto, base),
-                    f"{metrics_dir}/compacted/{name}", upto, key="upto")
+    tables, last = _current_tables(spark, metrics_dir)
+    if last is not None:
+        for name in ["recent", "fraud_ips", "suspicious_ips", "hourly", "totals"]:
+            write_batch(tables[name], f"{metrics_dir}/compacted/{name}", last)
 
 
-def read_snapshot(spark: SparkSession, metrics_dir: str, alerts_dir: str,
-                  feed_length: int = 20, top_k: int = SNAPSHOT_TOP,
+def read_snapshot(spark: SparkSession, metrics_dir: str, top_k: int = SNAPSHOT_TOP,
                   max_points: int | None = None) -> DataFrame:
-    """The current snapshot from the metric tables and the alert table.
+    """The current snapshot, in the layout of the batch one.
 
-    ``top_k`` bounds the rankings and ``max_points`` keeps the latest
-    activity points, as for the batch snapshot.
+    ``top_k`` bounds the rankings and ``max_points`` keeps the latest activity points.
     """
-    base = _latest_compaction(spark, metrics_dir, None)
-    totals = current_table(spark, metrics_dir, "totals", base=base)
-    fraud_ips = current_table(spark, metrics_dir, "fraud_ips", base=base)
-    hourly = current_table(spark, metrics_dir, "hourly", base=base)
-    alerts = read_batches(spark, alerts_dir, ALERT_SCHEMA).drop("batch_id")
-    suspicious = alerts.where(F.col("type") == "SUSPICIOUS")
+    tables, _ = _current_tables(spark, metrics_dir)
+    suspicious = tables["suspicious_ips"]
     return assemble_snapshot(
-        spark, totals, suspicious.agg(F.count(F.lit(1)).alias("n")), fraud_ips,
-        ip_counts(suspicious), hourly, recent_alerts(alert_feed(alerts), feed_length),
-        top_k, max_points)
+        spark, tables["totals"], suspicious.select(F.col("count").alias("n")), tables["fraud_ips"], suspicious,
+        tables["hourly"], recent_alerts(tables["recent"], FEED_LENGTH), top_k, max_points)
+
+
+def publish_snapshot(spark: SparkSession, metrics_dir: str, batch_id: int) -> None:
+    """Write the current snapshot as a JSON document under ``metrics_dir``."""
+    document = snapshot_json(read_snapshot(spark, metrics_dir))
+    once(spark, f"{metrics_dir}/json", batch_id, document.coalesce(1).write.text)
+
+
+def read_document(spark: SparkSession, metrics_dir: str) -> DataFrame:
+    """The newest JSON document as one row; the current snapshot's if none is published yet."""
+    last = max(finished_batches(spark, f"{metrics_dir}/json").items(), default=None)
+    if last is None:
+        return snapshot_json(read_snapshot(spark, metrics_dir))
+    return spark.read.text(f"{metrics_dir}/json/batch_id={last[0]}/attempt={last[1]}").select(
+        F.col("value").alias("json"))

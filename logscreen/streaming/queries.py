@@ -1,47 +1,50 @@
-"""Live jobs as functions of ``(spark, tables_dir)``.
+"""Live jobs, and the same jobs as functions of ``(spark, tables_dir)``.
 
-Each function replays the landed table in ``tables_dir`` as a stream with
-an ``availableNow`` trigger, under a fresh folder below the session's
-checkpoint directory, and returns the job's final result read back from
-its outputs. :func:`run_screening` and friends take explicit folders for
-production use, where the source is the live topic or a landing folder.
+:func:`run_screening` runs all live stages of each micro-batch in turn, under
+one checkpoint; :func:`run_file_ingest` publishes landed files. The functions of
+``(spark, tables_dir)`` replay a landed table with an ``availableNow`` trigger
+in a fresh folder below the session's checkpoint folder, and return the
+result that the job left there.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from logscreen.operators.fraud import Scanner, fraud_alerts
+from logscreen.sources.sinks import KafkaTopic
 from logscreen.sources.topic import table_path
-from logscreen.streaming import alerts as SA
-from logscreen.streaming import ingest as SI
-from logscreen.streaming import metrics as SM
-from logscreen.streaming import windows as SW
-from logscreen.streaming.runs import (
-    file_stream_path,
-    new_run_dir,
-    read_batches,
-    run_until_drained,
-    write_batch,
-)
-from logscreen.streaming.screen import SCREENED_SCHEMA, screen_records
+from logscreen.streaming import metrics as M
+from logscreen.streaming.alerts import ALERT_SCHEMA, alert_batch
+from logscreen.streaming.ingest import PUBLISHED_SCHEMA, publish_batch
+from logscreen.streaming.runs import file_stream_path, new_run_dir, read_batches, run_until_drained
+from logscreen.streaming.screen import SCREENED_SCHEMA, screen_batch
+from logscreen.streaming.windows import COUNT_UPDATE_SCHEMA, count_batch, final_counts
 
 # Column layout of a landed topic (that of Spark's message-topic source).
 LANDED_TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                        "timestamp timestamp, timestampType int")
-
-
 # Column layout of landed log-file lines.
 LANDED_LINES_SCHEMA = "path string, line_no bigint, value string, file_modified_at timestamp"
-
-
 # File sources skip files a week older than the newest one unless told otherwise.
 ANY_AGE = "36500d"
+# Metric deltas are folded together once in this many batches.
+COMPACT_EVERY = 100
+
+
+def read_landed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
+                       schema: str = LANDED_TOPIC_SCHEMA) -> DataFrame:
+    """A landed table (a folder of Parquet files, or one file) as a stream."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(file_stream_path(spark, path))
 
 
-def _start(writer, available_now: bool, interval: str | None):
+def _start(stream: DataFrame, handle, out_dir: str, available_now: bool, interval: str | None) -> StreamingQuery:
     """Start draining and stopping (``availableNow``), on a processing-time trigger, or at once."""
+    writer = stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(handle)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif interval:
@@ -49,156 +52,82 @@ def _start(writer, available_now: bool, interval: str | None):
     return writer.start()
 
 
-def read_landed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None):
-    """The landed topic (a folder of Parquet files, or one file) as a stream."""
-    reader = spark.readStream.schema(LANDED_TOPIC_SCHEMA).option("maxFileAge", ANY_AGE)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(file_stream_path(path))
-
-
-def run_screening(landed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                  available_now: bool = True, interval: str | None = None, **params):
-    """Stage 1: write screened records (exactly-once file sink)."""
-    writer = (screen_records(landed_stream, **params).writeStream
-              .format("parquet").option("path", out_dir)
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    return _start(writer, available_now, interval)
-
-
-def screened_stream(spark: SparkSession, screened_dir: str) -> DataFrame:
-    """The screened records written by stage 1, as a stream."""
-    return spark.readStream.schema(SCREENED_SCHEMA).option("maxFileAge", ANY_AGE).parquet(screened_dir)
-
-
-def run_window_counts(screened: DataFrame, out_dir: str, checkpoint_dir: str,
-                      available_now: bool = True, interval: str | None = None, **params):
-    """Stage 2: emit updated window counts; each batch's updates go to their own folder."""
-    writer = (SW.window_count_updates(screened, **params).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda b, i: write_batch(b, out_dir, i)))
-    return _start(writer, available_now, interval)
-
+def run_screening(landed_stream: DataFrame, out_dir: str, window_seconds: int = 20, threshold: int = 5,
+                  grace_seconds: int = 0, scanner: Scanner | None = None, blocklist: DataFrame | None = None,
+                  rate_rule: bool = True, alerting: bool = True, alert_topic: KafkaTopic | None = None, json_export: bool = False,
+                  available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Screen the live topic: records, window counts, alerts and metrics, all under ``out_dir``.
 
-def run_alerts(screened: DataFrame, out_dir: str, checkpoint_dir: str,
-               available_now: bool = True, interval: str | None = None, **params):
-    """Stage 3: merged alerts to the alert table, the alert topic and the audit log."""
-    writer = (SA.alert_updates(screened, **params).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda b, i: SA.write_alert_batch(b, i, out_dir)))
-    return _start(writer, available_now, interval)
+    Tables: ``screened``, ``window_updates``, ``alerts``, ``alert_topic`` (or
+    the given Kafka topic), ``audit_log`` and ``metrics``, the last with a
+    JSON document for each batch if ``json_export`` is set. Without ``rate_rule``
+    no windows are counted; without ``alerting`` counts are the last table.
+    A restart with the same ``out_dir`` resumes, and a batch repeated after a
+    failure changes nothing.
+    """
+    metrics_dir = f"{out_dir}/metrics"
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        screened = screen_batch(batch, batch_id, out_dir, window_seconds, grace_seconds, scanner, blocklist)
+        updates = count_batch(screened, batch_id, out_dir, window_seconds) if rate_rule else None
+        if not alerting:
+            return
+        alerts = alert_batch(screened, updates, batch_id, out_dir, threshold, alert_topic)
+        M.metrics_batch(screened, alerts, batch_id, metrics_dir)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            M.compact_metrics(batch.sparkSession, metrics_dir)
+        if json_export:
+            M.publish_snapshot(batch.sparkSession, metrics_dir, batch_id)
 
-def run_metrics(screened: DataFrame, out_dir: str, checkpoint_dir: str,
-                available_now: bool = True, interval: str | None = None):
-    """Stage 4: per-batch metric deltas."""
-    writer = (screened.writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda b, i: SM.write_metric_deltas(b, i, out_dir)))
-    return _start(writer, available_now, interval)
+    return _start(landed_stream, handle, out_dir, available_now, interval)
 
 
-def run_file_ingest(lines_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                    available_now: bool = True, interval: str | None = None):
-    """Publish landed log-file lines as landings arrive."""
-    writer = (SI.landing_lines(lines_stream).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda b, i: SI.write_published_batch(b, i, out_dir)))
-    return _start(writer, available_now, interval)
+def run_file_ingest(lines_stream: DataFrame, out_dir: str, available_now: bool = False,
+                    interval: str | None = None) -> StreamingQuery:
+    """Publish landed log-file lines to ``published`` under ``out_dir`` as landings arrive."""
+    return _start(lines_stream, lambda batch, batch_id: publish_batch(batch, batch_id, out_dir), out_dir,
+                  available_now, interval)
 
 
-def _screen_tables(spark: SparkSession, tables_dir: str, run: str) -> str:
+def _replayed(spark: SparkSession, tables_dir: str, name: str, **settings) -> str:
+    out_dir = new_run_dir(spark, name)
     landed = read_landed_stream(spark, table_path(tables_dir, "log_topic_records"))
-    screened_dir = os.path.join(run, "screened")
-    run_until_drained(run_screening(landed, screened_dir, os.path.join(run, "ckpt", "screen")))
-    return screened_dir
+    run_until_drained(run_screening(landed, out_dir, available_now=True, **settings))
+    return out_dir
 
 
 def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window counts kept current on the replayed topic; the last count of each window."""
-    run = new_run_dir(spark, "window-counts")
-    screened_dir = _screen_tables(spark, tables_dir, run)
-    updates_dir = os.path.join(run, "window_updates")
-    run_until_drained(run_window_counts(screened_stream(spark, screened_dir), updates_dir,
-                                        os.path.join(run, "ckpt", "counts")))
-    updates = read_batches(spark, updates_dir, SW.COUNT_UPDATE_SCHEMA)
-    return SW.final_counts(updates).select("ip", "window_start", "window_end", "requests")
+    out_dir = _replayed(spark, tables_dir, "window-counts", alerting=False)
+    return final_counts(read_batches(spark, f"{out_dir}/window_updates", COUNT_UPDATE_SCHEMA))
 
 
 def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts of both rules emitted on the replayed topic, as written to the alert table."""
-    run = new_run_dir(spark, "alerts")
-    screened_dir = _screen_tables(spark, tables_dir, run)
-    run_until_drained(run_alerts(screened_stream(spark, screened_dir), run,
-                                 os.path.join(run, "ckpt", "alerts")))
-    return read_batches(spark, os.path.join(run, "alerts"), SA.ALERT_SCHEMA).drop("batch_id")
+    return read_batches(spark, f"{_replayed(spark, tables_dir, 'alerts')}/alerts", ALERT_SCHEMA)
+
+
+def stream_blocklist_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud alerts on the replayed topic, by the blocklist table instead of the built-in octets."""
+    blocklist = spark.read.parquet(table_path(tables_dir, "octet_blocklist"))
+    out_dir = _replayed(spark, tables_dir, "blocklist", blocklist=blocklist, rate_rule=False)
+    return fraud_alerts(read_batches(spark, f"{out_dir}/screened", SCREENED_SCHEMA)).select(
+        "partition", "offset", "ts", "ip", "first_octet", "message")
 
 
 def stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The metrics snapshot maintained by the live jobs, after the replay drains."""
-    run = new_run_dir(spark, "metrics")
-    screened_dir = _screen_tables(spark, tables_dir, run)
-    run_until_drained(run_alerts(screened_stream(spark, screened_dir), run,
-                                 os.path.join(run, "ckpt", "alerts")))
-    metrics_dir = os.path.join(run, "metrics")
-    run_until_drained(run_metrics(screened_stream(spark, screened_dir), metrics_dir,
-                                  os.path.join(run, "ckpt", "metrics")))
-    return SM.read_snapshot(spark, metrics_dir, os.path.join(run, "alerts"))
+    """The metrics snapshot maintained by the live job, after the replay drains."""
+    return M.read_snapshot(spark, f"{_replayed(spark, tables_dir, 'metrics')}/metrics")
+
+
+def stream_export_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live metrics as the JSON document that the job last published."""
+    return M.read_document(spark, f"{_replayed(spark, tables_dir, 'export', json_export=True)}/metrics")
 
 
 def stream_ingest_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of every distinct landing, as published by the live ingest job."""
-    run = new_run_dir(spark, "ingest")
-    path = table_path(tables_dir, "log_file_lines")
-    lines = (spark.readStream.schema(LANDED_LINES_SCHEMA).option("maxFileAge", ANY_AGE)
-             .parquet(file_stream_path(path)))
-    out = os.path.join(run, "published")
-    run_until_drained(run_file_ingest(lines, out, os.path.join(run, "ckpt", "ingest")))
-    return read_batches(spark, out, SI.PUBLISHED_SCHEMA).drop("batch_id")
-
-
-def _wait_for_first_batch(query, timeout_seconds: float) -> None:
-    """Block until ``query`` has committed a micro-batch (its output folder then exists)."""
-    waited = 0.0
-    while query.lastProgress is None:
-        if query.exception() is not None:
-            raise query.exception()
-        if waited >= timeout_seconds:
-            raise TimeoutError(f"no batch committed by {query.name or query.id} "
-                               f"within {timeout_seconds} s")
-        query.awaitTermination(0.5)
-        waited += 0.5
-
-
-def start_live_pipeline(landed_stream: DataFrame, base_dir: str, window_seconds: int = 20,
-                        threshold: int = 5, grace_seconds: int = 0, scanner=None,
-                        metrics_interval: str | None = "5 seconds",
-                        first_batch_timeout: float = 600.0) -> dict:
-    """Start all live stages continuously under ``base_dir``; returns the queries by stage.
-
-    Layout: ``screened/`` (stage 1 output), ``window_updates/``, ``alerts/``,
-    ``alert_topic/``, ``audit_log/``, ``metrics/`` and one checkpoint per
-    stage under ``ckpt/``. Restarting with the same ``base_dir`` resumes
-    every stage. Metric deltas are written every ``metrics_interval`` (the
-    dashboard's refresh period); the other stages run as fast as data comes. Downstream stages start once the screening stage has
-    committed its first batch, since they read its output folder.
-    """
-    spark = landed_stream.sparkSession
-    screened_dir = os.path.join(base_dir, "screened")
-    screen = run_screening(landed_stream, screened_dir, os.path.join(base_dir, "ckpt", "screen"),
-                           available_now=False, window_seconds=window_seconds,
-                           grace_seconds=grace_seconds, scanner=scanner)
-    _wait_for_first_batch(screen, first_batch_timeout)
-    screened = screened_stream(spark, screened_dir)
-    return {
-        "screen": screen,
-        "window_counts": run_window_counts(
-            screened, os.path.join(base_dir, "window_updates"),
-            os.path.join(base_dir, "ckpt", "counts"), available_now=False,
-            window_seconds=window_seconds),
-        "alerts": run_alerts(
-            screened, base_dir, os.path.join(base_dir, "ckpt", "alerts"), available_now=False,
-            window_seconds=window_seconds, threshold=threshold),
-        "metrics": run_metrics(screened, os.path.join(base_dir, "metrics"),
-                               os.path.join(base_dir, "ckpt", "metrics"), available_now=False,
-                               interval=metrics_interval),
-    }
+    out_dir = new_run_dir(spark, "ingest")
+    lines = read_landed_stream(spark, table_path(tables_dir, "log_file_lines"), schema=LANDED_LINES_SCHEMA)
+    run_until_drained(run_file_ingest(lines, out_dir, available_now=True))
+    return read_batches(spark, f"{out_dir}/published", PUBLISHED_SCHEMA)

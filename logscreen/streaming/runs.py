@@ -1,44 +1,44 @@
-"""Where live jobs keep their checkpoints and outputs, and how they are run."""
+"""Where live jobs keep their outputs, and how each micro-batch is written once.
+
+A table of a live job is a folder with one sub-folder for each attempt at a
+micro-batch, and a mark for each finished attempt. Readers follow the marks, so
+they never see a broken or repeated attempt.
+"""
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from logscreen.operators.shared import checkpoint_dir
 
-def work_root(spark: SparkSession) -> str:
-    """The shared folder for job state: the session's checkpoint directory.
+# Marks of this many batches share a folder, so finding one batch lists few files.
+MARKS_IN_FOLDER = 1000
 
-    A local session without one gets a fresh temporary folder; on a cluster
-    the checkpoint directory must be configured (``spark.checkpoint.dir``).
-    """
-    configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="logscreen-streams-")
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming state")
+# Folders that this process wrote, the only ones it may remove.
+_written_here: set[str] = set()
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under :func:`work_root`."""
-    return os.path.join(work_root(spark), "streams", f"{name}-{uuid.uuid4().hex}")
+    """A fresh folder for one run of a job, under the session's checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
 
 
-def file_stream_path(path: str) -> str:
-    """A path a file stream source accepts.
+def _file_system(spark: SparkSession, path: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
-    A file stream source watches a folder or a glob pattern; a single file is
-    turned into a one-file pattern.
-    """
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        head, last = path[:-1], path[-1]
-        return f"{head}[{last}]"
+
+def file_stream_path(spark: SparkSession, path: str) -> str:
+    """A path that a file stream accepts: a single file becomes a pattern that only it matches."""
+    files, found = _file_system(spark, path)
+    if files.exists(found) and files.getFileStatus(found).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
     return path
 
 
@@ -50,46 +50,91 @@ def run_until_drained(query: StreamingQuery) -> None:
         raise error
 
 
-def _finished(spark: SparkSession, base: str, key: str) -> dict[int, str]:
-    """The finished attempt of each batch under ``base``, from the file system of that path."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/_finished-{key}")
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(folder):
+def finished_batches(spark: SparkSession, base: str,
+                     batches: Iterable[int] | None = None) -> dict[int, str]:
+    """The finished attempt of each batch under ``base``, or of the given batches only."""
+    wanted = None if batches is None else set(batches)
+    if wanted is not None and not wanted:
         return {}
-    names = sorted(status.getPath().getName() for status in files.listStatus(folder))
-    return {int(batch): attempt for batch, attempt in (name.split(".") for name in reversed(names))}
+    groups = "*" if wanted is None else "{%s}" % ",".join({str(b // MARKS_IN_FOLDER) for b in wanted})
+    files, pattern = _file_system(spark, f"{base}/_finished/{groups}/*")
+    names = sorted(status.getPath().getName() for status in files.globStatus(pattern) or [])
+    found = {int(batch): attempt for batch, attempt in (name.split(".") for name in reversed(names))}
+    return found if wanted is None else {b: a for b, a in found.items() if b in wanted}
 
 
-def last_finished(spark: SparkSession, base: str) -> int | None:
-    """The highest batch written under ``base``, or None."""
-    return max(_finished(spark, base, "batch_id"), default=None)
+def _attempt_path(base: str, batch_id: int, attempt: str) -> str:
+    return f"{base}/batch_id={batch_id}/attempt={attempt}"
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet",
-                key: str = "batch_id") -> None:
-    """Write one micro-batch's output to a fresh attempt folder under ``base``.
+def once(spark: SparkSession, base: str, batch_id: int, write: Callable[[str], None]) -> str:
+    """Call ``write`` with a fresh folder unless this batch is finished; return the finished folder.
 
-    The attempt is recorded as finished once it is written. A batch that is
-    repeated after that writes nothing; an attempt that broke off is never
-    recorded, and :func:`read_batches` leaves it out.
+    The attempt is marked as finished after ``write`` returns.
     """
+    attempt = finished_batches(spark, base, [batch_id]).get(batch_id)
+    if attempt is None:
+        attempt = uuid.uuid4().hex
+        write(_attempt_path(base, batch_id, attempt))
+        _written_here.add(_attempt_path(base, batch_id, attempt))
+        files, mark = _file_system(spark, f"{base}/_finished/{batch_id // MARKS_IN_FOLDER}/{batch_id}.{attempt}")
+        files.create(mark, False).close()
+    return _attempt_path(base, batch_id, attempt)
+
+
+def write_batch(df: DataFrame, base: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch's rows under ``base`` once, and return the written rows."""
     spark = df.sparkSession
-    if batch_id in _finished(spark, base, key):
-        return
-    attempt = uuid.uuid4().hex
-    df.write.format(fmt).save(f"{base}/{key}={batch_id}/attempt={attempt}")
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/_finished-{key}/{batch_id}.{attempt}")
-    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, False).close()
+    return spark.read.schema(df.schema).parquet(once(spark, base, batch_id, df.write.parquet))
 
 
-def read_batches(spark: SparkSession, base: str, schema: str, key: str = "batch_id") -> DataFrame:
-    """Rows written by :func:`write_batch` under ``base``: the finished attempt of each batch.
+def read_batches(spark: SparkSession, base: str, schema: str,
+                 batches: Iterable[int] | None = None) -> DataFrame:
+    """Rows written by :func:`write_batch` under ``base``: all finished batches, or the given ones."""
+    paths = [_attempt_path(base, b, a) for b, a in finished_batches(spark, base, batches).items()]
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    # A filter that is never true lets Spark drop the joins with these rows while planning.
+    columns = StructType.fromDDL(schema).fields
+    return spark.range(1).where(F.lit(False)).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in columns])
 
-    ``key`` names the batch column of the folder layout.
+
+class BatchIndex:
+    """Which batches hold rows of a key, so that a batch reads only the earlier ones it needs.
+
+    Each batch writes the whole index anew, one row per key: the key columns,
+    ``batches`` and, if named, a column whose greatest value is kept. Copies
+    that a repeated batch can no longer need are removed by the run that wrote them.
     """
-    finished = _finished(spark, base, key)
-    if not finished:
-        return spark.createDataFrame([], f"{schema}, {key} bigint")
-    rows = spark.read.schema(f"{schema}, {key} bigint, attempt string").parquet(base)
-    chosen = spark.createDataFrame(list(finished.items()), f"{key} bigint, attempt string")
-    return rows.join(chosen, [key, "attempt"], "left_semi").drop("attempt")
+
+    def __init__(self, spark: SparkSession, base: str, keys: str, greatest: str | None = None):
+        self.base = base
+        self.keys = [c.split()[0] for c in keys.split(", ")]
+        self.greatest = greatest.split()[0] if greatest else None
+        self.schema = ", ".join(filter(None, [keys, greatest, "batches array<bigint>"]))
+        self.spark = spark
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The index as the batch before ``batch_id`` left it."""
+        return read_batches(self.spark, self.base, self.schema, [batch_id - 1])
+
+    def batches_with(self, rows: DataFrame, batch_id: int) -> list[int]:
+        """Earlier batches that hold a key of ``rows``."""
+        touched = rows.select(*self.keys).distinct()
+        found = self.before(batch_id).join(touched, self.keys, "left_semi")
+        return [r[0] for r in found.select(F.explode("batches")).distinct().collect()]
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Record that this batch holds ``rows``."""
+        kept = [F.max(self.greatest).alias(self.greatest)] if self.greatest else []
+        batch = F.array(F.lit(batch_id).cast("bigint")).alias("batches")
+        added = rows.groupBy(*self.keys).agg(*kept, F.first(batch).alias("batches"))
+        index = (self.before(batch_id).unionByName(added).groupBy(*self.keys)
+                 .agg(*kept, F.flatten(F.collect_list("batches")).alias("batches")))
+        write_batch(index, self.base, batch_id)
+        for old, attempt in finished_batches(self.spark, self.base, [batch_id - 2]).items():
+            path = _attempt_path(self.base, old, attempt)
+            if path in _written_here:
+                files, folder = _file_system(self.spark, path)
+                files.delete(folder, True)
+                _written_here.discard(path)

@@ -1,97 +1,64 @@
-"""Stage 1 of the live pipeline: screened records.
+"""Screening one micro-batch: keys, fraud flags and exact lateness, copies dropped.
 
-Keys and fraud flags are plain column expressions. Lateness needs the
-order of each topic partition, so it is kept by a stateful operator grouped
-by ``(topic, partition)``: its state is two numbers, the highest offset
-processed and the partition's stream time. Records arrive per partition in
-offset order, so a record at or below the stored offset is a re-landed copy
-and is dropped. Per micro-batch a partition's rows are one group, bounded
-by the trigger's batch size.
+Lateness follows the order of each topic partition. It is computed with the
+same offset blocks as for stored records (see
+:mod:`logscreen.operators.lateness`), continuing from the blocks of earlier
+batches. Only the blocks that a batch touches are read again. They also show
+which of its records were screened before, in whatever order files arrive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logscreen.operators.fraud import Scanner, flag_fraud
 from logscreen.operators.keying import key_by_ip
-from logscreen.sources.topic import decode_tokens
-
-_NONE = np.iinfo(np.int64).min
-
-SCREEN_INPUT = ["topic", "partition", "offset", "ts_us", "ip", "first_octet", "is_fraud"]
-SCREEN_OUTPUT = ("topic string, partition int, offset long, ts_us long, ip string, "
-                 "first_octet string, is_fraud boolean, stream_us long, is_late boolean")
-CLOCK_STATE = "max_offset long, stream_us long"
+from logscreen.operators.lateness import DEFAULT_BLOCK_OFFSETS, PARTITION_KEY, flag_late
+from logscreen.sources.topic import RECORD_KEY, decode_tokens
+from logscreen.streaming.runs import BatchIndex, read_batches, write_batch
 
+_SLIM = ["topic", "partition", "offset", "ts", "ip", "first_octet", "is_fraud"]
+SCREENED_SCHEMA = ("topic string, partition int, offset bigint, ts timestamp, ip string, "
+                   "first_octet string, is_fraud boolean, window_start timestamp, "
+                   "stream_time timestamp, is_late boolean")
 
-def _clock(window_us: int, horizon_us: int):
-    """The per-partition function: drop copies, order by offset, flag late rows."""
-
-    def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        max_offset, seed = (-1, _NONE)
-        if state.exists:
-            stored_offset, stored_stream = state.get
-            max_offset = stored_offset
-            seed = _NONE if stored_stream is None or pd.isna(stored_stream) else int(stored_stream)
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = (pdf.sort_values("offset", kind="stable")
-               .drop_duplicates("offset")
-               .loc[lambda d: d["offset"] > max_offset]
-               .reset_index(drop=True))
-        if pdf.empty:
-            return
-        ts = pdf["ts_us"].to_numpy(dtype=np.int64)
-        keyed = pdf["ip"].notna().to_numpy()
-        seen = np.maximum.accumulate(np.where(keyed, ts, _NONE))
-        before = np.empty_like(seen)
-        before[0] = seed
-        before[1:] = np.maximum(seen[:-1], seed)
-        window_start = ts - np.mod(ts, window_us)
-        has_clock = keyed & (before != _NONE)
-        pdf["stream_us"] = pd.Series(np.where(has_clock, before, 0), dtype="Int64").mask(
-            ~has_clock)
-        pdf["is_late"] = pd.Series(has_clock & (before >= window_start + horizon_us),
-                                   dtype="boolean").mask(~keyed)
-        new_stream = max(seed, int(seen[-1]))
-        state.update((int(pdf["offset"].iloc[-1]),
-                      None if new_stream == _NONE else new_stream))
-        yield pdf[SCREEN_INPUT + ["stream_us", "is_late"]]
 
-    return advance
+def _flagged(landed: DataFrame, scanner: Scanner | None, blocklist: DataFrame | None) -> DataFrame:
+    rows = flag_fraud(key_by_ip(decode_tokens(landed)), scanner).select(*_SLIM).distinct()
+    if blocklist is None:
+        return rows
+    listed = blocklist.select("first_octet").distinct().withColumn("_listed", F.lit(True))
+    return (rows.join(listed, "first_octet", "left")
+            .withColumn("is_fraud", F.coalesce("_listed", F.lit(False))).select(*_SLIM))
 
 
-def screen_records(landed_stream: DataFrame, window_seconds: int = 20, grace_seconds: int = 0,
-                   scanner: Scanner | None = None) -> DataFrame:
-    """Screened records from a stream in the topic layout.
+def screen_batch(landed: DataFrame, batch_id: int, out_dir: str, window_seconds: int = 20,
+                 grace_seconds: int = 0, scanner: Scanner | None = None,
+                 blocklist: DataFrame | None = None) -> DataFrame:
+    """Write and return the batch's screened records that no earlier batch held.
 
-    Output: ``topic, partition, offset, ts, ip, first_octet, is_fraud,
-    window_start, stream_time, is_late``; the last three refer to keyed
-    records and are null for records without an address.
+    ``window_start``, ``stream_time`` and ``is_late`` are null for records
+    without an address. With ``blocklist``, the octets of that table replace
+    the built-in list.
     """
-    records = decode_tokens(landed_stream)
-    flagged = flag_fraud(key_by_ip(records), scanner)
-    slim = flagged.select("topic", "partition", "offset",
-                          F.unix_micros("ts").alias("ts_us"), "ip", "first_octet", "is_fraud")
-    window_us = window_seconds * 1_000_000
-    clocked = slim.groupBy("topic", "partition").applyInPandasWithState(
-        _clock(window_us, window_us + grace_seconds * 1_000_000),
-        SCREEN_OUTPUT, CLOCK_STATE, "append", GroupStateTimeout.NoTimeout)
-    ts = F.timestamp_micros("ts_us")
-    return clocked.select(
-        "topic", "partition", "offset", ts.alias("ts"), "ip", "first_octet", "is_fraud",
-        F.when(F.col("ip").isNotNull(),
-               F.timestamp_micros(F.col("ts_us") - F.pmod("ts_us", F.lit(window_us))))
-        .alias("window_start"),
-        F.timestamp_micros("stream_us").alias("stream_time"), "is_late")
-
-
-SCREENED_SCHEMA = ("topic string, partition int, offset long, ts timestamp, ip string, "
-                   "first_octet string, is_fraud boolean, window_start timestamp, "
-                   "stream_time timestamp, is_late boolean")
+    spark, screened_dir = landed.sparkSession, f"{out_dir}/screened"
+    block = F.expr(f"offset div {DEFAULT_BLOCK_OFFSETS}").alias("_block")
+    index = BatchIndex(spark, f"{out_dir}/offset_blocks", "topic string, partition int, _block bigint",
+                       "_block_max timestamp")
+    rows = _flagged(landed, scanner, blocklist).persist()
+    try:
+        blocks = rows.select(*PARTITION_KEY, block).distinct()
+        seen = (read_batches(spark, screened_dir, SCREENED_SCHEMA, index.batches_with(blocks, batch_id))
+                .select(*_SLIM, block).join(blocks, blocks.columns, "left_semi").drop("_block"))
+        new = rows.join(seen, RECORD_KEY, "left_anti").withColumn("_new", F.lit(True))
+        timed = flag_late(new.unionByName(seen.withColumn("_new", F.lit(False))), window_seconds, grace_seconds,
+                          earlier=index.before(batch_id)).where("_new")
+        screened = timed.unionByName(new.where(F.col("ip").isNull()), allowMissingColumns=True)
+        columns = [c.split()[0] for c in SCREENED_SCHEMA.split(", ")]
+        written = write_batch(screened.select(*columns), screened_dir, batch_id)
+    finally:
+        rows.unpersist()
+    keyed_time = F.when(F.col("ip").isNotNull(), F.col("ts")).alias("_block_max")
+    index.add(written.select(*PARTITION_KEY, block, keyed_time), batch_id)
+    return written

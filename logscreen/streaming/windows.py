@@ -1,27 +1,36 @@
-"""Stage 2: per-client window counts kept current on the screened stream."""
+"""Per-client window counts kept current, one micro-batch at a time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logscreen.functions.clock import hour_start
+from logscreen.operators.windows import WINDOW_KEY, counted_records, window_counts
+from logscreen.streaming.runs import BatchIndex, read_batches, write_batch
+
 COUNT_UPDATE_SCHEMA = ("ip string, window_start timestamp, window_end timestamp, "
                        "requests bigint, ts timestamp")
 
 
-def window_count_updates(screened: DataFrame, window_seconds: int = 20) -> DataFrame:
-    """Counts of counted (keyed, not late) records per client window, for update mode.
+def count_batch(screened: DataFrame, batch_id: int, out_dir: str, window_seconds: int = 20) -> DataFrame:
+    """Write and return the new count of each client window that the batch's records touch.
 
-    Lateness is already decided exactly upstream, per topic partition. There is
-    no watermark: it would also drop records of a partition that lags behind the
-    others. So the state keeps one entry per client window.
+    Earlier counts are looked up in the batches that touched the same hours.
+    No window expires, so a partition may lag by any time.
     """
-    counted = screened.where(F.col("ip").isNotNull() & ~F.col("is_late"))
-    counts = (counted.groupBy("ip", F.window("ts", f"{window_seconds} seconds").alias("w"))
-              .agg(F.count(F.lit(1)).alias("requests"), F.max("ts").alias("last_ts")))
-    return counts.select("ip", F.col("w.start").alias("window_start"),
-                         F.col("w.end").alias("window_end"), "requests",
-                         F.col("last_ts").alias("ts"))
+    spark, updates_dir = screened.sparkSession, f"{out_dir}/window_updates"
+    index = BatchIndex(spark, f"{out_dir}/window_hours", "hour timestamp")
+    added = window_counts(counted_records(screened), window_seconds)
+    hours = added.select(hour_start("window_start").alias("hour"))
+    before = (read_batches(spark, updates_dir, COUNT_UPDATE_SCHEMA, index.batches_with(hours, batch_id))
+              .groupBy(*WINDOW_KEY).agg(F.max("requests").alias("_before")))
+    updates = added.join(before, WINDOW_KEY, "left").select(
+        *WINDOW_KEY, "window_end",
+        (F.col("requests") + F.coalesce("_before", F.lit(0))).alias("requests"), "ts")
+    written = write_batch(updates, updates_dir, batch_id)
+    index.add(written.select(hour_start("window_start").alias("hour")), batch_id)
+    return written
 
 
 def final_counts(updates: DataFrame) -> DataFrame:

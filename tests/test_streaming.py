@@ -1,213 +1,135 @@
-"""The live pipeline replayed batch by batch, with a restart in the middle."""
+"""The live jobs replayed batch by batch, with restarts, repeated batches and lagging partitions."""
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from logscreen.plans import queries as Q
 from logscreen.plans.screening import Screening
-from logscreen.streaming import alerts as SA
-from logscreen.streaming import ingest as SI
 from logscreen.streaming import metrics as SM
 from logscreen.streaming import queries as SQ
-from logscreen.streaming import windows as SW
-from logscreen.streaming.runs import read_batches, run_until_drained, write_batch
-from tests.builders import GOLDEN, GOLDEN_BATCHES, at, landed, lines
+from logscreen.streaming.alerts import ALERT_SCHEMA
+from logscreen.streaming.runs import once, read_batches, run_until_drained, write_batch
+from logscreen.streaming.screen import SCREENED_SCHEMA
+from logscreen.streaming.windows import COUNT_UPDATE_SCHEMA, final_counts
+from tests.builders import GOLDEN, GOLDEN_BATCHES, landed, lines
+from tests.compare import spark_rows
+from tests.conftest import tables_dir
+
+
+def _land(spark, folder, batch, rows):
+    """Land one Parquet file for a micro-batch, dated after those before it."""
+    landed(spark, rows).coalesce(1).write.parquet(f"{folder}-staging/{batch}")
+    os.makedirs(folder, exist_ok=True)
+    part = next(n for n in os.listdir(f"{folder}-staging/{batch}") if n.endswith(".parquet"))
+    os.utime(f"{folder}-staging/{batch}/{part}", (1_700_000_000 + batch,) * 2)
+    os.replace(f"{folder}-staging/{batch}/{part}", f"{folder}/{batch:03d}.parquet")
 
-LANDED = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
-                    ("partition", pa.int32()), ("offset", pa.int64()),
-                    ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
 
+def _drain(spark, folder, out, **settings):
+    stream = SQ.read_landed_stream(spark, folder, files_per_trigger=1)
+    run_until_drained(SQ.run_screening(stream, out, available_now=True, **settings))
 
-def _write_batches(folder, rows, batch_of, first=0, last=None):
-    """Land one Parquet file per micro-batch, with increasing modification times.
 
-    Each file is written and dated in a staging folder, then moved into the
-    watched folder in one step, so a running stream never sees it half done.
-    """
-    staging = folder + "-staging"
-    os.makedirs(folder, exist_ok=True)
-    os.makedirs(staging, exist_ok=True)
-    last = max(batch_of) if last is None else last
-    for b in range(first, last + 1):
-        part = [r for r, rb in zip(rows, batch_of) if rb == b]
-        table = pa.Table.from_pylist(
-            [{"key": None if k is None else k.encode(), "value": v.encode(), "topic": "logs",
-              "partition": p, "offset": o, "timestamp": at(s), "timestampType": 0}
-             for p, o, s, k, v in part], schema=LANDED)
-        name = f"batch-{b:03d}.parquet"
-        pq.write_table(table, os.path.join(staging, name))
-        os.utime(os.path.join(staging, name), (1_700_000_000 + b, 1_700_000_000 + b))
-        os.replace(os.path.join(staging, name), os.path.join(folder, name))
-
-
-def _screen(spark, src, run):
-    stream = SQ.read_landed_stream(spark, src, files_per_trigger=1)
-    run_until_drained(SQ.run_screening(stream, f"{run}/screened", f"{run}/ckpt/screen"))
-    return f"{run}/screened"
-
-
-@pytest.fixture
-def golden_rows():
+def _counts(spark, out):
+    return sorted(final_counts(read_batches(spark, f"{out}/window_updates", COUNT_UPDATE_SCHEMA))
+                  .select("ip", "window_start", "requests").collect())
+
+
+def _batch_counts(spark, rows):
+    return sorted(Screening(landed(spark, rows)).window_counts.select("ip", "window_start", "requests").collect())
+
+
+def test_live_results_equal_the_stored_ones_after_a_restart(spark, scratch_dir):
     rows = lines(GOLDEN)
-    # Batch 4 also re-lands two records of batch 0.
-    return rows + rows[:2], GOLDEN_BATCHES + [4, 4]
-
-
-def test_stream_counts_match_batch_and_survive_restart(spark, scratch_dir, golden_rows):
-    rows, batches = golden_rows
-    src, run = f"{scratch_dir}/in", f"{scratch_dir}/run"
-    _write_batches(src, rows, batches, 0, 2)
-    _screen(spark, src, run)
-    _write_batches(src, rows, batches, 3)
-    screened_dir = _screen(spark, src, run)
-    screened = spark.read.parquet(screened_dir)
+    src, out = f"{scratch_dir}/in", f"file://{scratch_dir}/out"
+    for batch in range(6):
+        part = [r for r, b in zip(rows, GOLDEN_BATCHES) if b == batch]
+        # The fifth batch also lands two records of the first again.
+        _land(spark, src, batch, part + (rows[:2] if batch == 4 else []))
+        if batch in (2, 5):
+            _drain(spark, src, out, json_export=True)
+    screened = read_batches(spark, f"{out}/screened", SCREENED_SCHEMA)
     assert screened.count() == 23
     assert sorted(r.offset + 1 for r in screened.where("is_late").collect()) == [21, 22]
+    assert _counts(spark, out) == _batch_counts(spark, rows)
 
-    updates = f"{run}/updates"
-    run_until_drained(SQ.run_window_counts(SQ.screened_stream(spark, screened_dir), updates,
-                                           f"{run}/ckpt/counts"))
-    final = SW.final_counts(read_batches(spark, updates, SW.COUNT_UPDATE_SCHEMA))
-    batch = Screening(landed(spark, rows)).window_counts
-    cols = ["ip", "window_start", "requests"]
-    assert sorted(final.select(*cols).collect()) == sorted(batch.select(*cols).collect())
-
-
-def test_stream_alerts_and_metrics(spark, scratch_dir, golden_rows):
-    rows, batches = golden_rows
-    src, run = f"{scratch_dir}/in", f"{scratch_dir}/run"
-    _write_batches(src, rows, batches)
-    screened_dir = _screen(spark, src, run)
-    run_until_drained(SQ.run_alerts(SQ.screened_stream(spark, screened_dir), run,
-                                    f"{run}/ckpt/alerts"))
-    alerts = read_batches(spark, f"{run}/alerts", SA.ALERT_SCHEMA)
+    alerts = read_batches(spark, f"{out}/alerts", ALERT_SCHEMA)
     fraud = alerts.where("type = 'FRAUD'")
     assert fraud.count() == 6 and fraud.select("offset").distinct().count() == 6
-    suspicious = sorted((r.ip, r.requests) for r in alerts.where("type = 'SUSPICIOUS'").collect())
-    assert suspicious == [("10.0.0.1", 6), ("8.8.8.8", 8)]
-    topic = spark.read.parquet(f"{run}/alert_topic")
-    assert topic.count() == alerts.count()
-    assert spark.read.text(f"{run}/audit_log").count() == alerts.count()
-
-    metrics_dir = f"{run}/metrics"
-    run_until_drained(SQ.run_metrics(SQ.screened_stream(spark, screened_dir), metrics_dir,
-                                     f"{run}/ckpt/metrics"))
-    live = SM.read_snapshot(spark, metrics_dir, f"{run}/alerts").collect()[0]
-    batch = Screening(landed(spark, rows)).snapshot().collect()[0]
-    assert live.asDict(recursive=True) == batch.asDict(recursive=True)
-
-
-def test_replayed_metric_batch_changes_nothing(spark, scratch_dir):
-    s = Screening(landed(spark, lines(GOLDEN)))
-    batch = s.flagged
-    SM.write_metric_deltas(batch, 0, scratch_dir)
-    SM.write_metric_deltas(batch, 0, scratch_dir)
-    snap = SM.read_snapshot(spark, scratch_dir, f"{scratch_dir}/no-alerts").collect()[0]
-    assert snap.total_logs == 23 and snap.fraud_count == 6
-
-
-def test_compaction_keeps_the_snapshot(spark, scratch_dir):
-    s = Screening(landed(spark, lines(GOLDEN)))
-    parts = [s.flagged.where(f"offset % 3 = {k}") for k in range(3)]
-    no_alerts = f"{scratch_dir}/no-alerts"
-    for i, part in enumerate(parts):
-        SM.write_metric_deltas(part, i, scratch_dir)
-        if i == 1:
-            SM.compact_metric_deltas(spark, scratch_dir, 1)
-    before = SM.read_snapshot(spark, scratch_dir, no_alerts).collect()[0]
-    SM.compact_metric_deltas(spark, scratch_dir, 2)
-    after = SM.read_snapshot(spark, scratch_dir, no_alerts).collect()[0]
-    whole = Screening(landed(spark, lines(GOLDEN))).snapshot().collect()[0]
-    assert before.asDict(recursive=True) == after.asDict(recursive=True)
-    assert (after.total_logs, after.fraud_count) == (whole.total_logs, whole.fraud_count)
-    assert after.activity == whole.activity and after.top_fraud_ips == whole.top_fraud_ips
-
-
-def test_file_ingest_stream_publishes_each_landing_once(spark, scratch_dir):
-    # Made-up landings: a partial landing, its complete re-landing, and an exact repeat.
-    base = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)
-    partial = [("/landing/a/access.log", i, f"10.0.0.{i} x", base) for i in range(1, 3)]
-    full = [("/landing/a/access.log", i, f"10.0.0.{i} x", base + dt.timedelta(hours=1))
-            for i in range(1, 5)]
-    other = [("/landing/b/access.log", 1, "", base + dt.timedelta(hours=2))]
-    schema = "path string, line_no bigint, value string, file_modified_at timestamp"
-    src, run = f"{scratch_dir}/lines", f"{scratch_dir}/run"
-    for i, batch in enumerate([partial, full + full[:2], other]):
-        path = f"{src}/landing-{i}"
-        spark.createDataFrame(batch, schema).coalesce(1).write.parquet(path)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", True).parquet(src))
-    for _ in range(2):
-        run_until_drained(SQ.run_file_ingest(stream, f"{run}/out", f"{run}/ckpt"))
-    out = read_batches(spark, f"{run}/out", SI.PUBLISHED_SCHEMA)
-    assert out.count() == len(partial) + len(full) + len(other)
-    assert out.where(F.col("key").isNotNull()).count() == 0
-    assert out.select("path", "file_modified_at", "line_no").distinct().count() == out.count()
-
-
-def test_live_pipeline_runs_continuously(spark, scratch_dir, golden_rows):
-    rows, batches = golden_rows
-    src, base = f"{scratch_dir}/in", f"{scratch_dir}/live"
-    _write_batches(src, rows, batches, 0, 0)
-    stages = SQ.start_live_pipeline(SQ.read_landed_stream(spark, src, files_per_trigger=1), base)
-    try:
-        _write_batches(src, rows, batches, 1)
-        for name in ["screen", "window_counts", "alerts", "metrics"]:
-            stages[name].processAllAvailable()
-        for name in ["window_counts", "alerts", "metrics"]:
-            stages[name].processAllAvailable()
-    finally:
-        for q in stages.values():
-            q.stop()
-    assert spark.read.parquet(f"{base}/screened").count() == 23
-    live = SM.read_snapshot(spark, f"{base}/metrics", f"{base}/alerts").collect()[0]
-    assert live.total_logs == 23 and live.fraud_count == 6
-    final = SW.final_counts(read_batches(spark, f"{base}/window_updates", SW.COUNT_UPDATE_SCHEMA))
-    assert final.where("ip = '8.8.8.8'").collect()[0].requests == 8
-
-
-def test_stream_grace_keeps_slightly_late_rows(spark, scratch_dir, golden_rows):
-    rows, batches = golden_rows
-    src, run = f"{scratch_dir}/in", f"{scratch_dir}/run"
-    _write_batches(src, rows, batches)
-    stream = SQ.read_landed_stream(spark, src, files_per_trigger=1)
-    run_until_drained(SQ.run_screening(stream, f"{run}/screened", f"{run}/ckpt", grace_seconds=5))
-    assert spark.read.parquet(f"{run}/screened").where("is_late").count() == 0
-
-
-def test_lagging_partition_keeps_its_counts(spark, scratch_dir):
-    # Partition 1 runs three hours behind partition 0; none of its records is late there.
-    rows = ([(0, i, 10_800 + i, None, "8.8.8.8 GET /") for i in range(9)]
-            + [(1, i, i, None, "9.9.9.9 GET /") for i in range(7)])
-    src, run = f"{scratch_dir}/in", f"{scratch_dir}/run"
-    batches = [0] * 9 + [1] * 4 + [2] * 3
-    for last in (0, 1, 2):
-        _write_batches(src, rows, batches, last, last)
-        screened = SQ.screened_stream(spark, _screen(spark, src, run))
-        run_until_drained(SQ.run_window_counts(screened, f"{run}/updates", f"{run}/ckpt/counts"))
-    final = SW.final_counts(read_batches(spark, f"{run}/updates", SW.COUNT_UPDATE_SCHEMA))
-    cols = ["ip", "window_start", "requests"]
-    batch = Screening(landed(spark, rows)).window_counts
-    assert sorted(final.select(*cols).collect()) == sorted(batch.select(*cols).collect())
+    assert sorted((r.ip, r.requests) for r in alerts.where("type = 'SUSPICIOUS'").collect()) == [
+        ("10.0.0.1", 6), ("8.8.8.8", 8)]
+    assert read_batches(spark, f"{out}/alert_topic", "key string, value string").count() == alerts.count()
+
+    live = SM.read_snapshot(spark, f"{out}/metrics").first()
+    assert live.asDict(True) == Screening(landed(spark, rows)).snapshot().first().asDict(True)
+    SM.compact_metrics(spark, f"{out}/metrics")
+    assert SM.read_snapshot(spark, f"{out}/metrics").first() == live
+    document = json.loads(SM.read_document(spark, f"{out}/metrics").first().json)
+    assert (document["totalLogs"], document["fraudRate"]) == (live.total_logs, live.fraud_rate)
+
+
+def test_lagging_partitions_and_files_out_of_order_lose_nothing(spark, scratch_dir):
+    # Partition 1 runs three hours behind partition 0; its middle records land last, then once more.
+    ahead = [(0, i, 10_800 + i, None, "8.8.8.8 GET /") for i in range(9)]
+    behind = [(1, i, i, None, "9.9.9.9 GET /") for i in range(9)]
+    src, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    for batch, part in enumerate([ahead + behind[:3], behind[6:], behind[3:6], behind[2:7]]):
+        _land(spark, src, batch, part)
+        _drain(spark, src, out)
+    assert _counts(spark, out) == _batch_counts(spark, ahead + behind)
+
+
+def test_grace_keeps_slightly_late_records(spark, scratch_dir):
+    src, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    _land(spark, src, 0, lines(GOLDEN)[:20])
+    _land(spark, src, 1, lines(GOLDEN)[20:])
+    _drain(spark, src, out, grace_seconds=5)
+    assert read_batches(spark, f"{out}/screened", SCREENED_SCHEMA).where("is_late").count() == 0
 
 
 def test_repeated_and_broken_attempts_are_read_once(spark, scratch_dir):
     base = f"file://{scratch_dir}/out"
     assert read_batches(spark, base, "n bigint").count() == 0
-    spark.range(3).toDF("n").write.parquet(f"{base}/batch_id=0/attempt=0broken")
+
+    def break_off(folder):
+        spark.range(3).toDF("n").write.parquet(folder)
+        raise OSError("made-up failure")
+
+    with pytest.raises(OSError):
+        once(spark, base, 0, break_off)
     assert read_batches(spark, base, "n bigint").count() == 0
     for _ in range(2):
-        write_batch(spark.range(10).toDF("n"), base, 0)
+        assert write_batch(spark.range(10).toDF("n"), base, 0).count() == 10
     assert read_batches(spark, base, "n bigint").count() == 10
 
 
-def test_compaction_refuses_unwritten_batches(spark, scratch_dir):
-    SM.write_metric_deltas(Screening(landed(spark, lines(GOLDEN))).flagged, 0, scratch_dir)
-    with pytest.raises(ValueError):
-        SM.compact_metric_deltas(spark, scratch_dir, 1)
+def test_each_landing_is_published_once_however_late(spark, scratch_dir):
+    # Made-up landings: a partial one, its complete re-landing with repeats, one three days older, a repeat.
+    base = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)
+    partial = [("/a", i, f"10.0.0.{i} x", base) for i in range(1, 3)]
+    full = [("/a", i, f"10.0.0.{i} x", base + dt.timedelta(hours=1)) for i in range(1, 5)]
+    old = [("/b", 1, "", base - dt.timedelta(days=3))]
+    src, out = f"{scratch_dir}/lines", f"{scratch_dir}/out"
+    for i, batch in enumerate([partial, full + full[:2], old, partial + old]):
+        spark.createDataFrame(batch, SQ.LANDED_LINES_SCHEMA).coalesce(1).write.parquet(f"{src}/{i}")
+        stream = SQ.read_landed_stream(spark, f"{src}/*", schema=SQ.LANDED_LINES_SCHEMA)
+        run_until_drained(SQ.run_file_ingest(stream, out, available_now=True))
+    published = read_batches(spark, f"{out}/published", "path string, file_modified_at timestamp, line_no bigint, "
+                                                        "key string, value string")
+    assert published.where(F.col("key").isNotNull()).count() == 0
+    assert sorted(tuple(r) for r in published.select("path", "line_no", "value", "file_modified_at").collect()) \
+        == sorted(tuple(r) for r in spark.createDataFrame(partial + full + old, SQ.LANDED_LINES_SCHEMA).collect())
+
+
+def test_blocklist_table_replaces_the_built_in_list(spark):
+    d = tables_dir("odd")
+    live = SQ.stream_blocklist_alerts(spark, d)
+    assert sorted(spark_rows(live.drop("message"))[1], key=str) == sorted(
+        spark_rows(Q.fraud_logs(spark, d))[1], key=str)
+    assert live.where("message <> 'Fraud IP: ' || ip").count() == 0
