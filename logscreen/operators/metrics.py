@@ -94,27 +94,27 @@ def daily_metrics(flagged: DataFrame, suspicious: DataFrame) -> DataFrame:
                     .alias("suspicious_windows")))
 
 
-def ip_alert_summary(late: DataFrame, counts: DataFrame, threshold: int = 5) -> DataFrame:
+def ip_alert_summary(late: DataFrame, threshold: int = 5) -> DataFrame:
     """Per keyed client: traffic, late requests, alerts, peak window, first and last seen.
 
-    ``late`` holds every keyed record with ``is_late`` and ``is_fraud``;
-    ``counts`` the window counts without late records.
+    ``late`` holds every keyed record with ``is_late`` and ``is_fraud``. Records
+    are summed per client window first, so a busy client is spread over many groups.
     """
-    traffic = late.groupBy("ip").agg(
+    windows = late.groupBy("ip", "window_start").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if("is_late").alias("late_records"),
         F.count_if("is_fraud").alias("fraud_alerts"),
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"))
-    windows = counts.groupBy("ip").agg(
-        F.count_if(F.col("requests") > threshold).alias("suspicious_windows"),
-        F.max("requests").alias("max_window_requests"))
-    return (traffic.join(windows, "ip", "left")
-            .select("ip", "records", "late_records", "fraud_alerts",
-                    F.coalesce("suspicious_windows", F.lit(0)).cast("bigint")
-                    .alias("suspicious_windows"),
-                    F.col("max_window_requests").cast("bigint").alias("max_window_requests"),
-                    "first_seen", "last_seen"))
+    requests = F.col("records") - F.col("late_records")
+    return windows.groupBy("ip").agg(
+        F.sum("records").alias("records"),
+        F.sum("late_records").alias("late_records"),
+        F.sum("fraud_alerts").alias("fraud_alerts"),
+        F.count_if(requests > threshold).alias("suspicious_windows"),
+        F.max(F.when(requests > 0, requests)).alias("max_window_requests"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"))
 
 
 def _top_list(counts: DataFrame, k: int):

@@ -58,6 +58,7 @@ def detection_job(spark: SparkSession, tables_dir: str, out_dir: str,
     alerts = s.alerts_per_record if per_record else s.alerts
     alerts_path = os.path.join(out_dir, "alerts")
     sinks.write_table(alerts.select(*Q.ALERT_COLUMNS), alerts_path)
+    s.release()
     written = spark.read.parquet(alerts_path)
     sinks.write_topic(written.select(F.col("ip").alias("key"), F.col("message").alias("value")),
                       alert_topic or os.path.join(out_dir, "alert_topic"))
@@ -103,8 +104,9 @@ def screen_files_job(spark: SparkSession, tables_dir: str, out_dir: str,
 
 def export_metrics_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write the metrics snapshot as one JSON document to ``out_dir``."""
-    doc = M.snapshot_json(Q.screening(spark, tables_dir).snapshot())
-    sinks.write_json_document(doc, out_dir)
+    s = Q.screening(spark, tables_dir)
+    sinks.write_json_document(M.snapshot_json(s.snapshot()), out_dir)
+    s.release()
     return spark.read.text(out_dir)
 
 

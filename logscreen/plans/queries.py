@@ -3,7 +3,8 @@
 ``tables_dir`` holds the input tables as ``<name>.parquet``:
 ``log_topic_records`` (the landed log topic), ``log_file_lines`` (landed
 raw log files) and ``octet_blocklist`` (a blocklist feed). Every function
-returns a lazy DataFrame with flat, named columns.
+returns a DataFrame with flat, named columns. Those that read the screened
+records more than once write them to the checkpoint folder first.
 """
 
 from __future__ import annotations
@@ -147,7 +148,7 @@ def late_row_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per client per 20-second window, late records left out."""
-    return screening(spark, tables_dir).window_counts.select(
+    return screening(spark, tables_dir, share_counts=False).window_counts.select(
         "ip", "window_start", "window_end", "requests")
 
 
@@ -164,13 +165,13 @@ def client_rate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suspicious_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client windows with more than five requests."""
-    return screening(spark, tables_dir).suspicious.select(
+    return screening(spark, tables_dir, share_counts=False).suspicious.select(
         "ip", "window_start", "window_end", "requests")
 
 
 def suspicious_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One ``Suspicious IP`` message per client window over the threshold."""
-    return screening(spark, tables_dir).suspicious_alerts.select(
+    return screening(spark, tables_dir, share_counts=False).suspicious_alerts.select(
         "ip", "window_start", "requests", "ts", "message")
 
 
@@ -184,7 +185,7 @@ def running_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both rules merged: a fraud alert per blocklisted line, a suspicious one per window."""
-    return screening(spark, tables_dir).alerts.select(*ALERT_COLUMNS)
+    return screening(spark, tables_dir, share_counts=False).alerts.select(*ALERT_COLUMNS)
 
 
 def alert_topic_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +211,7 @@ def recent_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alerts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts of each type per UTC hour."""
-    return _alerts_per_hour(screening(spark, tables_dir).alerts)
+    return _alerts_per_hour(screening(spark, tables_dir, share_counts=False).alerts)
 
 
 def dual_rule_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,23 +222,22 @@ def dual_rule_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_fraud_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every client ranked by its number of blocklisted lines."""
-    return M.ranking(screening(spark, tables_dir).fraud_ip_counts)
+    return M.ranking(screening(spark, tables_dir, share=False).fraud_ip_counts)
 
 
 def top_suspicious_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every client ranked by its number of suspicious windows."""
-    return M.ranking(screening(spark, tables_dir).suspicious_ip_counts)
+    return M.ranking(screening(spark, tables_dir, share_counts=False).suspicious_ip_counts)
 
 
 def suspicious_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of suspicious alerts, one per window over the threshold."""
-    return M.suspicious_count(screening(spark, tables_dir).suspicious)
+    return M.suspicious_count(screening(spark, tables_dir, share_counts=False).suspicious)
 
 
 def ip_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client: requests, late requests, alerts, peak window, first and last seen."""
-    s = screening(spark, tables_dir)
-    return M.ip_alert_summary(s.late, s.window_counts, s.threshold)
+    return M.ip_alert_summary(screening(spark, tables_dir).late)
 
 
 def late_alert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,7 +255,7 @@ def access_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each client's alerts merged into incidents that over five quiet minutes separate."""
-    return I.alert_incidents(screening(spark, tables_dir).alerts)
+    return I.alert_incidents(screening(spark, tables_dir, share_counts=False).alerts)
 
 
 def alerted_client_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

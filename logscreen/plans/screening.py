@@ -6,10 +6,10 @@
                                                                   ├─ flag_late ─ window counts ─┼─ alerts ─ feed ─ metrics
     landed ─ full text ─ malformed (quarantine)                   └─ totals, activity          ┘
 
-Every stage is a lazy DataFrame built once per :class:`Screening`. The slim
-records and the window counts, where the dataflow branches, are written
-once and shared by all later stages; within one query Spark also reuses
-identical exchanges.
+Every stage is a DataFrame built once per :class:`Screening`. Where several
+later stages read the slim records or the window counts, these are written to
+the checkpoint folder when first asked for; :meth:`Screening.release` removes
+them. Everything else is lazy.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from logscreen.operators import keying as K
 from logscreen.operators import lateness as L
 from logscreen.operators import metrics as M
 from logscreen.operators import windows as W
-from logscreen.operators.ordering import materialize
+from logscreen.operators.shared import SharedTables
 from logscreen.sources.topic import decode_records, decode_tokens
 
 
@@ -38,13 +38,15 @@ class Screening:
     Parameters default to the detector's settings: 20-second windows, more
     than five requests, zero grace, the sixteen default octets, a feed of 20.
     ``share`` writes the slim records once so that several stages can read
-    them; single-stage results skip it.
+    them, and ``share_counts`` the window counts (by default as ``share``);
+    results with a single reader skip it.
     """
 
     def __init__(self, landed: DataFrame, window_seconds: int = W.DEFAULT_WINDOW_SECONDS,
                  threshold: int = W.DEFAULT_THRESHOLD, grace_seconds: int = 0,
                  scanner: FR.Scanner | None = None, feed_length: int = 20,
-                 block_offsets: int = L.DEFAULT_BLOCK_OFFSETS, share: bool = True):
+                 block_offsets: int = L.DEFAULT_BLOCK_OFFSETS, share: bool = True,
+                 share_counts: bool | None = None):
         self.landed = landed
         self.window_seconds = window_seconds
         self.threshold = threshold
@@ -53,6 +55,16 @@ class Screening:
         self.feed_length = feed_length
         self.block_offsets = block_offsets
         self.share = share
+        self.share_counts = share if share_counts is None else share_counts
+
+    @cached_property
+    def tables(self) -> SharedTables:
+        """The tables written for several stages."""
+        return SharedTables(self.spark)
+
+    def release(self) -> None:
+        """Remove the shared tables. Results that were not written elsewhere stop working."""
+        self.tables.release()
 
     @property
     def spark(self):
@@ -84,7 +96,7 @@ class Screening:
         slim = (FR.flag_fraud(K.key_by_ip(decoded), self.scanner)
                 .select("topic", "partition", "offset", "ts", "ip", "first_octet", "is_fraud")
                 .distinct())
-        return materialize(slim) if self.share else slim
+        return self.tables.save(slim) if self.share else slim
 
     @cached_property
     def arrivals(self) -> DataFrame:
@@ -110,12 +122,12 @@ class Screening:
     def window_counts(self) -> DataFrame:
         """Requests per client window without late records, with the latest record time.
 
-        With ``share`` the counts (one row per client window) are written
+        With ``share_counts`` the counts (one row per client window) are written
         once, so the alerts, feed, rankings and metrics that all start here do
         not each recompute lateness.
         """
         counts = W.window_counts(self.counted, self.window_seconds)
-        return materialize(counts) if self.share else counts
+        return self.tables.save(counts) if self.share_counts else counts
 
     @cached_property
     def window_counts_all_rows(self) -> DataFrame:
@@ -127,7 +139,9 @@ class Screening:
 
     @cached_property
     def running_window_counts(self) -> DataFrame:
-        return W.running_window_counts(self.counted, self.window_seconds)
+        """Each counted request's position in its window; slice sizes and rows share one lateness pass."""
+        counted = self.tables.save(self.counted) if self.share else self.counted
+        return W.running_window_counts(counted, self.window_seconds)
 
     @cached_property
     def fraud_alerts(self) -> DataFrame:

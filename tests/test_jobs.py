@@ -12,7 +12,10 @@ from tests.conftest import tables_dir
 
 def test_detection_job_writes_all_outputs(spark, scratch_dir):
     d = tables_dir("sf0.001")
+    shared = os.path.join(spark.sparkContext.getCheckpointDir().removeprefix("file:"), "logscreen-tables")
+    before = os.listdir(shared) if os.path.isdir(shared) else []
     alerts = J.detection_job(spark, d, scratch_dir)
+    assert sorted(os.listdir(shared)) == sorted(before)
     n = alerts.count()
     assert n == Q.detect_alerts(spark, d).count()
     topic = spark.read.parquet(os.path.join(scratch_dir, "alert_topic"))
