@@ -2,27 +2,33 @@
 
 The model file is parsed and rebuilt as a tokenizers pipeline: normaliser,
 white-space marker, vocabulary with unigram scores or merges, byte fallback and
-decoder. That library encodes whole batches on several threads.
+decoder. That library encodes whole batches on several threads. Where no piece
+reaches over the start of a word, it gets each distinct word of a batch once, and
+the texts' ids are put together from those.
 """
 
 from __future__ import annotations
 
 import os
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as protobuf
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from logscreen.llm.hashing import row_slices
+from logscreen.llm.hashing import row_slices, text_bytes
 
 MARK = "▁"
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 UNIGRAM, BPE = 1, 2
 #: Text encoded at a time, and the threads for it. Every thread keeps memory of its own.
-BATCH_BYTES = 1 << 18
+BATCH_BYTES = 1 << 21
 THREADS = 2
+#: Words handed to a thread at a time.
+WORDS_AT_ONCE = 512
 
 
 def _merges(pieces: dict[str, float]) -> list[tuple[str, str]]:
@@ -63,32 +69,75 @@ def rebuild(model: bytes) -> Tokenizer:
     return made
 
 
-class PieceBytes:
-    """Decodes ids by joining the bytes of their pieces, to compare with the encoded text."""
+class PieceEncoder:
+    """Encodes columns of texts and tells which ones their pieces spell out exactly."""
 
     def __init__(self, model: bytes):
         proto = protobuf.ModelProto.FromString(model)
-        self.bytes = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE
-                      else p.piece.replace(MARK, " ").encode() for p in proto.pieces]
-        self.prefix = b" " if proto.normalizer_spec.add_dummy_prefix else b""
-
-    def match(self, ids: list[int], text: str) -> bool:
-        whole = self.prefix + text.encode() if text else b""
-        return b"".join(map(self.bytes.__getitem__, ids)) == whole
+        spec = proto.normalizer_spec
+        self.tokenizer = rebuild(model)
+        self.nothing = pa.scalar("", pa.large_string())
+        self.prefix = pa.scalar(" ", pa.large_string()) if spec.add_dummy_prefix else self.nothing
+        self.bytes = pa.array([bytes([int(p.piece[3:5], 16)]) if p.type == BYTE
+                               else p.piece.replace(MARK, " ").encode() for p in proto.pieces],
+                              pa.large_binary())
+        self.by_word = not (self.tokenizer.pre_tokenizer is None or spec.precompiled_charsmap
+                            or spec.remove_extra_whitespaces)
+        if self.by_word:
+            # Words come with their own marker.
+            self.tokenizer.normalizer = normalizers.Replace(" ", MARK)
+
+    def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The ids of each text, and whether their bytes are the text's."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        marked = pc.if_else(pc.equal(texts, self.nothing), texts,
+                            pc.binary_join_element_wise(self.prefix, texts, self.nothing))
+        ids = self._from_words(marked) if self.by_word else self._lists(
+            [e.ids for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)])
+        spelled = self.bytes.take(ids.values)
+        ends = np.frombuffer(spelled.buffers()[1], np.int64)[ids.offsets.to_numpy()]
+        spelled = pa.Array.from_buffers(pa.large_binary(), len(ids),
+                                        [None, pa.py_buffer(ends), spelled.buffers()[2]])
+        return ids, pc.equal(spelled, marked.cast(pa.large_binary()))
+
+    @staticmethod
+    def _lists(ids: list[list[int]]) -> pa.Array:
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    def _from_words(self, texts: pa.Array) -> pa.Array:
+        """Ids of texts, each distinct word encoded once. A word begins with its spaces."""
+        data, rows = text_bytes(pc.replace_substring(texts, MARK, " "))
+        begins = data == ord(" ")
+        begins[1:] &= ~begins[:-1]
+        begins[rows[:-1][rows[:-1] < rows[1:]]] = True
+        starts = np.flatnonzero(begins)
+        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))),
+                                                 pa.py_buffer(data)).dictionary_encode()
+        of_texts = self._word_ids(words.dictionary.to_pylist()).take(words.indices)
+        ends = of_texts.offsets.to_numpy()[np.searchsorted(starts, rows)]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), of_texts.values)
+
+    def _word_ids(self, words: list[str]) -> pa.Array:
+        """Ids of each word."""
+        parts = [words[at:at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE)]
+        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        encoded = self.tokenizer.encode_batch(parts, is_pretokenized=True, add_special_tokens=False)
+        for part, found in zip(parts, encoded):
+            ids.append(np.array(found.ids, np.int32))
+            sizes.append(np.bincount(found.word_ids, minlength=len(part)))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
+                                        pa.array(np.concatenate(ids)))
 
 
 def _encoded_rows(model):
     def run(batches):
         os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
-        tokenizer, pieces = rebuild(model.value), PieceBytes(model.value)
+        encoder = PieceEncoder(model.value)
         for batch in batches:
             for first, count in row_slices(batch.column("text"), BATCH_BYTES):
                 part = batch.slice(first, count)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(ids, pa.list_(pa.int32())),
-                     pa.array(list(map(pieces.match, ids, texts)), pa.bool_())], ["id", "pieces", "exact"])
+                ids, exact = encoder.encode(part.column("text"))
+                yield pa.RecordBatch.from_arrays([part.column("id"), ids, exact], ["id", "pieces", "exact"])
     return run
 
 

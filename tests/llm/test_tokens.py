@@ -4,12 +4,13 @@ import json
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as protobuf
 from tokenizers import Tokenizer
 
-from logscreen.llm.pieces import decode_texts, encode_texts, rebuild
+from logscreen.llm.pieces import PieceEncoder, decode_texts, encode_texts
 from logscreen.llm.token_counts import TokenCounter, token_counts
 
 
@@ -60,20 +61,23 @@ def test_pieces_match_library_and_decode(spark):
     assert all(decoded[i] == (t or "") for i, t in enumerate([None, *texts]) if rows[i].exact)
 
 
-def test_unigram_model_matches_library():
-    """A tiny unigram model whose pieces and scores are set by hand."""
+@pytest.mark.parametrize("across_words", [False, True])
+def test_unigram_model_matches_library(across_words):
+    """A tiny unigram model whose pieces and scores are set by hand; one may reach over two words."""
     model = protobuf.ModelProto()
     pieces = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3)]
     pieces += [(f"<0x{b:02X}>", 0, 6) for b in range(256)]
     pieces += [("▁", -2, 1), ("a", -3, 1), ("b", -3.5, 1), ("ab", -4, 1), ("▁a", -4.2, 1), ("ba", -5.1, 1),
-               ("▁ab", -6.5, 1), ("aba", -6.9, 1)]
+               ("▁ab", -6.5, 1), ("aba", -6.9, 1)] + [("a▁b", -3.1, 1)] * across_words
     for piece, score, kind in pieces:
         model.pieces.add(piece=piece, score=score, type=kind)
     model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, True
     model.normalizer_spec.name = "identity"
     model.normalizer_spec.remove_extra_whitespaces = False
     library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
-    made = rebuild(model.SerializeToString())
     rng = random.Random(1)
-    for text in ["", "é"] + ["".join(rng.choice("aab cé") for _ in range(12)) for _ in range(200)]:
-        assert made.encode(text, add_special_tokens=False).ids == library.encode(text), text
+    texts = ["", "é", None] + ["".join(rng.choice("aab cé") for _ in range(12)) for _ in range(200)]
+    encoder = PieceEncoder(model.SerializeToString())
+    ids, exact = encoder.encode(pa.array(texts))
+    assert encoder.by_word != across_words
+    assert ids.to_pylist() == [library.encode(t or "") for t in texts] and all(exact.to_pylist())
