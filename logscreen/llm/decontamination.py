@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from logscreen.llm.fm_index import FMIndex, ranges
 from logscreen.llm.hashing import ALPHANUMERIC, Words, hash_words, row_slices
+from logscreen.llm.workers import releasing
 
 WINDOW_WORDS = 13
 #: Bytes of document text in one index.
@@ -156,7 +157,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_column: st
     items = benchmark.select(F.col(item_column).cast("string"), F.col(item_text_column))
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    found = texts.mapInArrow(_search(_blocks(items)),
+    found = texts.mapInArrow(releasing(_search(_blocks(items))),
                              f"id {kind}, n_words long, n_hit long, items array<string>, "
                              "spans array<struct<start: long, end: long>>")
     return (found.withColumnRenamed("id", id_column)

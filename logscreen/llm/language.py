@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscreen.llm.hashing import row_slices, text_bytes
+from logscreen.llm.workers import releasing
 
 LONGEST_GRAM = 3
 FEATURES = 1 << 14
@@ -95,7 +96,7 @@ def train(labelled: DataFrame, per_language: int = 400, id_column: str = "doc_id
     shares = (rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
               .select("lang", (per_language / F.col("count")).alias("share")))
     sample = (rows.join(F.broadcast(shares), "lang").where("draw < share").select("text", "lang", "draw")
-              .mapInArrow(_feature_rows, "lang string, draw double, found binary").collect())
+              .mapInArrow(releasing(_feature_rows), "lang string, draw double, found binary").collect())
     # Landmarks come first: take the languages in turn.
     turn: dict[str, int] = {}
     order = []
@@ -140,5 +141,5 @@ def predict_language(documents: DataFrame, model: LanguageModel, id_column: str
                              letters.alias("has_letter"))
     kind = texts.schema["id"].dataType.simpleString()
     sent = documents.sparkSession.sparkContext.broadcast(model)
-    return (texts.mapInArrow(_predicted_rows(sent), f"id {kind}, lang_pred string, score double")
+    return (texts.mapInArrow(releasing(_predicted_rows(sent)), f"id {kind}, lang_pred string, score double")
             .withColumnRenamed("id", id_column))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscreen.llm.cuckoo import CuckooFilter
+from logscreen.llm.workers import releasing
 from logscreen.operators.shared import SharedTables
 
 MIN_CHARACTERS = 40
@@ -61,7 +62,7 @@ def line_references(documents: DataFrame, id_column: str = "doc_id",
     """The long lines of each document, once each: ``(key, doc)``."""
     texts = documents.select(F.col(id_column).cast("long").alias("doc"),
                              F.col(text_column).alias("text"))
-    return texts.where("doc is not null").mapInArrow(_reference_rows, "key binary, doc long")
+    return texts.where("doc is not null").mapInArrow(releasing(_reference_rows), "key binary, doc long")
 
 
 def add_references(index: DataFrame, references: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def build_filters(repeated: DataFrame) -> tuple[DataFrame, int]:
     """Cuckoo filters of the repeated keys ``(shard, filter)`` and the number of shards."""
     shards = repeated.count() // (SHARD_KEYS // 2) + 1
     keys = repeated.select("key", _shard(F.col("key"), shards).alias("shard"))
-    return keys.repartition("shard").mapInArrow(_filter_rows, "shard int, filter binary"), shards
+    return keys.repartition("shard").mapInArrow(releasing(_filter_rows), "shard int, filter binary"), shards
 
 
 def _shard(key, shards: int):
@@ -144,7 +145,7 @@ def _candidates(index: DataFrame, repeated: DataFrame) -> DataFrame:
         return index
     sent = index.sparkSession.sparkContext.broadcast([tuple(r) for r in filters.collect()])
     return (index.select("key", "doc", _shard(F.col("key"), shards).alias("shard"))
-            .mapInArrow(_passing(sent), "key binary, doc long, shard int").drop("shard"))
+            .mapInArrow(releasing(_passing(sent)), "key binary, doc long, shard int").drop("shard"))
 
 
 def _kept_rows(batches):
@@ -186,5 +187,5 @@ def drop_repeated_lines(documents: DataFrame, index: DataFrame | None = None,
                              F.struct(id_column, *carry).alias("carried"))
     kind = texts.schema["carried"].dataType.simpleString()
     return (texts.join(drops, F.col("id") == F.col("doc"), "left").select("carried", "text", "repeated")
-            .mapInArrow(_kept_rows, f"carried {kind}, kept string, n_lines long, n_dropped long")
+            .mapInArrow(releasing(_kept_rows), f"carried {kind}, kept string, n_lines long, n_dropped long")
             .select("carried.*", F.col("kept").alias(text_column), "n_lines", "n_dropped"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from logscreen.llm.components import connected_components
 from logscreen.llm.hashing import SPACED, Words, hash_words, mix, row_slices
+from logscreen.llm.workers import releasing
 from logscreen.operators.shared import SharedTables
 
 SHINGLE_WORDS = 5
@@ -30,6 +31,8 @@ MIN_SIMILARITY_PERCENT = 75
 ORDERS = 64
 ROWS_PER_BAND = 4
 MAP_WORDS = 8
+#: Bytes of text hashed at a time.
+SLICE_BYTES = 1 << 20
 
 _rng = np.random.default_rng(75)
 _FLIPS = _rng.integers(0, 1 << 32, (ORDERS, 1), dtype=np.uint32)
@@ -76,7 +79,7 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
 def _signature_rows(batches):
     none = np.zeros(0, np.int64)
     for batch in batches:
-        for first, count in row_slices(batch.column("text"), 1 << 22):
+        for first, count in row_slices(batch.column("text"), SLICE_BYTES):
             part = batch.slice(first, count)
             words = hash_words(part.column("text"), SPACED)
             sizes, digests, bands = [], [], []
@@ -93,7 +96,7 @@ def _signature_rows(batches):
 
 def _set_rows(batches):
     for batch in batches:
-        for first, count in row_slices(batch.column("text"), 1 << 22):
+        for first, count in row_slices(batch.column("text"), SLICE_BYTES):
             part = batch.slice(first, count)
             words = hash_words(part.column("text"), SPACED)
             sets = [_shingles(words, row).view(np.int64) for row in range(count)]
@@ -124,7 +127,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id",
     texts = documents.select(F.col(id_column).cast("long").alias("id"),
                              F.col(text_column).alias("text"))
     with SharedTables(documents.sparkSession) as tables:
-        signed = texts.mapInArrow(_signature_rows,
+        signed = texts.mapInArrow(releasing(_signature_rows),
                                   "id long, n_shingles long, digest binary, bands array<long>")
         signed = tables.save(signed)
         filled = signed.where("n_shingles > 0 and id is not null")
@@ -151,7 +154,7 @@ def _links(texts: DataFrame, classes: DataFrame, tables: SharedTables) -> DataFr
     members = tables.save(members.join(shared.where("size > 1"), "bucket"))
     pairs = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
     sets = tables.save(texts.join(members.select("id").distinct(), "id", "left_semi")
-                       .dropDuplicates(["id"]).mapInArrow(_set_rows, "id long, shingles array<long>"))
+                       .dropDuplicates(["id"]).mapInArrow(releasing(_set_rows), "id long, shingles array<long>"))
     links = tables.save(_confirmed(pairs, sets))
     groups = connected_components(links)
     placed = (members.where("size > 2").join(groups, F.col("id") == F.col("node"), "left")

@@ -20,6 +20,7 @@ from sentencepiece import sentencepiece_model_pb2 as protobuf
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from logscreen.llm.hashing import row_slices, text_bytes
+from logscreen.llm.workers import releasing
 
 MARK = "▁"
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
@@ -27,7 +28,8 @@ UNIGRAM, BPE = 1, 2
 #: Text encoded at a time, and the threads for it. Every thread keeps memory of its own.
 BATCH_BYTES = 1 << 21
 THREADS = 2
-#: Words handed to a thread at a time.
+#: Distinct words encoded by one call, and how many of them a thread takes at a time.
+CALL_WORDS = 8192
 WORDS_AT_ONCE = 512
 
 
@@ -119,12 +121,14 @@ class PieceEncoder:
 
     def _word_ids(self, words: list[str]) -> pa.Array:
         """Ids of each word."""
-        parts = [words[at:at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE)]
         ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        encoded = self.tokenizer.encode_batch(parts, is_pretokenized=True, add_special_tokens=False)
-        for part, found in zip(parts, encoded):
-            ids.append(np.array(found.ids, np.int32))
-            sizes.append(np.bincount(found.word_ids, minlength=len(part)))
+        for first in range(0, len(words), CALL_WORDS):
+            some = words[first:first + CALL_WORDS]
+            parts = [some[at:at + WORDS_AT_ONCE] for at in range(0, len(some), WORDS_AT_ONCE)]
+            encoded = self.tokenizer.encode_batch(parts, is_pretokenized=True, add_special_tokens=False)
+            for part, found in zip(parts, encoded):
+                ids.append(np.array(found.ids, np.int32))
+                sizes.append(np.bincount(found.word_ids, minlength=len(part)))
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
                                         pa.array(np.concatenate(ids)))
 
@@ -170,7 +174,7 @@ def encode_texts(documents: DataFrame, model_file: str, id_column: str = "doc_id
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return (texts.mapInArrow(_encoded_rows(_sent(documents, model_file)),
+    return (texts.mapInArrow(releasing(_encoded_rows(_sent(documents, model_file))),
                              f"id {kind}, pieces array<int>, exact boolean")
             .select(F.col("id").alias(id_column), "pieces", F.size("pieces").alias("n_pieces"), "exact"))
 
@@ -180,5 +184,5 @@ def decode_texts(encoded: DataFrame, model_file: str, id_column: str = "doc_id",
     """Texts of piece ids: ``(id, text)``. Null and empty lists give empty texts."""
     rows = encoded.select(F.col(id_column).alias("id"), F.col(pieces_column).alias("pieces"))
     kind = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInArrow(_decoded_rows(_sent(encoded, model_file)), f"id {kind}, text string")
+    return (rows.mapInArrow(releasing(_decoded_rows(_sent(encoded, model_file))), f"id {kind}, text string")
             .withColumnRenamed("id", id_column))
