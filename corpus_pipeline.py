@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscreen.llm.decontamination import benchmark_passages
-from logscreen.llm.language import UNDETERMINED, predict_language, train
+from logscreen.llm.language import UNDETERMINED, has_letter, predict_language, train
 from logscreen.llm.line_dedup import drop_repeated_lines
 from logscreen.llm.near_duplicates import near_duplicates
 from logscreen.llm.pieces import encode_texts
@@ -30,8 +30,15 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
-    found = predict_language(docs, train(docs))
+    """Drop documents whose language cannot be told from their text.
+
+    Without any labelled document the model knows no language. That says nothing
+    about the texts, so all with a letter stay.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(has_letter("text"))
+    found = predict_language(docs, model)
     return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
 
 

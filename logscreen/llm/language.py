@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscreen.llm.hashing import row_slices, text_bytes
@@ -128,6 +128,11 @@ def _predicted_rows(model):
     return run
 
 
+def has_letter(text_column: str = "text") -> Column:
+    """Whether a text has a letter of any script. The language of others cannot be told."""
+    return F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
+
+
 def predict_language(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """The language of each whole text: ``(id, lang_pred, score)``, with a score from 0 to 1.
@@ -136,9 +141,8 @@ def predict_language(documents: DataFrame, model: LanguageModel, id_column: str
     everything if the model knows no language. Repeated rows each get a row.
     Other columns are ignored.
     """
-    letters = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                             letters.alias("has_letter"))
+                             has_letter(text_column).alias("has_letter"))
     kind = texts.schema["id"].dataType.simpleString()
     sent = documents.sparkSession.sparkContext.broadcast(model)
     return (texts.mapInArrow(releasing(_predicted_rows(sent)), f"id {kind}, lang_pred string, score double")

@@ -26,3 +26,10 @@ def test_stages(spark, scratch_dir):
     found = decode_texts(corpus_pipeline.run(spark, scratch_dir), vocabulary_file("piece_bpe_32k.model"))
     left = {r.doc_id: r.text for r in found.collect()}
     assert left == {2: copied} | {i: texts[i].split("\n")[0] for i in range(5, 10)} | {10: texts[10]}
+
+
+def test_unlabelled_corpus_is_kept(spark):
+    docs = spark.createDataFrame([(1, "nota bari", None), (2, "12 34", None), (3, None, None), (4, "日本語", None)],
+                                 "doc_id long, text string, lang string")
+    left = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(r.doc_id for r in left.collect()) == [1, 4]
