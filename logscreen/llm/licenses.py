@@ -1,9 +1,9 @@
 """Find license notices in documents, also reworded or damaged ones.
 
-Every run of three words of a template has a hash; winnowing keeps the smallest
-of each three neighbouring hashes as fingerprints. An inverted index of them
-picks the templates and places to compare. There, a banded alignment of words
-tells how much of the template is present and where it begins and ends.
+Every run of two words of a template has a hash; of two neighbouring ones,
+winnowing keeps the smaller as a fingerprint. An inverted index of them picks
+the templates and places to compare. At each place, a banded alignment of words tells how much of the
+template is present and where it begins and ends.
 """
 
 from __future__ import annotations
@@ -17,6 +17,19 @@ from pyspark.sql import functions as F
 
 from logscreen.llm.hashing import ALPHANUMERIC, Words, hash_words, mix, row_slices
 
+_GNU = (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+        ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+        ("AGPL-3.0", "Affero General", "3"))
+_GNU_HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+               "Public License as published by the Free Software Foundation, either version {} of the License, or "
+               "(at your option) any later version.")
+_CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-SA", "Attribution-Share Alike"),
+                     ("BY-ND", "Attribution-NoDerivatives"), ("BY-ND", "Attribution-NoDerivs"),
+                     ("BY-NC", "Attribution-NonCommercial"), ("BY-NC", "Attribution-Non-Commercial"),
+                     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivs"))
+
 #: Public license notices, by SPDX identifier.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -35,10 +48,34 @@ NOTICES = (
                      "International License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
+    ("BSD", "Licensed under the BSD License."),
+    ("MIT", "Licensed under the MIT License."),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+            "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+            "copies."),
+    *((f"MPL-{version}", notice.format(version)) for version in ("1.1", "2.0") for notice in (
+        "Licensed under the Mozilla Public License, version {}.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. {}.")),
+    *((name, f"Licensed under the GNU {kind} Public License, version {version}.") for name, kind, version in _GNU),
+    *((name, _GNU_HEADER.format("library" if name[0] == "L" else "program", kind, version))
+      for name, kind, version in _GNU if name != "GPL-3.0"),
+    *((f"CC-{short}-{version}", notice) for short, kind in _CREATIVE_COMMONS for version in ("3.0", "4.0")
+      for notice in (f"Licensed under CC {short} {version}.",
+                     f"This work is licensed under a Creative Commons {kind} {version} "
+                     f"{'International' if version == '4.0' else 'Unported'} License.")),
 )
 
-GRAM_WORDS = 3
-WINDOW = 3
+#: Words that name a license or version. A match has all those of its template, in order.
+NAMES = "apache mit bsd isc mozilla gnu cc attribution"
+VERSIONS = "1 2 3 4 5 6 7 8 9"
+#: Pairs of words that make it another license. A match has those of its template and no others.
+VARIANTS = ("gnu lesser", "gnu library", "gnu affero", "by sa", "by nd", "by nc", "nc sa", "nc nd",
+            *(f"{a} {b}" for a in ("attribution", "noncommercial", "commercial")
+              for b in ("sharealike", "share", "noderivatives", "noderivs", "no", "noncommercial", "non")))
+
+GRAM_WORDS = 2
+WINDOW = 2
 BAND = 6
 MIN_COVERAGE = 0.8
 MATCHES = "array<struct<license: string, coverage: double, start: long, end: long>>"
@@ -62,26 +99,40 @@ def winnow(grams: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
+def _hashes(text: str) -> np.ndarray:
+    return hash_words(pa.array([text], pa.large_string()), ALPHANUMERIC).hashes
+
+
 class TemplateIndex:
     """Fingerprints of all templates, sorted, with their template and position."""
 
     def __init__(self, templates: Sequence[tuple[str, str]]):
         self.names = [name for name, _ in templates]
-        words = hash_words(pa.array([t for _, t in templates], pa.large_string()), ALPHANUMERIC)
-        self.words = [words.hashes[a:b] for a, b in zip(words.rows, words.rows[1:])]
-        found = [(int(_grams(own)[at]), i, int(at)) for i, own in enumerate(self.words)
-                 for at in winnow(_grams(own))]
-        found.sort()
+        self.words = [_hashes(text) for _, text in templates]
+        self.variants = np.concatenate([_grams(_hashes(pair)) for pair in VARIANTS])
+        named = _hashes(NAMES)
+        self.naming = np.concatenate([named, _hashes(VERSIONS)])
+        found = sorted((int(_grams(own)[at]), i, int(at)) for i, own in enumerate(self.words)
+                       for at in winnow(_grams(own)))
         self.hashes = np.array([h for h, _, _ in found], np.uint64)
         self.entries = [(i, at) for _, i, at in found]
 
-    def candidates(self, grams: np.ndarray) -> list[tuple[int, int, int]]:
-        """``(gram, template, place of the template's first word)`` for each shared fingerprint."""
-        low = np.searchsorted(self.hashes, grams)
-        high = np.searchsorted(self.hashes, grams, "right")
+    def candidates(self, words: np.ndarray) -> list[tuple[int, int, int]]:
+        """``(word, template, place of the template's first word)`` for each shared fingerprint."""
+        own = _grams(words)
+        low, high = np.searchsorted(self.hashes, own), np.searchsorted(self.hashes, own, "right")
         return [(g, self.entries[e][0], g - self.entries[e][1])
                 for g in np.flatnonzero(high > low).tolist() for e in range(low[g], high[g])]
 
+    def same_license(self, template: int, words: np.ndarray) -> bool:
+        """Whether matched words name the template's license and version, and no variant of it."""
+        own = self.words[template]
+        rest = iter(words[np.isin(words, self.naming)].tolist())
+        if not all(name in rest for name in own[np.isin(own, self.naming)].tolist()):
+            return False
+        ours, theirs = ({*np.intersect1d(_grams(x), self.variants).tolist()} for x in (own, words))
+        return ours == theirs
+
 
 def align(template: np.ndarray, words: np.ndarray, place: int) -> tuple[float, int, int]:
     """Align a template near ``place``, at most ``BAND`` words off.
@@ -107,23 +158,29 @@ def align(template: np.ndarray, words: np.ndarray, place: int) -> tuple[float, i
                 cell = max(cell, (row[-1][0] - 1, *row[-1][1:]))
             row.append(cell if cell[0] > 0 else (0, 0, 0, 0))
         above = row
-        best = max(best, max(row))
+        # Of equal matches, the one at the given place counts.
+        top = max(row)
+        top = row[BAND] if row[BAND][:2] == top[:2] else top
+        best = top if top[:2] > best[:2] else best
     return best[1] / len(template), best[2], best[3]
 
 
 def _matches(words: Words, row: int, hits, index: TemplateIndex) -> list[dict]:
-    """Matches in one text, without those inside a longer match."""
-    first, end = words.rows[row], words.rows[row + 1]
-    found, seen = set(), {}
-    for template, place in sorted({(t, p) for _, t, p in hits}):
-        if place - seen.get(template, -BAND - 1) > BAND:
-            seen[template] = place
-            coverage, a, b = align(index.words[template], words.hashes[first:end], place - first)
-            if coverage >= MIN_COVERAGE:
-                found.add((a, b, coverage, index.names[template]))
+    """Matches in one text: the longest of each license, unless another license there is covered better."""
+    own = words.hashes[words.rows[row]:words.rows[row + 1]]
+    first, found = words.rows[row], set()
+    for template, place in sorted({(t, int(p - first)) for _, t, p in hits}):
+        wanted = index.words[template]
+        near = set(own[max(place - BAND, 0):max(place + len(wanted) + BAND, 0)].tolist())
+        if sum(word in near for word in wanted.tolist()) / len(wanted) < MIN_COVERAGE:
+            continue
+        coverage, a, b = align(wanted, own, place)
+        if coverage >= MIN_COVERAGE and index.same_license(template, own[a:b + 1]):
+            found.add((a, b, coverage, index.names[template]))
     kept = []
     for a, b, coverage, name in sorted(found, key=lambda m: (m[0] - m[1], -m[2], m)):
-        if not any(x <= a and b <= y for x, y, _, _ in kept):
+        if not (any(x <= b and a <= y and name == other for x, y, _, other in kept)
+                or any(x <= b and a <= y and name != other and more > coverage for x, y, more, other in found)):
             kept.append((a, b, coverage, name))
     base = words.offsets[row]
     text = words.data[base:words.offsets[row + 1]]
@@ -141,7 +198,7 @@ def _scanned_rows(templates):
                 part = batch.slice(first, count)
                 words = hash_words(part.column("text"), ALPHANUMERIC)
                 hits: dict[int, list] = {}
-                for hit in index.candidates(_grams(words.hashes)):
+                for hit in index.candidates(words.hashes):
                     hits.setdefault(int(np.searchsorted(words.rows, hit[0], "right")) - 1, []).append(hit)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array([_matches(words, r, hits[r], index) if r in hits else []
@@ -154,7 +211,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[tuple[str, str]] = N
     """License notices in each whole text: ``(id, licenses)``.
 
     ``licenses`` lists, in text order, the license, the share of its template's
-    words found (0.8 at least), and the matched characters ``[start, end)``.
+    words found (0.8 at least), and the matched characters ``[start, end)``. Words
+    that name the license and its version must be among them.
     Templates need three words or more. Null and empty texts have no matches.
     Repeated rows each get a row. Other columns are ignored.
     """

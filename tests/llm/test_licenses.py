@@ -27,3 +27,21 @@ def test_finds_notices(spark):
             part = texts[row.doc_id][match.start:match.end].lower().rstrip(".")
             assert match.coverage < 1 or part in [n.lower().rstrip(".") for _, n in NOTICES]
     assert scan_licenses(frame.limit(0)).count() == 0
+
+
+def found_licenses(spark, texts):
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    return [[m.license for m in r.licenses] for r in scan_licenses(frame).orderBy("doc_id").collect()]
+
+
+def test_tells_similar_licenses_apart(spark):
+    header = NOTICES[5][1]
+    cases = {header.replace("version 3", "version 2"): ["GPL-2.0"],
+             header.replace("version 3", "version 2").replace("program", "library"): ["GPL-2.0"],
+             "licensed under the GNU Lesser General Public License, version 3": ["LGPL-3.0"],
+             "licensed under the GNU Affero General Public License, version 3": ["AGPL-3.0"],
+             "licensed under the Mozilla Public License, version 2.0": ["MPL-2.0"],
+             "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"], "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+             "Released under the ISC License": ["ISC"], "Licensed under the Apache License, Version 1.1": [],
+             "Licensed under the MIT License or the Apache License, Version 2.0": ["Apache-2.0", "MIT"]}
+    assert [sorted(x) for x in found_licenses(spark, cases)] == list(cases.values())
