@@ -1,8 +1,9 @@
 """Find license notices in documents, also reworded or damaged ones.
 
-Every run of two words of a template has a hash; of two neighbouring ones,
-winnowing keeps the smaller as a fingerprint. An inverted index of them picks
-the templates and places to compare. At each place, a banded alignment of words tells how much of the
+Words that name a license must be present, so an inverted index of them picks
+the templates and places to compare. Templates without such words are found by
+runs of two words: of two neighbouring hashes, winnowing keeps the smaller as a
+fingerprint. At each place, a banded alignment of words tells how much of the
 template is present and where it begins and ends.
 """
 
@@ -104,7 +105,7 @@ def _hashes(text: str) -> np.ndarray:
 
 
 class TemplateIndex:
-    """Fingerprints of all templates, sorted, with their template and position."""
+    """Names and fingerprints of all templates, sorted, with their template and position."""
 
     def __init__(self, templates: Sequence[tuple[str, str]]):
         self.names = [name for name, _ in templates]
@@ -112,17 +113,26 @@ class TemplateIndex:
         self.variants = np.concatenate([_grams(_hashes(pair)) for pair in VARIANTS])
         named = _hashes(NAMES)
         self.naming = np.concatenate([named, _hashes(VERSIONS)])
-        found = sorted((int(_grams(own)[at]), i, int(at)) for i, own in enumerate(self.words)
-                       for at in winnow(_grams(own)))
-        self.hashes = np.array([h for h, _, _ in found], np.uint64)
-        self.entries = [(i, at) for _, i, at in found]
+        single, runs = [], []
+        for i, own in enumerate(self.words):
+            places = np.flatnonzero(np.isin(own, named)).tolist()
+            single += [(int(own[at]), i, at) for at in places]
+            if not places:
+                # Up to five words may leave only one shared pair, so all pairs count.
+                grams = _grams(own)
+                kept = winnow(grams) if len(own) > 5 else np.arange(len(grams))
+                runs += [(int(grams[at]), i, int(at)) for at in kept]
+        self.tables = [(np.array([h for h, _, _ in found], np.uint64), [(i, at) for _, i, at in found])
+                       for found in (sorted(single), sorted(runs))]
 
     def candidates(self, words: np.ndarray) -> list[tuple[int, int, int]]:
-        """``(word, template, place of the template's first word)`` for each shared fingerprint."""
-        own = _grams(words)
-        low, high = np.searchsorted(self.hashes, own), np.searchsorted(self.hashes, own, "right")
-        return [(g, self.entries[e][0], g - self.entries[e][1])
-                for g in np.flatnonzero(high > low).tolist() for e in range(low[g], high[g])]
+        """``(word, template, place of the template's first word)`` for each shared name or fingerprint."""
+        found = []
+        for (hashes, entries), own in zip(self.tables, (words, _grams(words))):
+            low, high = np.searchsorted(hashes, own), np.searchsorted(hashes, own, "right")
+            found += [(g, entries[e][0], g - entries[e][1])
+                      for g in np.flatnonzero(high > low).tolist() for e in range(low[g], high[g])]
+        return found
 
     def same_license(self, template: int, words: np.ndarray) -> bool:
         """Whether matched words name the template's license and version, and no variant of it."""

@@ -45,3 +45,9 @@ def test_tells_similar_licenses_apart(spark):
              "Released under the ISC License": ["ISC"], "Licensed under the Apache License, Version 1.1": [],
              "Licensed under the MIT License or the Apache License, Version 2.0": ["Apache-2.0", "MIT"]}
     assert [sorted(x) for x in found_licenses(spark, cases)] == list(cases.values())
+
+
+def test_finds_short_notices_wherever_they_stand(spark):
+    texts = ["under the Apache License, Version 2.0", "Released under an MIT License",
+             "Released under the MIT License. Released under the MIT License."]
+    assert found_licenses(spark, texts) == [["Apache-2.0"], ["MIT"], ["MIT", "MIT"]]
