@@ -44,3 +44,18 @@ def test_few_rows(spark):
     frame = spark.createDataFrame([(0, [1.0])], "vec_id long, embedding array<float>")
     assert top_products.top_products(frame, F.lit(True)).count() == 0
     assert top_products.top_products(frame.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("largest", [2e5, 1e7, 1e30, 1e307])
+def test_large_components(spark, largest):
+    rng = random.Random(4)
+    rows = [(i, [rng.gauss(0, 1) * rng.choice([1, largest]) for _ in range(5)]) for i in range(400)]
+    rows += [(i, [largest, 1.0, -largest, float(i % 3), 0.5]) for i in range(400, 440)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_products.top_products(frame, F.col("vec_id") % 10 == 0, k=7).collect()
+    exact = [(i, [math.floor(x) * 1024 if abs(x) > 2 ** 50 else math.floor(x * 1024) for x in v]) for i, v in rows]
+    expected = []
+    for q, own in exact[::10]:
+        best = sorted((-sum(a * b for a, b in zip(own, v)), i) for i, v in exact if i != q)[:7]
+        expected += [(q, n, i, -s if abs(s) < 1 << 63 else None) for n, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, found), key=lambda r: r[:2]) == expected
