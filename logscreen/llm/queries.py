@@ -18,6 +18,7 @@ from logscreen.llm.licenses import scan_licenses
 from logscreen.llm.line_dedup import drop_repeated_lines
 from logscreen.llm.near_duplicates import near_duplicates
 from logscreen.llm.pieces import encode_texts
+from logscreen.llm.repeated_passages import remove_repeated_passages
 from logscreen.llm.sharding import balance_shards
 from logscreen.llm.token_counts import token_counts
 from logscreen.llm.top_products import top_products
@@ -90,3 +91,10 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     dealt = balance_shards(_table(spark, tables_dir, "documents"))
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and passages removed from each document as repeated, with a checksum of the bytes that are left."""
+    left = remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
