@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscreen.llm.collocations import top_phrases
 from logscreen.llm.decontamination import benchmark_passages
 from logscreen.llm.language import predict_language, train
 from logscreen.llm.licenses import scan_licenses
@@ -23,6 +24,7 @@ from logscreen.llm.sharding import balance_shards
 from logscreen.llm.token_counts import token_counts
 from logscreen.llm.top_products import top_products
 from logscreen.llm.url_filter import judge_urls
+from logscreen.llm.whitening import whiten
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -98,3 +100,13 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     left = remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return top_phrases(_table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's sixteen strongest components, uncorrelated and of unit variance."""
+    return whiten(_table(spark, tables_dir, "embeddings"))
