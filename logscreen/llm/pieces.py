@@ -65,14 +65,17 @@ def rebuild(model: bytes) -> Tokenizer:
     if not any(MARK in piece.lstrip(MARK) for piece in normal):
         # No piece reaches over the start of a word, so words can be encoded by themselves.
         made.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}*[^{MARK}]+|{MARK}+"), "isolated")
-    made.decoder = decoders.Sequence(
-        [decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()]
-        + ([decoders.Strip(" ", 1, 0)] if spec.add_dummy_prefix else []))
+    made.decoder = _decoder(spec.add_dummy_prefix)
     return made
 
 
+def _decoder(strip_prefix: bool) -> decoders.Decoder:
+    return decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()]
+                             + [decoders.Strip(" ", 1, 0)] * strip_prefix)
+
+
 class PieceEncoder:
-    """Encodes columns of texts and tells which ones their pieces spell out exactly."""
+    """Encodes columns of texts, decodes the ids again, and tells which texts come back unchanged."""
 
     def __init__(self, model: bytes):
         proto = protobuf.ModelProto.FromString(model)
@@ -80,34 +83,29 @@ class PieceEncoder:
         self.tokenizer = rebuild(model)
         self.nothing = pa.scalar("", pa.large_string())
         self.prefix = pa.scalar(" ", pa.large_string()) if spec.add_dummy_prefix else self.nothing
-        self.bytes = pa.array([bytes([int(p.piece[3:5], 16)]) if p.type == BYTE
-                               else p.piece.replace(MARK, " ").encode() for p in proto.pieces],
-                              pa.large_binary())
         self.by_word = not (self.tokenizer.pre_tokenizer is None or spec.precompiled_charsmap
                             or spec.remove_extra_whitespaces)
         if self.by_word:
-            # Words come with their own marker.
+            # Words come with their own marker, and keep its space when decoded.
             self.tokenizer.normalizer = normalizers.Replace(" ", MARK)
+            self.tokenizer.decoder = _decoder(False)
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """The ids of each text, and whether their bytes are the text's."""
+        """The ids of each text, and whether they decode to the text."""
         texts = texts.cast(pa.large_string()).fill_null("")
-        marked = pc.if_else(pc.equal(texts, self.nothing), texts,
-                            pc.binary_join_element_wise(self.prefix, texts, self.nothing))
-        ids = self._from_words(marked) if self.by_word else self._lists(
-            [e.ids for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)])
-        spelled = self.bytes.take(ids.values)
-        ends = np.frombuffer(spelled.buffers()[1], np.int64)[ids.offsets.to_numpy()]
-        spelled = pa.Array.from_buffers(pa.large_binary(), len(ids),
-                                        [None, pa.py_buffer(ends), spelled.buffers()[2]])
-        return ids, pc.equal(spelled, marked.cast(pa.large_binary()))
-
-    @staticmethod
-    def _lists(ids: list[list[int]]) -> pa.Array:
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    def _from_words(self, texts: pa.Array) -> pa.Array:
-        """Ids of texts, each distinct word encoded once. A word begins with its spaces."""
+        if self.by_word:
+            marked = pc.if_else(pc.equal(texts, self.nothing), texts,
+                                pc.binary_join_element_wise(self.prefix, texts, self.nothing))
+            ids, decoded = self._from_words(marked)
+            return ids, pc.equal(decoded, marked)
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return pa.array(ids, pa.list_(pa.int32())), pc.equal(self._decoded(ids), texts)
+
+    def _decoded(self, ids: list[list[int]]) -> pa.Array:
+        return pa.array(self.tokenizer.decode_batch(ids, skip_special_tokens=False), pa.large_string())
+
+    def _from_words(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Ids of texts and what these decode to, each distinct word once. A word begins with its spaces."""
         data, rows = text_bytes(pc.replace_substring(texts, MARK, " "))
         begins = data == ord(" ")
         begins[1:] &= ~begins[:-1]
@@ -115,22 +113,32 @@ class PieceEncoder:
         starts = np.flatnonzero(begins)
         words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))),
                                                  pa.py_buffer(data)).dictionary_encode()
-        of_texts = self._word_ids(words.dictionary.to_pylist()).take(words.indices)
-        ends = of_texts.offsets.to_numpy()[np.searchsorted(starts, rows)]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), of_texts.values)
-
-    def _word_ids(self, words: list[str]) -> pa.Array:
-        """Ids of each word."""
-        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        ids, decoded = self._each_word(words.dictionary.to_pylist())
+        of_texts, spelled, ends = ids.take(words.indices), decoded.take(words.indices), np.searchsorted(starts, rows)
+        ids = pa.ListArray.from_arrays(pa.array(of_texts.offsets.to_numpy()[ends], pa.int32()), of_texts.values)
+        _, places, letters = spelled.buffers()
+        places = np.frombuffer(places, np.int64)[ends] if len(starts) else np.zeros(len(rows), np.int64)
+        return ids, pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(places), letters or pa.py_buffer(b""))
+
+    def _each_word(self, words: list[str]) -> tuple[pa.Array, pa.Array]:
+        """Ids of each word, and the text they decode to: many words at once unless that changes any."""
+        ids, sizes, decoded = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [pa.array([], pa.large_string())]
         for first in range(0, len(words), CALL_WORDS):
             some = words[first:first + CALL_WORDS]
             parts = [some[at:at + WORDS_AT_ONCE] for at in range(0, len(some), WORDS_AT_ONCE)]
             encoded = self.tokenizer.encode_batch(parts, is_pretokenized=True, add_special_tokens=False)
-            for part, found in zip(parts, encoded):
+            together = self._decoded([found.ids for found in encoded]).to_pylist()
+            for part, found, text in zip(parts, encoded, together):
+                counts = np.bincount(found.word_ids, minlength=len(part))
                 ids.append(np.array(found.ids, np.int32))
-                sizes.append(np.bincount(found.word_ids, minlength=len(part)))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
-                                        pa.array(np.concatenate(ids)))
+                sizes.append(counts)
+                if text == "".join(part):
+                    decoded.append(pa.array(part, pa.large_string()))
+                else:
+                    ends = np.cumsum(counts).tolist()
+                    decoded.append(self._decoded([found.ids[a:b] for a, b in zip([0, *ends], ends)]))
+        return (pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
+                                         pa.array(np.concatenate(ids))), pa.concat_arrays(decoded))
 
 
 def _encoded_rows(model):
@@ -167,8 +175,8 @@ def encode_texts(documents: DataFrame, model_file: str, id_column: str = "doc_id
                  text_column: str = "text") -> DataFrame:
     """Piece ids of each whole text: ``(id, pieces, n_pieces, exact)``.
 
-    ``exact`` tells whether the pieces decode to the very same text; models that
-    normalise texts may change some. ``model_file`` is a local file that the
+    The ids are decoded again, and ``exact`` tells whether that gives the very same
+    text; models that normalise texts may change some. ``model_file`` is a local file that the
     driver reads. Null and empty texts have no pieces. Repeated rows each get a
     row. Other columns are ignored.
     """

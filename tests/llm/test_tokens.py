@@ -81,3 +81,32 @@ def test_unigram_model_matches_library(across_words):
     ids, exact = encoder.encode(pa.array(texts))
     assert encoder.by_word != across_words
     assert ids.to_pylist() == [library.encode(t or "") for t in texts] and all(exact.to_pylist())
+
+
+def test_pieces_of_odd_tables(spark):
+    path = vocabulary("piece_bpe_32k.model")
+    frame = spark.createDataFrame([(1, "two words", "x", 1), (1, "two words", "x", 1), (None, None, None, None), (2, "a▁b", "", 2)],
+                                  "doc_id long, text string, pieces string, exact int")
+    rows = encode_texts(frame, path).collect()
+    assert sorted((r.doc_id or 0, r.n_pieces > 0, r.exact) for r in rows) == [
+        (0, False, True), (1, True, True), (1, True, True), (2, True, False)]
+    assert encode_texts(frame.limit(0), path).count() == 0
+
+
+def test_exact_comes_from_decoding():
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as file:
+        encoder = PieceEncoder(file.read())
+    texts = pa.array(["plain words", "other words", ""])
+    assert encoder.encode(texts)[1].to_pylist() == [True] * 3
+    decode = encoder.tokenizer.decode_batch
+
+    class Broken:
+        """A made-up fault: the decoder loses the letter p."""
+        encode_batch = encoder.tokenizer.encode_batch
+
+        @staticmethod
+        def decode_batch(ids, **settings):
+            return [text.replace("p", "") for text in decode(ids, **settings)]
+
+    encoder.tokenizer = Broken
+    assert encoder.encode(texts)[1].to_pylist() == [False, True, True]
