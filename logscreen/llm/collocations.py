@@ -36,7 +36,7 @@ TOP = 2000
 KEPT_PERCENT = 80
 #: Phrases grown in one pass over the texts; their 64-bit hashes go to every task.
 BLOCK = 1 << 17
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 21
 
 _BREAKS = b".,;:!?\n\v\f\r"
 _TABLE = byte_table(b" \t" + _BREAKS)
@@ -88,8 +88,8 @@ def _word_rows(batches):
 def _counted(words: np.ndarray, phrases: np.ndarray, starts: np.ndarray, size: int) -> pa.RecordBatch:
     _, at, n = np.unique(phrases[starts], return_index=True, return_counts=True)
     columns = [pa.array((words[starts[at] + i] if i < size else np.zeros(len(at), np.uint64)).view(np.int64))
-               for i in range(MAX_WORDS)]
-    return pa.RecordBatch.from_arrays([*columns, pa.array(n)], [*"abcd", "n"])
+               for i in range(2 if size == 2 else MAX_WORDS)]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(n)], [*"abcd"[:len(columns)], "n"])
 
 
 def _pair_rows(batches):
@@ -114,13 +114,15 @@ def _longer_rows(sent):
     return run
 
 
-_COUNTS = "a long, b long, c long, d long, n long"
+_PAIR_COUNTS = "a long, b long, n long"
+_LONGER_COUNTS = "a long, b long, c long, d long, n long"
 
 
 def _phrases(rows: DataFrame) -> DataFrame:
     """Candidates ``(words, n)`` from partial counts."""
-    counts = rows.groupBy(*"abcd").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
-    return counts.select(F.filter(F.array(*"abcd"), lambda x: x != 0).alias("words"), "n")
+    words = rows.columns[:-1]
+    counts = rows.groupBy(*words).agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
+    return counts.select(F.filter(F.array(*words), lambda x: x != 0).alias("words"), "n")
 
 
 def _score(n, left, right):
@@ -193,7 +195,7 @@ def top_phrases(documents: DataFrame, text_column: str = "text", lang_column: st
                                                  F.sum("n").alias("n")))
         totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
         words = words.where(F.col("n") >= MIN_COUNT)
-        known = tables.save(_phrases(texts.mapInArrow(releasing(_pair_rows), _COUNTS))
+        known = tables.save(_phrases(texts.mapInArrow(releasing(_pair_rows), _PAIR_COUNTS))
                             .withColumn("grown", F.lit(False)))
         while True:
             judged = tables.save(_judged(known.select("words", "n"), words).join(known.select("words", "grown"), "words"))
@@ -207,7 +209,7 @@ def top_phrases(documents: DataFrame, text_column: str = "text", lang_column: st
             if not grown and not wanted:
                 break
             sent = spark.sparkContext.broadcast((_hashes(grown), _hashes(wanted)))
-            found = _phrases(texts.mapInArrow(releasing(_longer_rows(sent)), _COUNTS))
+            found = _phrases(texts.mapInArrow(releasing(_longer_rows(sent)), _LONGER_COUNTS))
             done = spark.createDataFrame(grown, "words array<long>").withColumn("now", F.lit(True))
             found = found.withColumn("grown", F.size("words") == MAX_WORDS)
             known = tables.save(known.unionByName(found).groupBy("words").agg(
