@@ -43,10 +43,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop long lines that many documents repeat, except from the latest one."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    left = drop_repeated_lines(docs, carry=others)
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Drop long lines that many documents repeat, except from the latest one. ``n_chars``, if there, follows."""
+    others = docs.select(F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")], F.lit(0)).alias("others"),
+                         "doc_id", "text")
+    left = drop_repeated_lines(others, carry=["others"]).select("doc_id", "text", "others.*")
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def unique_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,6 +43,34 @@ def merge_alerts(fraud_rows: DataFrame, suspicious_rows: DataFrame) -> DataFrame
     return fraud_rows.select(*ALERT_COLUMNS).unionByName(suspicious_rows.select(*ALERT_COLUMNS))
 
 
+ALERT_ID = "alert-id"
+
+
+def alert_records(alerts: DataFrame) -> DataFrame:
+    """Alerts as topic records: ``key`` the client, ``value`` the message, ``headers`` the alert's identity.
+
+    The identity depends on the alert alone, so an alert that is sent again has
+    the same one. Records without offset are identified by their window and count.
+    """
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in
+             ("type", "partition", "offset", "requests", "ip")]
+    times = [F.coalesce(F.unix_micros(c).cast("string"), F.lit("-")) for c in ("ts", "window_start")]
+    identity = F.sha2(F.concat_ws(" ", *times, *parts), 256)
+    return alerts.select(F.col("ip").alias("key"), F.col("message").alias("value"), F.array(
+        F.struct(F.lit(ALERT_ID).alias("key"), identity.cast("binary").alias("value"))).alias("headers"))
+
+
+def distinct_alerts(received: DataFrame) -> DataFrame:
+    """Records of the alert topic, read with their headers, without alerts that were sent again.
+
+    Records without an identity are all kept.
+    """
+    identity = F.filter("headers", lambda header: header["key"] == ALERT_ID)
+    identity = F.when(F.size(identity) > 0, F.hex(identity[0]["value"]))
+    own = F.concat_ws(" ", "topic", "partition", "offset") if "offset" in received.columns else F.uuid()
+    return (received.withColumn("_alert", F.coalesce(identity, own)).dropDuplicates(["_alert"]).drop("_alert"))
+
+
 def alert_feed(alerts: DataFrame) -> DataFrame:
     """Dashboard rows: ``time, type, ip, details`` plus the alert's coordinates."""
     details = F.when(F.col("type") == "FRAUD", F.lit(FEED_DETAILS["FRAUD"])) \

@@ -16,6 +16,7 @@ from logscreen.functions.clock import utc_date
 from logscreen.operators import access_log as AL
 from logscreen.operators import keying as K
 from logscreen.operators import metrics as M
+from logscreen.operators.alerts import alert_records
 from logscreen.plans import queries as Q
 from logscreen.sources import sinks
 from logscreen.sources.sinks import KafkaTopic
@@ -60,8 +61,7 @@ def detection_job(spark: SparkSession, tables_dir: str, out_dir: str,
     sinks.write_table(alerts.select(*Q.ALERT_COLUMNS), alerts_path)
     s.release()
     written = spark.read.parquet(alerts_path)
-    sinks.write_topic(written.select(F.col("ip").alias("key"), F.col("message").alias("value")),
-                      alert_topic or os.path.join(out_dir, "alert_topic"))
+    sinks.write_topic(alert_records(written), alert_topic or os.path.join(out_dir, "alert_topic"))
     sinks.write_audit_log(written, os.path.join(out_dir, "audit_log"))
     if not per_record:
         sinks.write_table(s.malformed.select("partition", "offset", "ts", "key", "value", "reason"),
@@ -82,7 +82,7 @@ def access_log_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
 def _publish_alerts(alerts: DataFrame, table: str, target: str | KafkaTopic) -> DataFrame:
     sinks.write_table(alerts, table)
     written = alerts.sparkSession.read.parquet(table)
-    sinks.write_topic(written.select(F.col("ip").alias("key"), F.col("message").alias("value")), target)
+    sinks.write_topic(alert_records(written), target)
     return written
 
 
@@ -114,15 +114,14 @@ def publish_log_files_job(spark: SparkSession, tables_dir: str,
                           target: str | KafkaTopic) -> DataFrame:
     """Publish the counted lines of landed log files, key null, in line order per file.
 
-    The lines are range-partitioned on ``(path, line_no)`` and sorted within
-    each output, so every file's lines leave in order and no file has to fit
-    one task.
+    A Kafka topic gets each file from one task. In a folder, the lines are
+    range-partitioned on ``(path, line_no)``, so no file has to fit one task there.
     """
     lines = Q.ingest_log_files(spark, tables_dir)
+    if isinstance(target, KafkaTopic):
+        sinks.publish_files(lines, target)
+        return lines
     n = max(1, spark.sparkContext.defaultParallelism)
     ordered = lines.repartitionByRange(n, "path", "line_no").sortWithinPartitions("path", "line_no")
-    if isinstance(target, KafkaTopic):
-        sinks.write_topic(ordered, target)
-        return ordered
     sinks.write_table(ordered.select("path", "line_no", "key", "value"), target)
     return spark.read.parquet(target)

@@ -8,11 +8,13 @@ alerts, audit lines, quarantine rows and metric documents.
 from logscreen.sources.files import (
     counted_landing_lines,
     file_ingest_summary,
+    lines_of,
     read_log_file_lines,
     read_log_lines,
 )
 from logscreen.sources.sinks import (
     KafkaTopic,
+    publish_files,
     write_audit_log,
     write_json_document,
     write_table,
@@ -33,6 +35,8 @@ __all__ = [
     "decode_tokens",
     "duplicate_deliveries",
     "file_ingest_summary",
+    "lines_of",
+    "publish_files",
     "read_landed_topic",
     "read_log_file_lines",
     "read_log_lines",

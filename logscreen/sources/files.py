@@ -10,7 +10,7 @@ file.
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlparse
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,29 +26,32 @@ def read_log_file_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_log_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def read_log_lines(spark: SparkSession, path: str | list[str], streaming: bool = False) -> DataFrame:
     """Read raw text log files into ``path, line_no, value, file_modified_at``.
 
     Files are split on line feeds only; blank lines, carriage returns and a
     leading byte-order mark stay in the text.
 
-    In batch, files are read split by split in parallel, so a large file is
-    not held by one task. Line numbers come from each split's line count:
-    the counts (one row per split, a partial aggregate) are prefixed per
-    file, joined back and added to the line's index inside its split. Spark
-    broadcasts the count table when its measured size allows (one row per
-    split keeps it small), and uses a shuffled join otherwise. The line reader drops a leading
-    byte-order mark, so it is put back on a file's first line after a
-    3-byte read of each file.
-
-    A stream reads each newly landed file whole, one file per row, and
-    splits it on the executors.
+    Files are read split by split in parallel, so a large file is not held by
+    one task. Line numbers come from each split's line count: the counts (one
+    row per split, a partial aggregate) are prefixed per file, joined back and
+    added to the line's index inside its split. Spark broadcasts the count table
+    when its measured size allows, and uses a shuffled join otherwise. The line
+    reader drops a leading byte-order mark. It is put back on the first line of
+    each file that has three bytes more than its lines.
+
+    With ``streaming``, the result is a stream of newly landed files, ``path,
+    file_modified_at``, whose text is not read. :func:`lines_of` reads the lines of
+    each of its micro-batches in the way described.
     """
     if streaming:
-        return _whole_file_lines(spark.readStream.text(path, wholetext=True))
+        columns = "path string, modificationTime timestamp, length bigint, content binary"
+        files = spark.readStream.format("binaryFile").schema(columns).option("maxFileAge", "36500d").load(path)
+        return files.select("path", F.col("modificationTime").alias("file_modified_at"))
     raw = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("file_modified_at"),
+        F.col("_metadata.file_size").alias("_file_bytes"),
         F.col("_metadata.file_block_start").alias("_split"),
         "value",
         # Rows of one split are read in order by one task, so the id's
@@ -56,60 +59,29 @@ def read_log_lines(spark: SparkSession, path: str, streaming: bool = False) -> D
         # The ids depend only on the scan's split layout, which the resolved
         # file listing fixes, so both uses below (and any task retry) agree.
         F.monotonically_increasing_id().alias("_row"))
-    splits = raw.groupBy("path", "_split").agg(F.count(F.lit(1)).alias("_lines"),
-                                               F.min("_row").alias("_first_row"))
-    earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = raw.groupBy("path", "_split").agg(
+        F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first_row"), F.first("_file_bytes").alias("_file_bytes"),
+        F.sum(F.octet_length("value") + 1).alias("_line_bytes"))
+    whole = Window.partitionBy("path")
+    earlier = whole.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    # The last line may lack its line feed, hence two bytes and not three.
     splits = splits.select("path", "_split", "_first_row",
-                           F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
-    numbered = raw.join(splits, ["path", "_split"]).select(
-        "path", (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
-        "value", "file_modified_at")
-    boms = _files_with_bom(raw.select("path").distinct())
-    return (numbered.join(boms, "path", "left")
-            .select("path", "line_no",
-                    F.when((F.col("line_no") == 1) & F.coalesce("bom", F.lit(False)),
-                           F.concat(F.lit("\ufeff"), F.col("value"))).otherwise(F.col("value"))
-                    .alias("value"),
-                    "file_modified_at"))
-
-
-def _whole_file_lines(files: DataFrame) -> DataFrame:
-    files = files.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("file_modified_at"),
-        F.col("value"),
-    )
-    files = files.where(F.col("value") != "")
-    # A trailing line feed ends the last line rather than starting a new one.
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = files.select(
-        "path", "file_modified_at",
-        F.posexplode(F.split(body, "\n")).alias("pos", "value"),
-    )
-    return lines.select(
-        "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value", "file_modified_at"
-    )
-
-
-def _first_bytes_are_bom(batches):
-    """For each file path, whether the file starts with the UTF-8 byte-order mark."""
-    import pandas as pd
-    from pyarrow import fs as pafs
-
-    for pdf in batches:
-        flags = []
-        for uri in pdf["path"]:
-            if uri.startswith("file:"):
-                filesystem, name = pafs.LocalFileSystem(), unquote(urlparse(uri).path)
-            else:
-                filesystem, name = pafs.FileSystem.from_uri(uri)
-            with filesystem.open_input_stream(name) as f:
-                flags.append(f.read(3) == b"\xef\xbb\xbf")
-        yield pd.DataFrame({"path": pdf["path"], "bom": flags})
-
-
-def _files_with_bom(paths: DataFrame) -> DataFrame:
-    return paths.mapInPandas(_first_bytes_are_bom, "path string, bom boolean")
+                           F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"),
+                           (F.col("_file_bytes") - F.sum("_line_bytes").over(whole) >= 2).alias("_marked"))
+    number = F.col("_before") + F.col("_row") - F.col("_first_row") + 1
+    return raw.join(splits, ["path", "_split"]).select(
+        "path", number.alias("line_no"),
+        F.when((number == 1) & F.col("_marked"), F.concat(F.lit("\ufeff"), F.col("value")))
+        .otherwise(F.col("value")).alias("value"), "file_modified_at")
+
+
+def lines_of(files: DataFrame) -> DataFrame:
+    """The lines of a few landed files, given by ``path``, as :func:`read_log_lines` reads them."""
+    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in files.select("path").distinct().collect()]
+    if not paths:
+        return files.select("path", F.lit(0).cast("bigint").alias("line_no"), F.lit("").alias("value"),
+                            "file_modified_at").where(F.lit(False))
+    return read_log_lines(files.sparkSession, paths)
 
 
 def counted_landing_lines(lines: DataFrame) -> DataFrame:

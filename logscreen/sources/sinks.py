@@ -17,19 +17,41 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class KafkaTopic:
+    """A topic to publish to. ``partitions`` tells how many it has, for records that must stay in order."""
+
     bootstrap_servers: str
     topic: str
+    partitions: int = 1
 
 
 def write_topic(records: DataFrame, target: str | KafkaTopic, mode: str = "errorifexists") -> None:
-    """Publish ``key, value`` rows to a topic target."""
-    rows = records.select(F.col("key").cast("string"), F.col("value").cast("string"))
+    """Publish ``key, value`` rows to a topic target; a Kafka topic also takes ``partition`` and ``headers``."""
+    rows = [F.col("key").cast("string"), F.col("value").cast("string")]
     if isinstance(target, KafkaTopic):
-        (rows.write.format("kafka")
-         .option("kafka.bootstrap.servers", target.bootstrap_servers)
+        (records.select(*rows, *[c for c in ("partition", "headers") if c in records.columns])
+         .write.format("kafka").option("kafka.bootstrap.servers", target.bootstrap_servers)
          .option("topic", target.topic).save())
     else:
-        rows.write.mode(mode).parquet(target)
+        records.select(*rows).write.mode(mode).parquet(target)
+
+
+def file_records(lines: DataFrame, partitions: int) -> DataFrame:
+    """Log-file lines as topic records: ``path, line_no, key, value, partition``, key null.
+
+    A topic keeps order only within a partition and for one writer. So every file
+    goes to one of the topic's ``partitions``, and one task sends its lines in order.
+    The sort spills to disk, so a file may be larger than memory. Landings of
+    one file follow each other.
+    """
+    order = ["path", *[c for c in ("file_modified_at",) if c in lines.columns], "line_no"]
+    partition = F.pmod(F.xxhash64("path"), F.lit(partitions)).cast("int")
+    return (lines.repartition("path").sortWithinPartitions(*order)
+            .select("path", "line_no", F.lit(None).cast("string").alias("key"), "value", partition.alias("partition")))
+
+
+def publish_files(lines: DataFrame, topic: KafkaTopic) -> None:
+    """Send log-file lines to a topic, each file's in order."""
+    write_topic(file_records(lines, topic.partitions), topic)
 
 
 def write_audit_log(messages: DataFrame, path: str, mode: str = "errorifexists") -> None:

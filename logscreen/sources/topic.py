@@ -27,17 +27,20 @@ def read_landed_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
-                   starting_offsets: str = "earliest", streaming: bool = True) -> DataFrame:
+                   starting_offsets: str = "earliest", streaming: bool = True,
+                   headers: bool = False) -> DataFrame:
     """Subscribe to a live log topic with Spark's Kafka source.
 
     Needs the ``spark-sql-kafka`` package on the classpath. The result has the
     same layout as a landed topic table, so every operator accepts either.
+    ``headers`` adds the records' headers, which carry the identity of alerts.
     """
     reader = spark.readStream if streaming else spark.read
     return (reader.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
+            .option("includeHeaders", headers)
             .load())
 
 

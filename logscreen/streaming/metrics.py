@@ -21,7 +21,7 @@ from logscreen.operators.metrics import (
     ip_counts,
     snapshot_json,
 )
-from logscreen.streaming.runs import finished_batches, once, read_batches, write_batch
+from logscreen.streaming.runs import finished_batches, newest_batch, once, read_batches, write_batch
 
 FEED_LENGTH = 20
 
@@ -52,9 +52,8 @@ def metrics_batch(screened: DataFrame, alerts: DataFrame, batch_id: int, metrics
 
 def _current_tables(spark: SparkSession, metrics_dir: str) -> tuple[dict[str, DataFrame], int | None]:
     """Every metric table as of the last complete batch, and that batch."""
-    batches = finished_batches(spark, f"{metrics_dir}/totals")
-    folded = max(finished_batches(spark, f"{metrics_dir}/compacted/totals"), default=None)
-    later = [b for b in batches if folded is None or b > folded]
+    folded = newest_batch(spark, f"{metrics_dir}/compacted/totals")
+    later = finished_batches(spark, f"{metrics_dir}/totals", since=0 if folded is None else folded + 1)
 
     def rows(name: str, schema: str) -> DataFrame:
         base = [] if folded is None else [folded]
@@ -65,7 +64,7 @@ def _current_tables(spark: SparkSession, metrics_dir: str) -> tuple[dict[str, Da
     for name, (keys, schema) in METRIC_TABLES.items():
         values = [c.split()[0] for c in schema.split(", ") if c.split()[0] not in keys]
         tables[name] = rows(name, schema).groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
-    return tables, max(batches, default=None)
+    return tables, max(later, default=folded)
 
 
 def compact_metrics(spark: SparkSession, metrics_dir: str) -> None:
@@ -100,8 +99,9 @@ def publish_snapshot(spark: SparkSession, metrics_dir: str, batch_id: int) -> No
 
 def read_document(spark: SparkSession, metrics_dir: str) -> DataFrame:
     """The newest JSON document as one row; the current snapshot's if none is published yet."""
-    last = max(finished_batches(spark, f"{metrics_dir}/json").items(), default=None)
+    last = newest_batch(spark, f"{metrics_dir}/json")
     if last is None:
         return snapshot_json(read_snapshot(spark, metrics_dir))
-    return spark.read.text(f"{metrics_dir}/json/batch_id={last[0]}/attempt={last[1]}").select(
+    attempt = finished_batches(spark, f"{metrics_dir}/json", [last])[last]
+    return spark.read.text(f"{metrics_dir}/json/batch_id={last}/attempt={attempt}").select(
         F.col("value").alias("json"))

@@ -82,10 +82,14 @@ def run_screening(landed_stream: DataFrame, out_dir: str, window_seconds: int =
     return _start(landed_stream, handle, out_dir, available_now, interval)
 
 
-def run_file_ingest(lines_stream: DataFrame, out_dir: str, available_now: bool = False,
-                    interval: str | None = None) -> StreamingQuery:
-    """Publish landed log-file lines to ``published`` under ``out_dir`` as landings arrive."""
-    return _start(lines_stream, lambda batch, batch_id: publish_batch(batch, batch_id, out_dir), out_dir,
+def run_file_ingest(landed_stream: DataFrame, out_dir: str, log_topic: KafkaTopic | None = None,
+                    available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Publish log-file lines to ``published`` under ``out_dir``, and to ``log_topic``, as landings arrive.
+
+    The stream is one of landed lines, or one of new raw files as
+    :func:`~logscreen.sources.files.read_log_lines` gives it.
+    """
+    return _start(landed_stream, lambda batch, batch_id: publish_batch(batch, batch_id, out_dir, log_topic), out_dir,
                   available_now, interval)
 
 

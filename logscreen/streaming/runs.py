@@ -50,17 +50,31 @@ def run_until_drained(query: StreamingQuery) -> None:
         raise error
 
 
-def finished_batches(spark: SparkSession, base: str,
-                     batches: Iterable[int] | None = None) -> dict[int, str]:
-    """The finished attempt of each batch under ``base``, or of the given batches only."""
-    wanted = None if batches is None else set(batches)
-    if wanted is not None and not wanted:
+def finished_batches(spark: SparkSession, base: str, batches: Iterable[int] | None = None,
+                     since: int = 0) -> dict[int, str]:
+    """The finished attempt of each batch under ``base`` from ``since`` on, or of the given batches only."""
+    if batches is None:
+        groups = {group for group in _mark_groups(spark, base) if group >= since // MARKS_IN_FOLDER}
+    else:
+        batches = set(batches)
+        groups = {b // MARKS_IN_FOLDER for b in batches}
+    if not groups:
         return {}
-    groups = "*" if wanted is None else "{%s}" % ",".join({str(b // MARKS_IN_FOLDER) for b in wanted})
-    files, pattern = _file_system(spark, f"{base}/_finished/{groups}/*")
+    files, pattern = _file_system(spark, f"{base}/_finished/{{{','.join(map(str, groups))}}}/*")
     names = sorted(status.getPath().getName() for status in files.globStatus(pattern) or [])
     found = {int(batch): attempt for batch, attempt in (name.split(".") for name in reversed(names))}
-    return found if wanted is None else {b: a for b, a in found.items() if b in wanted}
+    return {b: a for b, a in found.items() if b >= since and (batches is None or b in batches)}
+
+
+def _mark_groups(spark: SparkSession, base: str) -> list[int]:
+    files, pattern = _file_system(spark, f"{base}/_finished/*")
+    return [int(status.getPath().getName()) for status in files.globStatus(pattern) or []]
+
+
+def newest_batch(spark: SparkSession, base: str) -> int | None:
+    """The last finished batch under ``base``, found without listing the older ones."""
+    newest = max(_mark_groups(spark, base), default=0) * MARKS_IN_FOLDER
+    return max(finished_batches(spark, base, since=newest), default=None)
 
 
 def _attempt_path(base: str, batch_id: int, attempt: str) -> str:
@@ -99,42 +113,17 @@ def read_batches(spark: SparkSession, base: str, schema: str,
     return spark.range(1).where(F.lit(False)).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in columns])
 
 
-class BatchIndex:
-    """Which batches hold rows of a key, so that a batch reads only the earlier ones it needs.
+def write_state(df: DataFrame, base: str, batch_id: int) -> DataFrame:
+    """Write a table that each batch replaces as a whole; ``read_batches`` finds it under its batch.
 
-    Each batch writes the whole index anew, one row per key: the key columns,
-    ``batches`` and, if named, a column whose greatest value is kept. Copies
-    that a repeated batch can no longer need are removed by the run that wrote them.
+    A repeated batch needs the table of the batch before. Older ones are removed by
+    the run that wrote them.
     """
-
-    def __init__(self, spark: SparkSession, base: str, keys: str, greatest: str | None = None):
-        self.base = base
-        self.keys = [c.split()[0] for c in keys.split(", ")]
-        self.greatest = greatest.split()[0] if greatest else None
-        self.schema = ", ".join(filter(None, [keys, greatest, "batches array<bigint>"]))
-        self.spark = spark
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The index as the batch before ``batch_id`` left it."""
-        return read_batches(self.spark, self.base, self.schema, [batch_id - 1])
-
-    def batches_with(self, rows: DataFrame, batch_id: int) -> list[int]:
-        """Earlier batches that hold a key of ``rows``."""
-        touched = rows.select(*self.keys).distinct()
-        found = self.before(batch_id).join(touched, self.keys, "left_semi")
-        return [r[0] for r in found.select(F.explode("batches")).distinct().collect()]
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Record that this batch holds ``rows``."""
-        kept = [F.max(self.greatest).alias(self.greatest)] if self.greatest else []
-        batch = F.array(F.lit(batch_id).cast("bigint")).alias("batches")
-        added = rows.groupBy(*self.keys).agg(*kept, F.first(batch).alias("batches"))
-        index = (self.before(batch_id).unionByName(added).groupBy(*self.keys)
-                 .agg(*kept, F.flatten(F.collect_list("batches")).alias("batches")))
-        write_batch(index, self.base, batch_id)
-        for old, attempt in finished_batches(self.spark, self.base, [batch_id - 2]).items():
-            path = _attempt_path(self.base, old, attempt)
-            if path in _written_here:
-                files, folder = _file_system(self.spark, path)
-                files.delete(folder, True)
-                _written_here.discard(path)
+    written = write_batch(df, base, batch_id)
+    for old, attempt in finished_batches(df.sparkSession, base, [batch_id - 2]).items():
+        path = _attempt_path(base, old, attempt)
+        if path in _written_here:
+            files, folder = _file_system(df.sparkSession, path)
+            files.delete(folder, True)
+            _written_here.discard(path)
+    return written

@@ -1,10 +1,8 @@
 """Screening one micro-batch: keys, fraud flags and exact lateness, copies dropped.
 
-Lateness follows the order of each topic partition. It is computed with the
-same offset blocks as for stored records (see
-:mod:`logscreen.operators.lateness`), continuing from the blocks of earlier
-batches. Only the blocks that a batch touches are read again. They also show
-which of its records were screened before, in whatever order files arrive.
+Lateness follows the order of each topic partition, as for stored records (see
+:mod:`logscreen.operators.lateness`). What earlier batches held is known from
+ranges of offsets (:mod:`logscreen.streaming.offsets`).
 """
 
 from __future__ import annotations
@@ -14,9 +12,10 @@ from pyspark.sql import functions as F
 
 from logscreen.operators.fraud import Scanner, flag_fraud
 from logscreen.operators.keying import key_by_ip
-from logscreen.operators.lateness import DEFAULT_BLOCK_OFFSETS, PARTITION_KEY, flag_late
-from logscreen.sources.topic import RECORD_KEY, decode_tokens
-from logscreen.streaming.runs import BatchIndex, read_batches, write_batch
+from logscreen.operators.lateness import PARTITION_KEY, flag_late
+from logscreen.sources.topic import decode_tokens
+from logscreen.streaming.offsets import RANGE_SCHEMA, add_offsets, unseen
+from logscreen.streaming.runs import read_batches, write_batch, write_state
 
 _SLIM = ["topic", "partition", "offset", "ts", "ip", "first_octet", "is_fraud"]
 SCREENED_SCHEMA = ("topic string, partition int, offset bigint, ts timestamp, ip string, "
@@ -42,23 +41,20 @@ def screen_batch(landed: DataFrame, batch_id: int, out_dir: str, window_seconds:
     without an address. With ``blocklist``, the octets of that table replace
     the built-in list.
     """
-    spark, screened_dir = landed.sparkSession, f"{out_dir}/screened"
-    block = F.expr(f"offset div {DEFAULT_BLOCK_OFFSETS}").alias("_block")
-    index = BatchIndex(spark, f"{out_dir}/offset_blocks", "topic string, partition int, _block bigint",
-                       "_block_max timestamp")
-    rows = _flagged(landed, scanner, blocklist).persist()
+    ranges_dir = f"{out_dir}/offset_ranges"
+    ranges = read_batches(landed.sparkSession, ranges_dir, RANGE_SCHEMA, [batch_id - 1])
+    new = unseen(_flagged(landed, scanner, blocklist), ranges).withColumn("_new", F.lit(True))
+    # A range stands for its records: one with their latest time, at its last offset.
+    seen = ranges.where("latest is not null").select(
+        *PARTITION_KEY, F.col("last").alias("offset"), F.col("latest").alias("ts"), F.lit("").alias("ip"),
+        F.lit(None).cast("string").alias("first_octet"), F.lit(False).alias("is_fraud"), F.lit(False).alias("_new"))
+    new = new.persist()
     try:
-        blocks = rows.select(*PARTITION_KEY, block).distinct()
-        seen = (read_batches(spark, screened_dir, SCREENED_SCHEMA, index.batches_with(blocks, batch_id))
-                .select(*_SLIM, block).join(blocks, blocks.columns, "left_semi").drop("_block"))
-        new = rows.join(seen, RECORD_KEY, "left_anti").withColumn("_new", F.lit(True))
-        timed = flag_late(new.unionByName(seen.withColumn("_new", F.lit(False))), window_seconds, grace_seconds,
-                          earlier=index.before(batch_id)).where("_new")
+        timed = flag_late(new.unionByName(seen), window_seconds, grace_seconds).where("_new")
         screened = timed.unionByName(new.where(F.col("ip").isNull()), allowMissingColumns=True)
         columns = [c.split()[0] for c in SCREENED_SCHEMA.split(", ")]
-        written = write_batch(screened.select(*columns), screened_dir, batch_id)
+        written = write_batch(screened.select(*columns), f"{out_dir}/screened", batch_id)
     finally:
-        rows.unpersist()
-    keyed_time = F.when(F.col("ip").isNotNull(), F.col("ts")).alias("_block_max")
-    index.add(written.select(*PARTITION_KEY, block, keyed_time), batch_id)
+        new.unpersist()
+    write_state(add_offsets(ranges, written), ranges_dir, batch_id)
     return written

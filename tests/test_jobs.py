@@ -5,8 +5,12 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import functions as F
+
+from logscreen.operators.alerts import alert_records, distinct_alerts
 from logscreen.plans import jobs as J
 from logscreen.plans import queries as Q
+from logscreen.sources.sinks import file_records
 from tests.conftest import tables_dir
 
 
@@ -58,3 +62,24 @@ def test_published_lines_keep_file_order(spark, scratch_dir):
         rows = pq.read_table(f, columns=["path", "line_no"]).to_pylist()
         keys = [(r["path"], r["line_no"]) for r in rows]
         assert keys == sorted(keys)
+
+
+def test_an_alert_sent_twice_counts_once(spark):
+    alerts = Q.detect_alerts(spark, tables_dir("sf0.001"))
+    records = alert_records(alerts)
+    assert records.columns == ["key", "value", "headers"]
+    again = distinct_alerts(records.unionByName(records))
+    assert sorted(tuple(r) for r in again.select("key", "value").collect()) == sorted(
+        (r.ip, r.message) for r in alerts.collect())
+
+
+def test_files_keep_their_order_in_a_topic(spark):
+    lines = Q.ingest_log_files(spark, tables_dir("sf0.001"))
+    rows = file_records(lines, 4).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == lines.count() and {r.partition for r in rows} == {0, 1, 2, 3}
+    files = {}
+    for r in rows:
+        files.setdefault(r.path, []).append(r)
+    for own in files.values():
+        assert len({(r.task, r.partition) for r in own}) == 1
+        assert [r.line_no for r in own] == sorted(r.line_no for r in own)

@@ -15,9 +15,17 @@ from logscreen.streaming import metrics as SM
 from logscreen.streaming import queries as SQ
 from logscreen.streaming.alerts import ALERT_SCHEMA
 from logscreen.streaming.runs import once, read_batches, run_until_drained, write_batch
-from logscreen.streaming.screen import SCREENED_SCHEMA
-from logscreen.streaming.windows import COUNT_UPDATE_SCHEMA, final_counts
-from tests.builders import GOLDEN, GOLDEN_BATCHES, landed, lines
+from logscreen.operators.keying import key_by_ip
+from logscreen.sources import sinks
+from logscreen.sources.files import lines_of, read_log_lines
+from logscreen.sources.sinks import KafkaTopic
+from logscreen.sources.topic import decode_tokens
+from logscreen.streaming import screen as streaming_screen
+from logscreen.streaming import windows as streaming_windows
+from logscreen.streaming.offsets import RANGE_SCHEMA, add_offsets, unseen
+from logscreen.streaming.screen import SCREENED_SCHEMA, screen_batch
+from logscreen.streaming.windows import COUNT_UPDATE_SCHEMA, count_batch, final_counts
+from tests.builders import BASE, GOLDEN, GOLDEN_BATCHES, landed, lines
 from tests.compare import spark_rows
 from tests.conftest import tables_dir
 
@@ -85,6 +93,73 @@ def test_lagging_partitions_and_files_out_of_order_lose_nothing(spark, scratch_d
     assert _counts(spark, out) == _batch_counts(spark, ahead + behind)
 
 
+def test_batches_read_no_more_as_the_job_runs_on(spark, scratch_dir, monkeypatch):
+    """The number of earlier tables that a batch reads stays within a bound."""
+    read, real = [], read_batches
+
+    def counted(spark, base, schema, batches=None):
+        found = list(batches) if batches is not None else None
+        read[-1].append((os.path.basename(base), len(found)))
+        return real(spark, base, schema, found)
+
+    for module in (streaming_windows, streaming_screen):
+        monkeypatch.setattr(module, "read_batches", counted)
+    monkeypatch.setattr(streaming_windows, "FOLD_AFTER", 3)
+    out = f"{scratch_dir}/out"
+    rows = lines([(f"9.9.9.{i % 3}", i) for i in range(24)])
+    for batch in range(12):
+        read.append([])
+        # Each batch repeats the last record of the one before.
+        screened = screen_batch(landed(spark, rows[max(0, 2 * batch - 1):2 * batch + 2]), batch, out)
+        count_batch(screened, batch, out)
+    totals = [sum(n for _, n in batch) for batch in read]
+    assert max(totals[4:8]) == max(totals[8:]) <= 6
+    assert not any(name == "screened" for batch in read for name, _ in batch)
+    assert _counts(spark, out) == _batch_counts(spark, rows)
+
+
+def test_ranges_of_offsets_join_and_keep_gaps(spark):
+    ranges = spark.createDataFrame([], RANGE_SCHEMA)
+    rows = [(0, o, o, None, "" if o == 70_001 else "1.1.1.1 x") for o in (3, 4, 5, 9, 65_535, 65_536, 70_000, 70_001)]
+    keyed = key_by_ip(decode_tokens(landed(spark, rows + [(1, 7, 5, None, "1.1.1.1 x")])))
+    ranges = add_offsets(ranges, keyed)
+    more = key_by_ip(decode_tokens(landed(spark, [(0, o, 0, None, "1.1.1.1 x") for o in (5, 6, 7, 8, 9, 70_000)])))
+    new = unseen(more, ranges)
+    assert sorted(r.offset for r in new.collect()) == [6, 7, 8]
+    found = sorted((r.partition, r.first, r["last"], r.latest.timestamp() - BASE.timestamp()) for r in add_offsets(ranges, new).collect())
+    assert found == [(0, 3, 9, 9), (0, 65_535, 65_536, 65_536), (0, 70_000, 70_001, 70_000), (1, 7, 7, 5)]
+
+
+def test_raw_files_are_published_as_they_land(spark, scratch_dir, monkeypatch):
+    """New files reach the table and the topic once; the topic gets each file from one task in order."""
+    sent = []
+    monkeypatch.setattr(sinks, "write_topic", lambda records, topic: sent.append(
+        records.withColumn("task", F.spark_partition_id()).collect()))
+    folder, out = f"{scratch_dir}/landing [1]", f"{scratch_dir}/out"
+    os.makedirs(folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        for day in range(2):
+            with open(f"{folder}/{day} *.log", "w", encoding="utf-8-sig") as file:
+                file.write("".join(f"{day}.0.0.1 request {i}\n" for i in range(500)))
+            stream = read_log_lines(spark, f"{scratch_dir}/landing*", streaming=True)
+            assert stream.columns == ["path", "file_modified_at"]
+            run_until_drained(SQ.run_file_ingest(stream, out, KafkaTopic("broker:9092", "ip-logs", 3), available_now=True))
+            assert lines_of(spark.createDataFrame([(f"{folder}/{day} *.log", None)], "path string, file_modified_at timestamp")
+                            ).select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    published = read_batches(spark, f"{out}/published", SQ.PUBLISHED_SCHEMA)
+    assert published.groupBy("path").count().select("count").collect() == [(500,), (500,)]
+    assert [len(rows) for rows in sent] == [500, 500]
+    for day, rows in enumerate(sent):
+        assert len({(r.task, r.partition) for r in rows}) == 1 and 0 <= rows[0].partition < 3
+        assert [r.value.lstrip("\ufeff") for r in rows] == [f"{day}.0.0.1 request {i}" for i in range(500)]
+        assert rows[0].value.startswith("\ufeff") and all(r.key is None for r in rows)
+
+
 def test_grace_keeps_slightly_late_records(spark, scratch_dir):
     src, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
     _land(spark, src, 0, lines(GOLDEN)[:20])
