@@ -33,3 +33,18 @@ def test_unlabelled_corpus_is_kept(spark):
                                  "doc_id long, text string, lang string")
     left = corpus_pipeline.known_language(spark, docs, "")
     assert sorted(r.doc_id for r in left.collect()) == [1, 4]
+
+
+def test_stages_keep_other_columns_and_odd_rows(spark, scratch_dir):
+    """Columns named like the stages' own results, no ``n_chars``, repeated rows, and empty tables."""
+    columns = "doc_id long, text string, lang string, n_lines string, n_dropped int, kept string, contaminated int"
+    rows = [(1, "nota bari\nluma", "aa", "x", 7, "y", 1), (1, "nota bari\nluma", "aa", "x", 7, "y", 1),
+            (2, "seru " * 30_000, None, None, None, None, None)]
+    spark.createDataFrame([(1, "other words")], "item_id long, text string").write.parquet(
+        f"{scratch_dir}/benchmark.parquet")
+    for docs in (spark.createDataFrame(rows, columns), spark.createDataFrame([], columns)):
+        expected = sorted(map(tuple, docs.collect()), key=str)
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, scratch_dir)
+            assert docs.columns == [c.split()[0] for c in columns.split(", ")]
+            assert sorted(map(tuple, docs.collect()), key=str) == expected
