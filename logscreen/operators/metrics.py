@@ -57,10 +57,13 @@ def ranking(counts: DataFrame, k: int | None = None) -> DataFrame:
     return ranked.select("rank", "ip", "count")
 
 
-def activity_timeline(records: DataFrame) -> DataFrame:
-    """Cumulative record count after each record, in ``ts, partition, offset`` order."""
+def activity_timeline(records: DataFrame, num_ranges: int | None = None) -> DataFrame:
+    """Cumulative record count after each record, in ``ts, partition, offset`` order.
+
+    ``num_ranges`` is the number of tasks that share the numbering, by default that of shuffle partitions.
+    """
     numbered = number_in_order(records.select("topic", "partition", "offset", "ts"),
-                               ["ts", "partition", "offset", "topic"], "count")
+                               ["ts", "partition", "offset", "topic"], "count", num_ranges)
     return numbered.select("partition", "offset", "ts", time_of_day("ts").alias("time"), "count")
 
 

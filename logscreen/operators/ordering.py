@@ -13,8 +13,9 @@ counts and the numbering see the same range boundaries.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logscreen.operators.shared import checkpoint_dir
@@ -34,10 +35,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+#: Rows that one range should not exceed.
+RANGE_ROWS = 4_000_000
+
+
+def ranges_for(rows: int, spark: SparkSession) -> int:
+    """Ranges for at most this many rows: as many as shuffle partitions, more for large tables."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // RANGE_ROWS))
+
+
 def _ranges(df: DataFrame, num_ranges: int | None) -> int:
-    if num_ranges:
-        return num_ranges
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return num_ranges or ranges_for(0, df.sparkSession)
 
 
 def number_in_order(df: DataFrame, order_by: list, name: str,
@@ -90,3 +98,23 @@ def running_sum(df: DataFrame, order_by: list, value: str, name: str,
     return (ranged.join(F.broadcast(starts), "_range")
             .withColumn(name, F.col("_start") + F.sum(value).over(within))
             .drop("_range", "_start"))
+
+
+def position_in_group(df: DataFrame, group: list, order_by: list, name: str, num_ranges: int | None = None,
+                      save: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in its group, in ``order_by`` order.
+
+    Rows are range-partitioned on group and order, so a group with very many rows
+    spreads over several tasks. Only the group that a range begins with can have rows
+    before it; those counts, at most one for each range, are broadcast. ``save``
+    writes the ranged rows once.
+    """
+    ranged = save(df.repartitionByRange(_ranges(df, num_ranges), *group, *order_by)
+                  .withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_size"))
+              .withColumn("_start", F.sum("_size").over(earlier)).where("_start is not null").drop("_size"))
+    within = Window.partitionBy(*group, "_range").orderBy(*order_by)
+    return (ranged.join(F.broadcast(starts), [*group, "_range"], "left")
+            .withColumn(name, (F.coalesce("_start", F.lit(0)) + F.row_number().over(within)).cast("bigint"))
+            .drop("_range", "_start"))

@@ -4,10 +4,13 @@ per-client rate profile over several window sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscreen.functions.clock import window_start as window_start_of
+from logscreen.operators.ordering import materialize, position_in_group
 
 WINDOW_KEY = ["ip", "window_start"]
 DEFAULT_WINDOW_SECONDS = 20
@@ -57,29 +60,18 @@ def suspicious_alerts(suspicious: DataFrame) -> DataFrame:
 
 
 def running_window_counts(counted: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                          slice_seconds: int = 1) -> DataFrame:
+                          num_ranges: int | None = None,
+                          save: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Each counted record with ``running_requests``: its 1-based position in its window.
 
     Records of one ``(ip, window_start)`` are ordered by ``ts, partition,
-    offset``. The window is cut into time slices so that no task sorts more
-    than one slice of one client: slice sizes are summed (partial aggregate),
-    prefixed over at most ``window_seconds / slice_seconds`` rows per window,
-    and added to a row number inside each slice.
+    offset``. However many requests a client sends in one moment, they are spread
+    over ranges of that order (see :func:`~logscreen.operators.ordering.position_in_group`).
     """
     if "window_start" not in counted.columns:
         counted = counted.withColumn("window_start", window_start_of("ts", window_seconds))
-    rows = counted.withColumn("_slice", window_start_of("ts", slice_seconds))
-    slice_key = WINDOW_KEY + ["_slice"]
-    sizes = rows.groupBy(*slice_key).agg(F.count(F.lit(1)).alias("_size"))
-    before = (Window.partitionBy(*WINDOW_KEY).orderBy("_slice")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = sizes.select(*slice_key, F.coalesce(F.sum("_size").over(before), F.lit(0))
-                         .alias("_carry"))
-    within = Window.partitionBy(*slice_key).orderBy("ts", "partition", "offset")
-    return (rows.join(carry, slice_key)
-            .withColumn("running_requests",
-                        (F.col("_carry") + F.row_number().over(within)).cast("bigint"))
-            .drop("_slice", "_carry"))
+    return position_in_group(counted, WINDOW_KEY, ["ts", "partition", "offset"], "running_requests",
+                             num_ranges, save)
 
 
 def client_rate_profile(keyed: DataFrame, sizes: tuple[int, ...] = (20, 60, 300)) -> DataFrame:

@@ -190,7 +190,7 @@ def detect_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_topic_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert topic's records as published: ``key`` the client, ``value`` the message."""
-    s = screening(spark, tables_dir)
+    s = screening(spark, tables_dir, share_counts=False)
     return s.alert_topic_rows()
 
 
@@ -201,12 +201,12 @@ def detect_alerts_per_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every alert as a dashboard feed row."""
-    return screening(spark, tables_dir).feed
+    return screening(spark, tables_dir, share_counts=False).feed
 
 
 def recent_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most recent alerts, newest first."""
-    return screening(spark, tables_dir).recent_alerts
+    return screening(spark, tables_dir, share_counts=False).recent_alerts
 
 
 def alerts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,7 +216,7 @@ def alerts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dual_rule_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients that raised both a fraud alert and a suspicious alert."""
-    s = screening(spark, tables_dir)
+    s = screening(spark, tables_dir, share_counts=False)
     return _dual_rule_ips(s.fraud_alerts, s.suspicious_alerts)
 
 
@@ -260,13 +260,13 @@ def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alerted_client_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each alerted client did on the site: requests, errors, paths and agents."""
-    return I.alerted_client_activity(screening(spark, tables_dir).alerts,
+    return I.alerted_client_activity(screening(spark, tables_dir, share_counts=False).alerts,
                                      access_log_table(spark, tables_dir))
 
 
 def blocklist_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unlisted first octets behind rate alerts, with every client that listing them would block."""
-    s = screening(spark, tables_dir)
+    s = screening(spark, tables_dir, share_counts=False)
     blocklist = spark.read.parquet(ST.table_path(tables_dir, "octet_blocklist"))
     return I.blocklist_candidates(s.flagged, s.suspicious, blocklist)
 
@@ -275,7 +275,8 @@ def blocklist_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def activity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative record count after each record, oldest first."""
-    return M.activity_timeline(screening(spark, tables_dir, share=False).arrivals)
+    s = screening(spark, tables_dir, share=False)
+    return M.activity_timeline(s.arrivals, s.ranges)
 
 
 def activity_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,7 +286,7 @@ def activity_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day totals, fraud lines, fraud rate and suspicious windows."""
-    s = screening(spark, tables_dir)
+    s = screening(spark, tables_dir, share_counts=False)
     return M.daily_metrics(s.flagged, s.suspicious)
 
 

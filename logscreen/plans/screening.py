@@ -25,6 +25,7 @@ from logscreen.operators import keying as K
 from logscreen.operators import lateness as L
 from logscreen.operators import metrics as M
 from logscreen.operators import windows as W
+from logscreen.operators.ordering import ranges_for
 from logscreen.operators.shared import SharedTables
 from logscreen.sources.topic import decode_records, decode_tokens
 
@@ -98,6 +99,11 @@ class Screening:
                 .distinct())
         return self.tables.save(slim) if self.share else slim
 
+    @cached_property
+    def ranges(self) -> int:
+        """Ranges for numbering the records. Counting the landed rows reads no column."""
+        return ranges_for(self.landed.count(), self.spark)
+
     @cached_property
     def arrivals(self) -> DataFrame:
         """Coordinates and ``ts`` of each record, for figures that need no line text."""
@@ -139,9 +145,8 @@ class Screening:
 
     @cached_property
     def running_window_counts(self) -> DataFrame:
-        """Each counted request's position in its window; slice sizes and rows share one lateness pass."""
-        counted = self.tables.save(self.counted) if self.share else self.counted
-        return W.running_window_counts(counted, self.window_seconds)
+        """Each counted request's position in its window."""
+        return W.running_window_counts(self.counted, self.window_seconds, self.ranges, self.tables.save)
 
     @cached_property
     def fraud_alerts(self) -> DataFrame:

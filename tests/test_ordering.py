@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from logscreen.operators.ordering import number_in_order
+from logscreen.operators import ordering
+from logscreen.operators.ordering import materialize, number_in_order, position_in_group, ranges_for
 
 
 def test_numbering_with_a_hot_leading_value(spark):
@@ -35,3 +36,26 @@ def test_running_sum_matches_prefix_sums(spark):
         running += v
         expected[k] = running
     assert got == expected
+
+
+def test_a_busy_group_is_spread_over_tasks(spark):
+    # One client sends 3,000 requests in the same second; others send a few.
+    rows = [("busy", 5, i) for i in range(3000)] + [(f"ip{i % 40}", i % 7, i) for i in range(400)]
+    df = spark.createDataFrame(rows, "ip string, t int, o int").repartition(5)
+    ranged = []
+
+    def save(frame):
+        ranged.append(materialize(frame))
+        return ranged[0]
+
+    got = {(r.ip, r.t, r.o): r.n for r in position_in_group(df, ["ip"], ["t", "o"], "n", 8, save).collect()}
+    expected, seen = {}, {}
+    for row in sorted(rows):
+        expected[row] = seen[row[0]] = seen.get(row[0], 0) + 1
+    assert got == expected
+    assert ranged[0].where("ip = 'busy'").select("_range").distinct().count() > 3
+
+
+def test_large_tables_get_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "RANGE_ROWS", 100)
+    assert (ranges_for(10, spark), ranges_for(2001, spark)) == (8, 21)
