@@ -39,6 +39,9 @@ PIECE_BYTES = 1 << 20
 SORT_BYTES = 1 << 20
 #: A sample with more stretches than this is compared string by string instead of in one array.
 MAX_STRETCHES = 2048
+#: Keys with this share of all rows or more (one in so many) are dealt over as many tasks as ``DEALS``.
+HEAVY = 1000
+DEALS = 64
 
 _BASE = 0x9E3779B97F4A7C15
 _TABLE = byte_table(b"")
@@ -191,6 +194,20 @@ def _string_rows(batches):
              pa.array(names, pa.binary())], ["key", "place", "name"])
 
 
+def _joined(stretches: DataFrame, matches: DataFrame, keys: list[str]) -> DataFrame:
+    """The stretches whose keys are in ``matches``, which counts them as ``n``.
+
+    At most ``HEAVY`` keys can be heavy, so these are broadcast, and their stretches dealt over many tasks.
+    """
+    total = matches.agg(F.sum("n")).first()[0] or 0
+    heavy = F.broadcast(matches.where(F.col("n") * HEAVY >= total).select(*keys, F.lit(True).alias("heavy")))
+    deal = F.when(F.col("heavy"), F.pmod(F.xxhash64("key", "place"), F.lit(DEALS))).otherwise(0).cast("int")
+    deals = F.when(F.col("heavy"), F.sequence(F.lit(0), F.lit(DEALS - 1))).otherwise(F.array(F.lit(0)))
+    left = stretches.join(heavy, keys, "left").withColumn("deal", deal).drop("heavy")
+    right = matches.join(heavy, keys, "left").select(*keys, F.explode(deals).alias("deal"))
+    return left.join(right, [*keys, "deal"]).drop("deal")
+
+
 def _undecided(texts: DataFrame, classes: DataFrame, tables: SharedTables) -> DataFrame:
     """Repeated strings in stretches that share a sample but not their text."""
     groups = classes.groupBy("sample").agg(F.count("*").alias("stretches")).where("stretches > 1")
@@ -244,11 +261,12 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id",
     with SharedTables(documents.sparkSession) as tables:
         stretches = texts.select("key", "text").mapInArrow(
             releasing(_stretch_rows), "key long, place long, sample long, name long")
-        common = stretches.groupBy("sample").agg(F.count("*").alias("n")).where("n > 1").select("sample")
-        found = tables.save(stretches.join(common, "sample"))
+        common = tables.save(stretches.groupBy("sample").agg(F.count("*").alias("n")).where("n > 1"))
+        found = tables.save(_joined(stretches, common, ["sample"]))
         classes = tables.save(found.groupBy("sample", "name")
                               .agg(F.count("*").alias("copies"), F.min(F.struct("key", "place")).alias("first")))
-        copied = found.join(classes.where("copies > 1").select("sample", "name"), ["sample", "name"])
+        copies = classes.where("copies > 1").select("sample", "name", F.col("copies").alias("n"))
+        copied = _joined(found, copies, ["sample", "name"])
         places = copied.select("key", "place").union(_undecided(texts, classes, tables))
         places = places.groupBy("key").agg(F.collect_set("place").alias("places")).checkpoint()
     left = texts.join(places, "key", "left").select("carried", "text", "places").mapInArrow(
