@@ -49,13 +49,11 @@ ALERT_ID = "alert-id"
 def alert_records(alerts: DataFrame) -> DataFrame:
     """Alerts as topic records: ``key`` the client, ``value`` the message, ``headers`` the alert's identity.
 
-    The identity depends on the alert alone, so an alert that is sent again has
-    the same one. Records without offset are identified by their window and count.
+    The identity comes from the values of all the alert's columns, so an alert that
+    is sent again has the same one.
     """
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in
-             ("type", "partition", "offset", "requests", "ip")]
-    times = [F.coalesce(F.unix_micros(c).cast("string"), F.lit("-")) for c in ("ts", "window_start")]
-    identity = F.sha2(F.concat_ws(" ", *times, *parts), 256)
+    values = [(F.unix_micros(name) if kind == "timestamp" else F.col(name)).cast("string") for name, kind in alerts.dtypes]
+    identity = F.sha2(F.concat_ws(" ", *[F.coalesce(value, F.lit("-")) for value in values]), 256)
     return alerts.select(F.col("ip").alias("key"), F.col("message").alias("value"), F.array(
         F.struct(F.lit(ALERT_ID).alias("key"), identity.cast("binary").alias("value"))).alias("headers"))
 
