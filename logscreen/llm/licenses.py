@@ -135,7 +135,8 @@ class TemplateIndex:
             words = _hashes(text)
             self.sizes.append(len(words))
             whole = len(words) > NOTICE_WORDS
-            cuts = [0, *range(TITLE_WORDS, len(words), PASSAGE_WORDS)] if whole else [0]
+            # The last passage takes a short rest with it.
+            cuts = [0, *range(TITLE_WORDS, len(words) - PASSAGE_WORDS // 2, PASSAGE_WORDS)] if whole else [0]
             for part, (first, end) in enumerate(zip(cuts, [*cuts[1:], len(words)])):
                 own, (length, width) = words[first:end], PASSAGE_RUNS if whole else NOTICE_RUNS
                 runs = _runs(own, length)

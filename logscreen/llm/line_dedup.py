@@ -11,6 +11,7 @@ Most lines of most documents miss every filter and never enter the join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ MIN_CHARACTERS = 40
 MIN_DOCUMENTS = 5
 #: Keys in one filter.
 SHARD_KEYS = 50_000
-#: Filters larger than this are not sent to the tasks; all lines then enter the exact join.
-MAX_FILTER_BYTES = 1 << 26
+#: Shards whose filters are sent to the tasks at a time, about 64 KB each.
+SENT_SHARDS = 500
 BATCH_ROWS = 500
 
 
@@ -136,16 +137,26 @@ def _passing(filters):
     return run
 
 
-def _candidates(index: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The references that may be to repeated lines."""
+def _candidates(index: DataFrame, repeated: DataFrame, tables: SharedTables) -> DataFrame:
+    """The references that may be to repeated lines.
+
+    Filters are sent in groups of shards, one group at a time. With several groups,
+    references are first ordered by shard, so that each group reads only its own.
+    """
     filters, shards = build_filters(repeated)
-    filters = filters.checkpoint()
-    size = filters.agg(F.sum(F.length("filter"))).first()[0] or 0
-    if size > MAX_FILTER_BYTES:
-        return index
-    sent = index.sparkSession.sparkContext.broadcast([tuple(r) for r in filters.collect()])
-    return (index.select("key", "doc", _shard(F.col("key"), shards).alias("shard"))
-            .mapInArrow(releasing(_passing(sent)), "key binary, doc long, shard int").drop("shard"))
+    filters = tables.save(filters)
+    references = index.select("key", "doc", _shard(F.col("key"), shards).alias("shard"))
+    if shards > SENT_SHARDS:
+        # A frequent line's references are spread by document.
+        references = tables.save(references.repartitionByRange("shard", "doc"))
+    found = []
+    for first in range(0, shards, SENT_SHARDS):
+        group = F.col("shard").between(first, first + SENT_SHARDS - 1)
+        sent = index.sparkSession.sparkContext.broadcast([tuple(r) for r in filters.where(group).collect()])
+        found.append(tables.save(references.where(group).mapInArrow(
+            releasing(_passing(sent)), "key binary, doc long, shard int").drop("shard")))
+        sent.destroy()
+    return reduce(DataFrame.union, found)
 
 
 def _kept_rows(batches):
@@ -181,7 +192,7 @@ def drop_repeated_lines(documents: DataFrame, index: DataFrame | None = None,
         if index is None:
             index = tables.save(line_references(documents, id_column, text_column).distinct())
         repeated = tables.save(repeated_lines(index))
-        drops = (_candidates(index, repeated).join(repeated, "key").where("doc != latest")
+        drops = (_candidates(index, repeated, tables).join(repeated, "key").where("doc != latest")
                  .groupBy("doc").agg(F.collect_set("key").alias("repeated")).checkpoint())
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                              F.struct(id_column, *carry).alias("carried"))

@@ -33,3 +33,14 @@ def test_odd_rows(spark):
     empty = train(frame.limit(0))
     assert predict_language(frame, empty).where("lang_pred = 'und' and score = 0").count() == 7
     assert predict_language(frame.limit(0), empty).count() == 0
+
+
+def test_learns_every_label(spark):
+    rng = random.Random(3)
+    own = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(12)) for _ in range(1200)]
+    rows = [(4 * lang + i, f"l{lang:04}", " ".join([own[lang]] * (i + 1))) for lang in range(1200) for i in range(4)]
+    frame = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = train(frame.where("doc_id % 4 < 3"))
+    assert model.languages == [f"l{lang:04}" for lang in range(1200)]
+    found = predict_language(frame.where("doc_id % 4 = 3"), model).collect()
+    assert sum(r.lang_pred == rows[r.doc_id][1] for r in found) >= 0.98 * 1200

@@ -49,10 +49,13 @@ def test_matches_plain_version(spark):
         assert r.n_lines - r.n_dropped == (len(r.text.split("\n")) if r.n_lines > r.n_dropped else 0)
 
 
-def test_without_filters(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "MAX_FILTER_BYTES", 0)
+def test_filters_sent_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 8)
+    monkeypatch.setattr(line_dedup, "SENT_SHARDS", 2)
     documents = corpus()
     frame = spark.createDataFrame(documents, "doc_id long, text string")
+    keys = line_dedup.repeated_lines(line_dedup.line_references(frame).distinct())
+    assert line_dedup.build_filters(keys)[1] > 4
     assert result(line_dedup.drop_repeated_lines(frame)) == plain_version(documents)
 
 
