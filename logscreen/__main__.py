@@ -32,6 +32,9 @@ JOBS = {
     "late-flags": lambda s, a: jobs.store_late_flags(s, a.tables, a.out),
     "access-log": lambda s, a: jobs.access_log_job(s, a.tables, a.out),
     "late-alerts": lambda s, a: jobs.late_corrections_job(s, a.tables, a.out),
+    "split-bursts": lambda s, a: jobs.split_bursts_job(s, a.tables, a.out),
+    "missed-blocklist": lambda s, a: jobs.missed_blocklist_job(s, a.tables, a.out),
+    "republish": lambda s, a: jobs.republish_lines_job(s, a.tables, a.out),
     "screen-files": lambda s, a: jobs.screen_files_job(s, a.tables, a.out),
     "export": lambda s, a: jobs.export_metrics_job(s, a.tables, a.out),
     "publish": lambda s, a: jobs.publish_log_files_job(s, a.tables, a.out),

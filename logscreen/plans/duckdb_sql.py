@@ -395,6 +395,74 @@ FROM all_rows a LEFT JOIN counts c ON a.ip = c.ip AND a.window_start = c.window_
 WHERE a.requests > 5 AND coalesce(c.requests, 0) <= 5
 """
 
+SPLIT_BURSTS = _BASE + """
+, sizes AS (SELECT ip, window_start, count(*) AS n FROM late GROUP BY ip, window_start
+), spans AS (
+  SELECT ip, window_start, ts,
+         count(*) OVER (PARTITION BY ip ORDER BY epoch_us(ts) RANGE BETWEEN 19999999 PRECEDING AND CURRENT ROW) AS requests
+  FROM late)
+SELECT s.ip, s.window_start, min(s.ts) AS ts, max(s.requests) AS requests,
+       'Suspicious IP: ' || s.ip || ' | Requests: ' || max(s.requests) AS message
+FROM spans s JOIN sizes own ON own.ip = s.ip AND own.window_start = s.window_start
+LEFT JOIN sizes earlier ON earlier.ip = s.ip AND earlier.window_start = s.window_start - INTERVAL 20 SECOND
+WHERE s.requests > 5 AND own.n <= 5 AND coalesce(earlier.n, 0) <= 5
+GROUP BY s.ip, s.window_start
+"""
+
+REQUESTS_REFUSED_BY_BLOCKS = _BASE + """
+, hits AS (
+  SELECT ip, ts FROM (
+    SELECT ip, ts, row_number() OVER (PARTITION BY ip, window_start ORDER BY ts, "partition", "offset") AS n
+    FROM late WHERE NOT is_late)
+  WHERE n > 5
+), starts AS (
+  SELECT ip, count(*) FILTER (WHERE continues IS NOT TRUE) AS blocks
+  FROM (SELECT ip, ts - lag(ts) OVER (PARTITION BY ip ORDER BY ts) <= INTERVAL 10 MINUTE AS continues FROM hits)
+  GROUP BY ip)
+SELECT k.ip, count(*) AS requests,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM hits h WHERE h.ip = k.ip AND h.ts < k.ts
+                                      AND k.ts <= h.ts + INTERVAL 10 MINUTE)) AS blocked_requests,
+       any_value(blocks) AS blocks
+FROM keyed k JOIN starts ON starts.ip = k.ip GROUP BY k.ip
+"""
+
+MISSING_OFFSETS = _BASE + """
+SELECT "partition", "offset" + 1 AS first_offset, next_offset - 1 AS last_offset,
+       next_offset - "offset" - 1 AS missing, ts AS ts_before, next_ts AS ts_after
+FROM (SELECT *, lead("offset") OVER w AS next_offset, lead(ts) OVER w AS next_ts FROM records
+      WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+WHERE next_offset > "offset" + 1
+"""
+
+LINES_WITHOUT_RECORDS = _BASE + ", counted_lines AS (" + LINES_TO_PUBLISH + """)
+SELECT l."value", l.path, l.n AS "lines", coalesce(r.n, 0) AS records, l.n - coalesce(r.n, 0) AS missing
+FROM (SELECT "value", min(path) AS path, count(*) AS n FROM counted_lines GROUP BY "value") l
+LEFT JOIN (SELECT "value", count(*) AS n FROM records GROUP BY "value") r ON r."value" = l."value"
+WHERE l.n > coalesce(r.n, 0)
+"""
+
+# Every client is compared with every entry, bit by bit.
+UNMATCHED_BLOCKLIST_CLIENTS = _BASE + r"""
+, entries AS (
+  SELECT regexp_extract(regexp_replace(first_octet, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                        '^([0-9]+)(?:\.([0-9]+)\.([0-9]+)\.([0-9]+)(?:/([0-9]+))?)?$', ['a', 'b', 'c', 'd', 'p']) AS e
+  FROM octet_blocklist
+), listed AS (
+  SELECT list_transform([e.a, e.b, e.c, e.d], lambda x: coalesce(TRY_CAST(x AS BIGINT), 0)) AS bytes,
+         CASE WHEN e.b = '' THEN 8 WHEN e.p = '' THEN 32 ELSE TRY_CAST(e.p AS BIGINT) END AS bits
+  FROM entries WHERE e.a <> ''
+), clients AS (
+  SELECT *, list_transform(string_split(rtrim(ip, ','), '.'), lambda x: TRY_CAST(x AS BIGINT)) AS bytes
+  FROM octets WHERE first_octet IS NOT NULL AND regexp_matches(ip, '^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+,?$')
+    AND first_octet NOT IN (SELECT first_octet FROM octet_blocklist WHERE first_octet IS NOT NULL))
+SELECT "partition", "offset", ts, ip, array_to_string(bytes, '.') AS address, 'Fraud IP: ' || ip AS message
+FROM clients c
+WHERE list_max(bytes) <= 255 AND EXISTS (
+  SELECT 1 FROM listed l WHERE list_max(l.bytes) <= 255 AND l.bits <= 32 AND
+    ((c.bytes[1] * 16777216 + c.bytes[2] * 65536 + c.bytes[3] * 256 + c.bytes[4]) >> (32 - l.bits))
+    = ((l.bytes[1] * 16777216 + l.bytes[2] * 65536 + l.bytes[3] * 256 + l.bytes[4]) >> (32 - l.bits)))
+"""
+
 # Query name -> statement, for every batch query whose result SQL can state.
 BY_QUERY = {
     "key_by_ip": DECODED_KEYS,
@@ -425,6 +493,11 @@ BY_QUERY = {
     "alerts_per_hour": ALERTS_BY_HOUR,
     "dual_rule_ips": CLIENTS_WITH_BOTH_RULES,
     "late_alert_corrections": MISSED_RATE_ALERTS,
+    "split_burst_alerts": SPLIT_BURSTS,
+    "blocking_trial": REQUESTS_REFUSED_BY_BLOCKS,
+    "missed_blocklist_alerts": UNMATCHED_BLOCKLIST_CLIENTS,
+    "landing_gaps": MISSING_OFFSETS,
+    "unpublished_log_lines": LINES_WITHOUT_RECORDS,
     "alert_incidents": INCIDENTS,
     "blocklist_candidates": UNLISTED_OCTETS,
     "top_fraud_ips": FRAUD_CLIENT_RANKING,

@@ -16,6 +16,7 @@ from logscreen.operators import access_log as AL
 from logscreen.operators import keying as K
 from logscreen.operators import metrics as M
 from logscreen.operators.alerts import alert_records
+from logscreen.operators.recovery import lines_to_republish
 from logscreen.plans import queries as Q
 from logscreen.sources import sinks
 from logscreen.sources.sinks import KafkaTopic
@@ -92,6 +93,30 @@ def late_corrections_job(spark: SparkSession, tables_dir: str, out_dir: str,
                            alert_topic or os.path.join(out_dir, "alert_topic"))
 
 
+def split_bursts_job(spark: SparkSession, tables_dir: str, out_dir: str,
+                     alert_topic: str | KafkaTopic | None = None) -> DataFrame:
+    """Write the rate alerts that window borders hid, and publish them to the alert topic."""
+    return _publish_alerts(Q.split_burst_alerts(spark, tables_dir), os.path.join(out_dir, "alerts"),
+                           alert_topic or os.path.join(out_dir, "alert_topic"))
+
+
+def missed_blocklist_job(spark: SparkSession, tables_dir: str, out_dir: str,
+                         alert_topic: str | KafkaTopic | None = None) -> DataFrame:
+    """Write the fraud alerts that padded or range entries missed, and publish them to the alert topic."""
+    return _publish_alerts(Q.missed_blocklist_alerts(spark, tables_dir), os.path.join(out_dir, "alerts"),
+                           alert_topic or os.path.join(out_dir, "alert_topic"))
+
+
+def republish_lines_job(spark: SparkSession, tables_dir: str, out_dir: str,
+                        log_topic: str | KafkaTopic | None = None) -> DataFrame:
+    """Report log-file lines that never reached the log topic (``unpublished``) and send them again."""
+    report = os.path.join(out_dir, "unpublished")
+    sinks.write_table(Q.unpublished_log_lines(spark, tables_dir), report)
+    written = spark.read.parquet(report)
+    sinks.write_topic(lines_to_republish(written), log_topic or os.path.join(out_dir, "log_topic"))
+    return written
+
+
 def screen_files_job(spark: SparkSession, tables_dir: str, out_dir: str,
                      alert_topic: str | KafkaTopic | None = None) -> DataFrame:
     """Screen archived log files: alerts to a table and the alert topic, malformed lines to quarantine."""

@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logscreen.operators import access_log as AL
+from logscreen.operators import bursts as B
 from logscreen.operators import fraud as FR
 from logscreen.operators import investigation as I
 from logscreen.operators import keying as K
 from logscreen.operators import lateness as L
 from logscreen.operators import metrics as M
+from logscreen.operators import recovery as R
 from logscreen.operators import windows as W
 from logscreen.operators.alerts import alerts_per_hour as _alerts_per_hour
 from logscreen.operators.alerts import dual_rule_ips as _dual_rule_ips
+from logscreen.operators.alerts import per_record_suspicious_rows
 from logscreen.plans.screening import Screening
 from logscreen.sources import files as SF
 from logscreen.sources import topic as ST
@@ -246,6 +249,30 @@ def late_alert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ip", "window_start", "requests", "counted_requests", "message")
 
 
+def split_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate alerts for bursts that the border between two windows hides."""
+    return B.split_burst_alerts(screening(spark, tables_dir).keyed).select(
+        "ip", "window_start", "ts", "requests", "message")
+
+
+def network_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks over the rate limit in a window while each of their clients stays within it."""
+    return B.network_bursts(screening(spark, tables_dir, share=False).window_counts)
+
+
+def missed_blocklist_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud alerts missed because an entry or an address is padded, zero-filled or a range."""
+    blocklist = spark.read.parquet(ST.table_path(tables_dir, "octet_blocklist"))
+    return R.missed_blocklist_alerts(screening(spark, tables_dir).flagged, blocklist).select(
+        "partition", "offset", "ts", "ip", "address", "message")
+
+
+def blocking_trial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What blocking each client for ten minutes after a rate alert would have refused."""
+    s = screening(spark, tables_dir)
+    return B.blocking_trial(s.keyed, per_record_suspicious_rows(s.running_window_counts, s.threshold))
+
+
 # Investigation ------------------------------------------------------------------
 
 def access_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,3 +343,15 @@ def file_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def screen_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts of both rules over archived log files, by the time written in each line."""
     return AL.screen_log_lines(ingest_log_files(spark, tables_dir))
+
+
+# Lost on the way ----------------------------------------------------------------
+
+def landing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset ranges missing from the landed topic."""
+    return R.landing_gaps(screening(spark, tables_dir, share=False).arrivals).drop("topic")
+
+
+def unpublished_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-file lines that never reached the topic, with how often each is missing."""
+    return R.unpublished_lines(ingest_log_files(spark, tables_dir), read_records(spark, tables_dir))
