@@ -11,14 +11,14 @@ intersecting the two full sets.
 Documents with equal sets are one class from the start, so exact copies are
 never compared. In a bucket, everything is first compared with the smallest id;
 only where the bucket still spans several components are further pairs formed,
-and only between different components.
+only between different components, and only between sets that share a rare shingle.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscreen.llm.components import connected_components
@@ -166,35 +166,50 @@ def _links(texts: DataFrame, classes: DataFrame, tables: SharedTables) -> DataFr
     return links.union(tables.save(_confirmed(_pairs_across(placed, sets, tables), sets)))
 
 
-def _pairs_across(placed: DataFrame, sets: DataFrame, tables: SharedTables) -> DataFrame:
-    """A bucket's pairs from different components that can still be similar enough.
+def _rare_shingles(placed: DataFrame, sets: DataFrame, tables: SharedTables) -> DataFrame:
+    """The shingles by which members of open buckets can meet similar ones of other components.
 
-    Only shingles found in several components can be common to such a pair. Each
-    set marks its own ones in a map of 512 bits: a bit that the other map lacks
-    is a shingle that the other set lacks. The resulting upper bound on the
-    common shingles rules out nearly every pair without reading its sets.
+    Two similar sets share one of the rarest quarter, and one more, of each one's
+    shingles. So members of a dense bucket that have only frequent ones in common
+    never meet. Only shingles found in several components can be common to such a
+    pair; each set also marks its own ones in a map of 512 bits.
     """
-    placed = tables.save(placed)
-    shingles = tables.save(sets.join(placed.select("id", "component").distinct(), "id")
+    members = tables.save(placed.select("id", "component", "leader"))
+    shingles = tables.save(sets.join(members.select("id", "component").distinct(), "id")
                            .select("id", "component", F.explode("shingles").alias("shingle")))
     across = (shingles.groupBy("shingle")
-              .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-              .where("low != high").select("shingle", F.lit(True).alias("across")))
+              .agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low != high").select("shingle", "holders"))
     maps = [f"map{i}" for i in range(MAP_WORDS)]
-    bits = [F.expr(f"bit_or(if(across and pmod(shingle >> 6, {MAP_WORDS}) = {i}, "
+    bits = [F.expr(f"bit_or(if(holders is not null and pmod(shingle >> 6, {MAP_WORDS}) = {i}, "
                    "shiftleft(1L, cast(shingle & 63 as int)), 0L))").alias(name)
             for i, name in enumerate(maps)]
     sizes = (shingles.join(across, "shingle", "left").groupBy("id")
-             .agg(F.count("*").alias("n"), F.count("across").alias("most"), *bits)
+             .agg(F.count("*").alias("n"), F.count("holders").alias("most"), *bits)
              .where(100 * F.col("most") >= MIN_SIMILARITY_PERCENT * F.col("n")))
-    able = tables.save(placed.where("id != leader").join(sizes, "id"))
-    left, right = (able.select("bucket", *(F.col(c).alias(f"{c}_{side}")
-                                           for c in ("id", "component", "n", "most", *maps)))
+    able = tables.save(members.where("id != leader").select("id").distinct().join(sizes, "id"))
+    # Shingles of a single component count as the rarest; they take the first n - most places.
+    places = F.col("most") - F.ceil(F.col("n") * MIN_SIMILARITY_PERCENT / 100) + 1
+    rarity = Window.partitionBy("id").orderBy("holders", "shingle")
+    return tables.save(shingles.join(across, "shingle").join(able, "id").withColumn("place", F.row_number().over(rarity))
+                       .where(F.col("place") <= places).select("shingle", "component", "id", "n", "most", *maps))
+
+
+def _pairs_across(placed: DataFrame, sets: DataFrame, tables: SharedTables) -> DataFrame:
+    """Pairs of members of open buckets, from different components, that can still be similar enough.
+
+    A bit that the other map lacks is a shingle that the other set lacks. This
+    rules out most pairs that share a rare shingle without reading their sets.
+    """
+    rare = _rare_shingles(placed, sets, tables)
+    maps = [f"map{i}" for i in range(MAP_WORDS)]
+    left, right = (rare.select("shingle", *(F.col(c).alias(f"{c}_{side}")
+                                            for c in ("id", "component", "n", "most", *maps)))
                    for side in "ab")
     lacking = {(x, y): sum(F.bit_count(F.expr(f"{m}_{x} & ~{m}_{y}")) for m in maps)
                for x, y in ("ab", "ba")}
     common = F.least(F.col("most_a") - lacking["a", "b"], F.col("most_b") - lacking["b", "a"])
     enough = MIN_SIMILARITY_PERCENT * (F.col("n_a") + F.col("n_b"))
-    return (left.join(right, "bucket").where("component_a < component_b")
+    return (left.join(right, "shingle").where("component_a < component_b")
             .where((100 + MIN_SIMILARITY_PERCENT) * common >= enough)
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))

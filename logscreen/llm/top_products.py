@@ -2,9 +2,10 @@
 
 Components are rounded down to multiples of 1/1024, so scores are exact: in 64
 bits where they fit, else in integers of any size, computed only for pairs that
-rounded products can't rule out. Every shard of vectors gets a ball tree. A block of queries descends it together,
-taking the node with the largest possible inner product first and leaving out
-nodes that cannot beat a query's current k-th score. That score starts from the
+rounded products can't rule out. Every shard of vectors gets a ball tree, which is built
+once and kept for all queries. A block of queries descends it together, taking
+the node with the largest possible inner product first and leaving out nodes
+that cannot beat a query's current k-th score. That score starts from the
 block's queries among themselves, is the same in all tasks, and is carried on
 from shard to shard.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 import heapq
 import math
 import operator
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +27,8 @@ from logscreen.operators.shared import checkpointed
 
 SCALE = 1024
 LEAF_ROWS = 64
-SHARD_ROWS = 1 << 14
+#: Components in one shard, and so in one tree.
+SHARD_COMPONENTS = 1 << 20
 QUERY_BLOCK = 4096
 #: From here on, doubles are multiples of 1/1024 already.
 WHOLE = 2.0 ** 43
@@ -33,6 +36,8 @@ WHOLE = 2.0 ** 43
 
 @dataclass
 class Ball:
+    """A node. Only leaves list their rows."""
+
     center: np.ndarray
     radius: float
     rows: np.ndarray
@@ -51,7 +56,7 @@ def ball_tree(vectors: np.ndarray, rows: np.ndarray | None = None) -> Ball:
     other = own[((own - far) ** 2).sum(axis=1).argmax()]
     order = np.argsort(own @ (far - other), kind="stable")
     half = len(rows) // 2
-    return Ball(center, float(away.max()), rows,
+    return Ball(center, float(away.max()), rows[:0],
                 (ball_tree(vectors, rows[order[:half]]), ball_tree(vectors, rows[order[half:]])))
 
 
@@ -151,9 +156,9 @@ class Best:
             self.scores[who[i]] = [-s for s, _ in rows]
             self.found[who[i]] = [f for _, f in rows]
 
-    def search(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+    def search(self, ids: np.ndarray, vectors: np.ndarray, tree: Ball) -> None:
         """Branch and bound over one shard."""
-        tree, every = ball_tree(vectors), np.arange(len(self.ids))
+        every = np.arange(len(self.ids))
         heap, made = [(0.0, 0, tree, every)], 0
         while heap:
             _, _, node, who = heapq.heappop(heap)
@@ -191,7 +196,32 @@ def _arrays(batch):
         yield int(length), ids[own], _rounded(values[starts[own][:, None] + np.arange(length)])
 
 
-def _search_rows(block):
+def _shard(length: int, parts: list) -> pa.RecordBatch:
+    """A shard's ids, vectors and tree. Vectors take four bytes a component where that is exact."""
+    ids, vectors = map(np.concatenate, zip(*parts))
+    tree = ball_tree(vectors)
+    with np.errstate(over="ignore"):
+        short = vectors.astype(np.float32)
+    vectors = short if (short == vectors).all() else vectors
+    return pa.RecordBatch.from_arrays([pa.array([length], pa.int32()), pa.array([pickle.dumps((ids, vectors, tree))])],
+                                      ["length", "shard"])
+
+
+def _shard_rows(batches):
+    waiting: dict[int, list] = {}
+    for batch in batches:
+        for n, ids, vectors in _arrays(batch):
+            step = max(1, SHARD_COMPONENTS // max(n, 1))
+            for at in range(0, len(ids), step):
+                own = waiting.setdefault(n, [])
+                own.append((ids[at:at + step], vectors[at:at + step]))
+                if sum(len(x) for x, _ in own) >= step:
+                    yield _shard(n, waiting.pop(n))
+    for n, own in waiting.items():
+        yield _shard(n, own)
+
+
+def _search_shards(block):
     def run(batches):
         bests = {n: Best(ids, queries, k) for n, (ids, queries, k) in block.value.items()}
         for n, best in bests.items():
@@ -200,17 +230,12 @@ def _search_rows(block):
             # Only these scores are known, not which task holds the rows: keep them as a floor.
             best.scores[:, :-1] = best.scores[:, -1:]
             best.found[:] = np.iinfo(np.int64).max
-        waiting: dict[int, list] = {n: [] for n in bests}
         for batch in batches:
-            for n, ids, vectors in _arrays(batch):
+            for n, shard in zip(batch.column("length").to_pylist(), batch.column("shard")):
                 if n in bests:
-                    waiting[n].append((ids, vectors))
-                    if sum(len(x) for x, _ in waiting[n]) >= SHARD_ROWS:
-                        bests[n].search(*map(np.concatenate, zip(*waiting.pop(n))))
-                        waiting[n] = []
+                    ids, vectors, tree = pickle.loads(shard.as_buffer())
+                    bests[n].search(ids, vectors.astype(np.float64), tree)
         for n, best in bests.items():
-            if waiting[n]:
-                best.search(*map(np.concatenate, zip(*waiting[n])))
             query, place = np.nonzero(best.found != np.iinfo(np.int64).max)
             scores = best.scores[query, place].tolist()
             yield pa.RecordBatch.from_arrays(
@@ -254,11 +279,11 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 10, id_column: st
             .select(F.col(id_column).cast("long").alias("id"), queries.alias("asked"),
                     F.transform(vector_column, lambda x: x.cast("double")).alias("vector")))
     session, found = vectors.sparkSession, None
+    shards = checkpointed(rows.select("id", "vector").mapInArrow(_shard_rows, "length int, shard binary"))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("order_key"), "vec_id")
     for block in _blocks(rows.where("asked"), k):
         sent = session.sparkContext.broadcast(block)
-        best = (rows.select("id", "vector")
-                .mapInArrow(_search_rows(sent), "query_id long, vec_id long, score long, order_key binary")
+        best = (shards.mapInArrow(_search_shards(sent), "query_id long, vec_id long, score long, order_key binary")
                 .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
                 .select("query_id", "rank", "vec_id", "score"))
         best = checkpointed(best)

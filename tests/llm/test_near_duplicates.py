@@ -5,7 +5,10 @@ import re
 
 import numpy as np
 
-from logscreen.llm.near_duplicates import ORDERS, min_max_signature, near_duplicates
+from pyspark.sql import functions as F
+
+from logscreen.llm.near_duplicates import ORDERS, _rare_shingles, min_max_signature, near_duplicates
+from logscreen.operators.shared import SharedTables
 
 
 def shingles(text):
@@ -51,6 +54,18 @@ def test_repeated_rows_and_null_ids(spark):
     assert near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_members_of_a_dense_bucket_rarely_meet(spark):
+    # All sets of the bucket have 70 of 100 shingles in common, too few to be similar; two each share the others.
+    def meetings(n):
+        sets = spark.createDataFrame([(i, [*range(70), *range(1000 + i // 2 * 30, 1030 + i // 2 * 30)])
+                                      for i in range(n)], "id long, shingles array<long>")
+        placed = sets.select(F.lit(1).alias("bucket"), "id", F.lit(-1).alias("leader"), F.col("id").alias("component"))
+        with SharedTables(spark) as tables:
+            return [r["count"] for r in _rare_shingles(placed, sets, tables).groupBy("shingle").count().collect()]
+    few, many = (sum(c * (c - 1) // 2 for c in meetings(n)) for n in (40, 160))
+    assert few == 20 * 26 and many == 4 * few
+
+
 def test_signature_estimates_similarity():
     rng = np.random.default_rng(2)
     found = []

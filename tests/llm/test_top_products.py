@@ -2,7 +2,10 @@
 
 import math
 import random
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +62,16 @@ def test_large_components(spark, largest):
         best = sorted((-sum(a * b for a, b in zip(own, v)), i) for i, v in exact if i != q)[:7]
         expected += [(q, n, i, -s if abs(s) < 1 << 63 else None) for n, (s, i) in enumerate(best, 1)]
     assert sorted(map(tuple, found), key=lambda r: r[:2]) == expected
+
+
+def test_queries_search_finished_trees(monkeypatch):
+    vectors = np.random.default_rng(8).normal(size=(500, 3))
+    rows = pa.RecordBatch.from_arrays([pa.array(range(500)), pa.array(vectors.tolist())], ["id", "vector"])
+    monkeypatch.setattr(top_products, "SHARD_COMPONENTS", 600)
+    shards = list(top_products._shard_rows([rows]))
+    assert len(shards) == 3
+    monkeypatch.delattr(top_products, "ball_tree")
+    for block in (range(0, 7), range(7, 14)):
+        asked = SimpleNamespace(value=top_products._block({3: {i: vectors[i] for i in block}}, 4))
+        found = pa.Table.from_batches(top_products._search_shards(asked)(shards))
+        assert set(found["query_id"].to_pylist()) == set(block) and len(found) == 28
