@@ -10,8 +10,10 @@ records more than once write them to the checkpoint folder first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logscreen.operators import access_log as AL
+from logscreen.operators import anomalies as AN
 from logscreen.operators import bursts as B
 from logscreen.operators import fraud as FR
 from logscreen.operators import investigation as I
@@ -291,6 +293,13 @@ def alerted_client_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      access_log_table(spark, tables_dir))
 
 
+def client_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each client's behaviour is, and whether either rule raised an alert for it."""
+    alerted = screening(spark, tables_dir, share_counts=False).alerts.select("ip", F.lit(True).alias("alerted")).distinct()
+    scores = AN.anomaly_scores(AN.client_traits(access_log_table(spark, tables_dir)))
+    return scores.join(alerted, "ip", "left").fillna(False, ["alerted"])
+
+
 def blocklist_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unlisted first octets behind rate alerts, with every client that listing them would block."""
     s = screening(spark, tables_dir, share_counts=False)
