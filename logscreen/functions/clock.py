@@ -62,13 +62,15 @@ def log_time(text: Column | str) -> Column:
     Null unless the text is exactly that, with an English month, a date that
     exists and an offset of at most 18 hours.
     """
-    text = F.when(_col(text).rlike(_LOG_TIME), _col(text))
+    text = _col(text)
 
     def number(start: int, length: int = 2) -> Column:
-        return F.substring(text, start, length).cast("int")
+        return F.substring(text, start, length).try_cast("int")
 
     month = ((F.instr(F.lit(_MONTHS), F.substring(text, 4, 3)) + 2) / 3).cast("int")
     local = F.try_make_timestamp(number(8, 4), month, number(1), number(13), number(16), number(19),
                                  F.lit("UTC"))
     offset = (number(23) * 60 + number(25)) * F.when(F.substring(text, 22, 1) == "-", -1).otherwise(1)
-    return F.timestamp_micros(F.unix_micros(local) - offset.cast("bigint") * _MICROS["minute"])
+    # The layout is checked once around the whole, not again for each number.
+    return F.when(text.rlike(_LOG_TIME), F.timestamp_micros(
+        F.unix_micros(local) - offset.cast("bigint") * _MICROS["minute"]))

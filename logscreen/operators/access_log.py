@@ -44,7 +44,7 @@ def _parsed(records: DataFrame) -> DataFrame:
     """
     quoted = F.split("value", '"')
     # The text before the first quote ends with the 26 characters of the time and "] ".
-    time = F.substring(quoted[0], -28, 26)
+    time = F.substring(F.substring_index("value", '"', 1), -28, 26)
     return (key_by_ip(records)
             .withColumn("_quoted", quoted)
             .withColumn("logged_at", F.when(F.col("value").rlike(LINE_LAYOUT), log_time(time))))

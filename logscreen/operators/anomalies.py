@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logscreen.operators.shared import SharedTables
+
 TRAITS = ["pace", "peak", "errors", "writes", "variety", "volume"]
 #: Average requests added to each client's own.
 PRIOR_REQUESTS = 5
@@ -20,23 +22,32 @@ def client_traits(access_log: DataFrame) -> DataFrame:
     request. Counts are logarithms. Shares and volume take in ``PRIOR_REQUESTS`` average
     requests, so that a client does not stand out by one or two requests of its own.
     Requests are summed per client and minute first, so a busy client is spread out.
+
+    The log is read once: what counts of each request is written to the checkpoint
+    folder while the traits are worked out, and the traits, one row per client, stay there.
     """
-    minutes = access_log.groupBy("ip", F.floor(F.unix_micros("ts") / 60_000_000).alias("minute")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") >= 400).alias("failed"),
-        F.count_if(~F.col("method").isin("GET", "HEAD")).alias("other"),
-        F.sum(F.coalesce(F.col("bytes"), F.lit(0)).cast("double")).alias("sent"))
-    paths = access_log.groupBy("ip").agg(F.approx_count_distinct(F.substring_index("target", "?", 1)).alias("paths"))
-    n = F.sum("n")
-    average = minutes.agg(*[(F.sum(c) / n).alias(c) for c in ("failed", "other", "sent")]).first()
-
-    def per_request(name):
-        return (F.sum(name) + PRIOR_REQUESTS * (average[name] or 0.0)) / (n + PRIOR_REQUESTS)
-
-    figures = minutes.groupBy("ip").agg(
-        n.alias("requests"), F.log1p(n / F.count(F.lit(1))).alias("pace"), F.log1p(F.max("n")).alias("peak"),
-        per_request("failed").alias("errors"), per_request("other").alias("writes"),
-        F.log1p(per_request("sent")).alias("volume"))
-    return figures.join(paths, "ip").select("ip", "requests", *TRAITS[:4], F.log1p("paths").alias("variety"), "volume")
+    spark = access_log.sparkSession
+    with SharedTables(spark) as tables:
+        requests = tables.save(access_log.select(
+            "ip", F.floor(F.unix_micros("ts") / 60_000_000).alias("minute"), (F.col("status") >= 400).alias("failed"),
+            (~F.col("method").isin("GET", "HEAD")).alias("other"), F.coalesce(F.col("bytes"), F.lit(0)).alias("sent"),
+            F.substring_index("target", "?", 1).alias("path")))
+        counts = {"failed": F.count_if("failed"), "other": F.count_if("other"), "sent": F.sum(F.col("sent").cast("double"))}
+        average = requests.agg(*[F.try_divide(c, F.count(F.lit(1))).alias(name) for name, c in counts.items()]).first()
+        minutes = requests.groupBy("ip", "minute").agg(
+            F.count(F.lit(1)).alias("n"), *[c.alias(name) for name, c in counts.items()])
+        paths = requests.groupBy("ip").agg(F.approx_count_distinct("path").alias("paths"))
+        n = F.sum("n")
+
+        def per_request(name):
+            return (F.sum(name) + PRIOR_REQUESTS * (average[name] or 0.0)) / (n + PRIOR_REQUESTS)
+
+        figures = minutes.groupBy("ip").agg(
+            n.alias("requests"), F.log1p(n / F.count(F.lit(1))).alias("pace"), F.log1p(F.max("n")).alias("peak"),
+            per_request("failed").alias("errors"), per_request("other").alias("writes"),
+            F.log1p(per_request("sent")).alias("volume"))
+        return SharedTables(spark).save(figures.join(paths, "ip").select(
+            "ip", "requests", *TRAITS[:4], F.log1p("paths").alias("variety"), "volume"))
 
 
 def anomaly_scores(traits: DataFrame) -> DataFrame:

@@ -31,3 +31,17 @@ def test_few_clients(spark):
     one = spark.createDataFrame([("a", at(0), "GET", "/", 200, None)], SCHEMA)
     assert [r.score for r in anomaly_scores(client_traits(one)).collect()] == [0.0]
     assert anomaly_scores(client_traits(one.limit(0))).count() == 0
+
+
+def test_the_access_log_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"c{i % 7}", at(i), "GET", f"/page{i % 3}", 200, i) for i in range(50)]
+    log = spark.createDataFrame(rows, SCHEMA).mapInArrow(counted, SCHEMA)
+    assert anomaly_scores(client_traits(log)).count() == 7
+    assert read.value == 50
