@@ -26,6 +26,12 @@ def utf8_text(col: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
+def text_digest(col: Column | str) -> Column:
+    """The SHA-256 digest of a text in 44 characters, to compare long texts exactly; null stays null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.base64(F.unhex(F.sha2(c, 256)))
+
+
 def client_token(raw: Column | str) -> Column:
     """The first token of a binary line, decoded as UTF-8.
 

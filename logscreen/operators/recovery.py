@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscreen.functions.addresses import BYTE, ipv4_number, ipv4_text, without_comma
+from logscreen.functions.text import text_digest
 from logscreen.operators.fraud import fraud_alerts
 from logscreen.operators.lateness import DEFAULT_BLOCK_OFFSETS
 
@@ -36,6 +37,7 @@ def unpublished_lines(lines: DataFrame, records: DataFrame) -> DataFrame:
 
     Texts are compared exactly. ``path`` is the first file, by name, that has such
     a line. A text repeated many times costs one shuffled row per map task.
+    ``value`` may hold digests on both sides; :func:`with_texts` puts the texts back.
     """
     both = (lines.select("value", "path", F.lit(1).alias("line"))
             .union(records.select("value", F.lit(None).cast("string"), F.lit(0))))
@@ -45,6 +47,16 @@ def unpublished_lines(lines: DataFrame, records: DataFrame) -> DataFrame:
     return counts.withColumn("missing", missing).where(missing > 0)
 
 
+def with_texts(unpublished: DataFrame, lines: DataFrame) -> DataFrame:
+    """``unpublished`` with the line texts in ``value`` in place of their digests.
+
+    ``lines`` has the ``path`` and text of every line, repeated ones included.
+    """
+    texts = lines.select(text_digest("value").alias("digest"), "path", "value")
+    found = unpublished.withColumnRenamed("value", "digest").join(texts, ["digest", "path"])
+    return found.dropDuplicates(["digest", "path"]).select(*unpublished.columns)
+
+
 def lines_to_republish(unpublished: DataFrame, piece: int = 10_000) -> DataFrame:
     """Each missing line as a topic record ``key, value`` with a null key, as often as it is missing."""
     pieces = unpublished.select("value", "missing", F.explode(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscreen.functions.text import text_digest, utf8_text
 from logscreen.operators import access_log as AL
 from logscreen.operators import anomalies as AN
 from logscreen.operators import bursts as B
@@ -25,6 +26,7 @@ from logscreen.operators import windows as W
 from logscreen.operators.alerts import alerts_per_hour as _alerts_per_hour
 from logscreen.operators.alerts import dual_rule_ips as _dual_rule_ips
 from logscreen.operators.alerts import per_record_suspicious_rows
+from logscreen.operators.ordering import ranges_for
 from logscreen.plans.screening import Screening
 from logscreen.sources import files as SF
 from logscreen.sources import topic as ST
@@ -362,5 +364,17 @@ def landing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unpublished_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log-file lines that never reached the topic, with how often each is missing."""
-    return R.unpublished_lines(ingest_log_files(spark, tables_dir), read_records(spark, tables_dir))
+    """Log-file lines that never reached the topic, with how often each is missing.
+
+    Copies are dropped and lines counted by the digests of their texts, in as many
+    parts as the number of rows asks for, so that no task holds more as the tables
+    grow. Only missing lines get their text back.
+    """
+    lines = SF.read_log_file_lines(spark, ST.table_path(tables_dir, "log_file_lines"))
+    landed = ST.read_landed_topic(spark, ST.table_path(tables_dir, "log_topic_records"))
+    digests = lines.withColumn("value", text_digest("value"))
+    records = landed.withColumn("value", text_digest(utf8_text("value")))
+    line_parts, record_parts = (ranges_for(t.count(), spark, range_rows=500_000) for t in (lines, landed))
+    missing = R.unpublished_lines(SF.counted_landing_lines(digests, line_parts),
+                                  ST.decode_records(records.repartition(record_parts, *ST.RECORD_KEY)))
+    return R.with_texts(missing, lines)

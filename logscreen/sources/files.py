@@ -84,19 +84,22 @@ def lines_of(files: DataFrame) -> DataFrame:
     return read_log_lines(files.sparkSession, paths)
 
 
-def counted_landing_lines(lines: DataFrame) -> DataFrame:
+def counted_landing_lines(lines: DataFrame, parts: int | None = None) -> DataFrame:
     """The lines to publish: the latest landing of each path, copies once.
 
     Returns ``path, line_no, key, value`` with a null ``key``. The latest
     landing is found with an aggregate per path (partial, so a path with many
     lines shuffles one row per map task) and joined back on ``(path,
     file_modified_at)``; adaptive execution splits a skewed path at the join.
+    ``parts`` is the number of tasks that drop the copies (by default Spark's choice).
     """
     latest = lines.groupBy("path").agg(F.max("file_modified_at").alias("file_modified_at"))
-    # Repeated rows of a landing are exact copies, so a hash distinct drops them.
     counted = (lines.join(latest, ["path", "file_modified_at"], "left_semi")
-               .select(*LANDING_KEY, "value").distinct())
-    return counted.select(
+               .select(*LANDING_KEY, "value"))
+    if parts:
+        counted = counted.repartition(parts, *LANDING_KEY)
+    # Repeated rows of a landing are exact copies, so a hash distinct drops them.
+    return counted.distinct().select(
         "path", "line_no", F.lit(None).cast("string").alias("key"), "value"
     )
 

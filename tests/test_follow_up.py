@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ipaddress
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,23 @@ def test_lines_are_missing_until_published_often_enough(spark):
     assert unpublished_lines(files, topic.union(again.select("value"))).count() == 0
 
 
+def test_whole_lines_are_not_kept_to_drop_copies(spark, tmp_path):
+    # Made-up lines: one cut off in an early landing, one in two files, one with ill-formed bytes in the topic.
+    files = [("a", 1, "x", 0), ("a", 2, "cut o", 0), ("a", 1, "x", 9), ("a", 2, "cut off", 9), ("a", 2, "cut off", 9),
+             ("a", 3, "", 9), ("b", 1, "x", 5), ("b", 2, "\ufffd", 5), ("b", 3, "", 5), ("b", 4, "", 5)]
+    spark.createDataFrame([(p, n, v, at(s)) for p, n, v, s in files],
+                          "path string, line_no long, value string, file_modified_at timestamp"
+                          ).write.parquet(str(tmp_path / "log_file_lines.parquet"))
+    landed(spark, [(0, 0, 0, None, "x"), (0, 0, 0, None, "x"), (0, 1, 0, "k", b"\xff"), (0, 2, 0, None, None)]
+           ).write.parquet(str(tmp_path / "log_topic_records.parquet"))
+    missing = Q.unpublished_log_lines(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in missing.collect()) == [("", "a", 3, 0, 3), ("cut off", "a", 1, 0, 1), ("x", "a", 2, 1, 1)]
+    plan = missing._jdf.queryExecution().optimizedPlan().toString()
+    texts = {t for scan in re.findall(r"Relation \[(.*?)\]", plan) for t in re.findall(r"value#\d+", scan)}
+    kept = {t for keys in re.findall(r"Aggregate \[(.*?)\], \[", plan) for t in re.findall(r"value#\d+", keys)}
+    assert texts and kept and not texts & kept
+
+
 def test_padded_and_ranged_entries(spark):
     entries = [" 41", "095", "7.0.0.0/9", "8.8.8.8", "9.9.9.9/33", "300", None, "50", "1.2.3.4,", "60.1"]
     blocklist = spark.createDataFrame([(e,) for e in entries], "first_octet string")
