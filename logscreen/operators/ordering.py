@@ -39,9 +39,9 @@ def materialize(df: DataFrame) -> DataFrame:
 RANGE_ROWS = 4_000_000
 
 
-def ranges_for(rows: int, spark: SparkSession, range_rows: int = RANGE_ROWS) -> int:
+def ranges_for(rows: int, spark: SparkSession, range_rows: int | None = None) -> int:
     """Ranges for at most this many rows: as many as shuffle partitions, more for large tables."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // range_rows))
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // (range_rows or RANGE_ROWS)))
 
 
 def _ranges(df: DataFrame, num_ranges: int | None) -> int:
