@@ -41,12 +41,18 @@ def _latest(feed: DataFrame) -> DataFrame:
 
 
 def metrics_batch(screened: DataFrame, alerts: DataFrame, batch_id: int, metrics_dir: str) -> None:
-    """Write one micro-batch's metric deltas. ``totals`` comes last and completes the batch."""
-    write_batch(ip_counts(alerts.where("type = 'FRAUD'")), f"{metrics_dir}/fraud_ips", batch_id)
+    """Write one micro-batch's metric deltas. ``totals`` comes last and completes the batch.
+
+    ``alerts`` has one fraud alert for each flagged record, so the totals are
+    summed from the counts already written.
+    """
+    fraud = write_batch(ip_counts(alerts.where("type = 'FRAUD'")), f"{metrics_dir}/fraud_ips", batch_id)
     write_batch(ip_counts(alerts.where("type = 'SUSPICIOUS'")), f"{metrics_dir}/suspicious_ips", batch_id)
-    write_batch(hourly_counts(screened), f"{metrics_dir}/hourly", batch_id)
+    hourly = write_batch(hourly_counts(screened), f"{metrics_dir}/hourly", batch_id)
     write_batch(_latest(alert_feed(alerts)), f"{metrics_dir}/recent", batch_id)
-    write_batch(screened.agg(F.count(F.lit(1)).alias("total_logs"), F.count_if("is_fraud").alias("fraud_count")),
+    counts = hourly.select("n", F.lit(0).alias("fraud")).union(fraud.select(F.lit(0), "count"))
+    write_batch(counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_logs"),
+                           F.coalesce(F.sum("fraud"), F.lit(0)).alias("fraud_count")),
                 f"{metrics_dir}/totals", batch_id)
 
 

@@ -30,6 +30,12 @@ def unseen(records: DataFrame, ranges: DataFrame) -> DataFrame:
                         "left_anti").drop("_block")
 
 
+def in_blocks(records: DataFrame) -> DataFrame:
+    """The records with each block of offsets in one task, in order of offset."""
+    block = [*PARTITION_KEY, F.expr(_BLOCK)]
+    return records.repartition(*block).sortWithinPartitions(*block, "offset")
+
+
 def add_offsets(ranges: DataFrame, records: DataFrame) -> DataFrame:
     """The ranges with these records' offsets; neighbouring ranges become one."""
     in_block = Window.partitionBy(*PARTITION_KEY, "_block").orderBy("offset")

@@ -14,7 +14,7 @@ from logscreen.operators.fraud import Scanner, flag_fraud
 from logscreen.operators.keying import key_by_ip
 from logscreen.operators.lateness import PARTITION_KEY, flag_late
 from logscreen.sources.topic import decode_tokens
-from logscreen.streaming.offsets import RANGE_SCHEMA, add_offsets, unseen
+from logscreen.streaming.offsets import RANGE_SCHEMA, add_offsets, in_blocks, unseen
 from logscreen.streaming.runs import read_batches, write_batch, write_state
 
 _SLIM = ["topic", "partition", "offset", "ts", "ip", "first_octet", "is_fraud"]
@@ -48,13 +48,15 @@ def screen_batch(landed: DataFrame, batch_id: int, out_dir: str, window_seconds:
     seen = ranges.where("latest is not null").select(
         *PARTITION_KEY, F.col("last").alias("offset"), F.col("latest").alias("ts"), F.lit("").alias("ip"),
         F.lit(None).cast("string").alias("first_octet"), F.lit(False).alias("is_fraud"), F.lit(False).alias("_new"))
-    new = new.persist()
+    # Lateness and the ranges both go through blocks of offsets in order, so the rows are dealt out and sorted once.
+    rows = in_blocks(new.unionByName(seen)).persist()
     try:
-        timed = flag_late(new.unionByName(seen), window_seconds, grace_seconds).where("_new")
+        new = rows.where("_new")
+        timed = flag_late(rows, window_seconds, grace_seconds).where("_new")
         screened = timed.unionByName(new.where(F.col("ip").isNull()), allowMissingColumns=True)
         columns = [c.split()[0] for c in SCREENED_SCHEMA.split(", ")]
         written = write_batch(screened.select(*columns), f"{out_dir}/screened", batch_id)
+        write_state(add_offsets(ranges, new), ranges_dir, batch_id)
     finally:
-        new.unpersist()
-    write_state(add_offsets(ranges, written), ranges_dir, batch_id)
+        rows.unpersist()
     return written

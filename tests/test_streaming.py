@@ -13,7 +13,8 @@ from logscreen.plans import queries as Q
 from logscreen.plans.screening import Screening
 from logscreen.streaming import metrics as SM
 from logscreen.streaming import queries as SQ
-from logscreen.streaming.alerts import ALERT_SCHEMA
+from logscreen.streaming import runs as streaming_runs
+from logscreen.streaming.alerts import ALERT_SCHEMA, alert_batch
 from logscreen.streaming.runs import once, read_batches, run_until_drained, write_batch
 from logscreen.operators.keying import key_by_ip
 from logscreen.sources import sinks
@@ -118,6 +119,31 @@ def test_batches_read_no_more_as_the_job_runs_on(spark, scratch_dir, monkeypatch
     assert _counts(spark, out) == _batch_counts(spark, rows)
 
 
+def test_totals_and_ranges_do_not_read_the_screened_records_again(spark, scratch_dir, monkeypatch):
+    # Made-up rows: a flagged client landed twice, one without an address, a gap. The second batch holds nothing new.
+    rows = [(0, 0, 0, None, "10.0.0.1 x"), (0, 0, 0, None, "10.0.0.1 x"), (0, 1, 1, None, ""), (0, 2, 2, "9.9.9.9", None),
+            (0, 5, 3, None, "8.8.8.8 x")]
+    read, real = {}, write_batch
+
+    def noted(df, base, batch_id):
+        read.setdefault(os.path.basename(base), []).extend(df.inputFiles())
+        return real(df, base, batch_id)
+
+    for module in (SM, streaming_runs):
+        monkeypatch.setattr(module, "write_batch", noted)
+    out, totals = f"{scratch_dir}/out", []
+    for batch in range(2):
+        screened = screen_batch(landed(spark, rows), batch, out)
+        SM.metrics_batch(screened, alert_batch(screened, None, batch, out), batch, f"{out}/metrics")
+        totals += read_batches(spark, f"{out}/metrics/totals", SM.METRIC_TABLES["totals"][1], [batch]).collect()
+        ranges = read_batches(spark, f"{out}/offset_ranges", RANGE_SCHEMA, [batch])
+        assert sorted(tuple(r) for r in ranges.select("first", "last", F.unix_seconds("latest") - int(BASE.timestamp())).collect()) == [
+            (0, 2, 2), (5, 5, 3)]
+    assert [tuple(r) for r in totals] == [(4, 1), (0, 0)]
+    assert any("/screened/" in file for file in read["hourly"])
+    assert not any("/screened/" in file for name in ("totals", "offset_ranges") for file in read[name])
+
+
 def test_ranges_of_offsets_join_and_keep_gaps(spark):
     ranges = spark.createDataFrame([], RANGE_SCHEMA)
     rows = [(0, o, o, None, "" if o == 70_001 else "1.1.1.1 x") for o in (3, 4, 5, 9, 65_535, 65_536, 70_000, 70_001)]
