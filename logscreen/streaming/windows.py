@@ -35,10 +35,8 @@ def count_batch(screened: DataFrame, batch_id: int, out_dir: str, window_seconds
     spark = screened.sparkSession
     updates_dir, folded_dir, index_dir = (f"{out_dir}/window_{name}" for name in ("updates", "folded", "index"))
     added = window_counts(counted_records(screened), window_seconds)
-    batch = added.select(_stretch()).distinct().select(
-        "stretch", F.lit(None).cast("bigint").alias("folded"), F.array(F.lit(batch_id).cast("bigint")).alias("batches"))
     index = read_batches(spark, index_dir, INDEX_SCHEMA, [batch_id - 1])
-    touched = index.join(batch, "stretch", "left_semi").persist()
+    touched = index.join(added.select(_stretch()).distinct(), "stretch", "left_semi").persist()
     try:
         folded, later, folds = touched.agg(
             F.collect_set("folded"), F.array_distinct(F.flatten(F.collect_set("batches"))),
@@ -56,6 +54,9 @@ def count_batch(screened: DataFrame, batch_id: int, out_dir: str, window_seconds
             write_batch(counts, folded_dir, batch_id)
     finally:
         touched.unpersist()
+    # The written counts have the same windows as the batch's records, in fewer rows.
+    batch = written.select(_stretch()).distinct().select(
+        "stretch", F.lit(None).cast("bigint").alias("folded"), F.array(F.lit(batch_id).cast("bigint")).alias("batches"))
     index = index.unionByName(batch).groupBy("stretch").agg(
         F.max("folded").alias("folded"), F.flatten(F.collect_list("batches")).alias("batches"))
     full = F.size("batches") >= FOLD_AFTER

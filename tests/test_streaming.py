@@ -144,6 +144,26 @@ def test_totals_and_ranges_do_not_read_the_screened_records_again(spark, scratch
     assert not any("/screened/" in file for name in ("totals", "offset_ranges") for file in read[name])
 
 
+def test_window_index_is_built_from_the_written_counts(spark, scratch_dir, monkeypatch):
+    # Made-up rows: one client in two stretches of ten minutes, a repeated record, a record without an address, a late one.
+    rows = lines([("9.9.9.9", 0), ("9.9.9.9", 700), ("8.8.8.8", 5)]) + [(0, 0, 0, None, "9.9.9.9 GET /"), (0, 3, 1300, None, None)]
+    read, real = {}, write_batch
+
+    def noted(df, base, batch_id):
+        read.setdefault(os.path.basename(base), []).extend(df.inputFiles())
+        return real(df, base, batch_id)
+
+    monkeypatch.setattr(streaming_runs, "write_batch", noted)
+    out = f"{scratch_dir}/out"
+    for batch, more in enumerate([[], [(0, 4, 701, None, "9.9.9.9 GET /")], []]):
+        count_batch(screen_batch(landed(spark, rows + more), batch, out), batch, out)
+    index = read_batches(spark, f"{out}/window_index", streaming_windows.INDEX_SCHEMA, [2])
+    assert sorted((r[0], r.folded, sorted(r.batches)) for r in index.select(
+        F.unix_seconds("stretch") - int(BASE.timestamp()), "folded", "batches").collect()) == [(0, None, [0]), (600, None, [0, 1])]
+    assert _counts(spark, out) == _batch_counts(spark, rows + [(0, 4, 701, None, "9.9.9.9 GET /")])
+    assert not any("/screened/" in file for file in read["window_index"])
+
+
 def test_ranges_of_offsets_join_and_keep_gaps(spark):
     ranges = spark.createDataFrame([], RANGE_SCHEMA)
     rows = [(0, o, o, None, "" if o == 70_001 else "1.1.1.1 x") for o in (3, 4, 5, 9, 65_535, 65_536, 70_000, 70_001)]
