unpublished_log_lines: shuffle the line texts once

Symptom: Finding the log-file lines missing from the topic wrote nearly six times its input as shuffle.
Evidence: Over 0.06 GB the query wrote and read 347 MB of shuffle. The lines were moved once to find each file's latest landing, once to drop copies and once more to give missing lines their text, and each digest was computed again to test it for null.
Fix: The lines are dealt out once with their texts. Copies are dropped there, and missing lines take their text from the same shuffle by their place in the file. The latest landings are written first, so their measured size decides how they are joined. Digests are counted as 32 bytes in place of 44 characters.
Effect: at 1 GB of input CPU 457 -> 512 s, shuffle 3.58 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.67 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 226 -> 201 MB; at 6 GB of input CPU 1830 -> 1388 s, shuffle 21.55 -> 15.49 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.99 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 252 -> 218 MB; with hot keys, at 1 GB of input CPU 555 -> 488 s, shuffle 3.58 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.67 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 226 -> 201 MB.

@@ -27,9 +27,12 @@ def utf8_text(col: Column | str) -> Column:
 
 
 def text_digest(col: Column | str) -> Column:
-    """The SHA-256 digest of a text in 44 characters, to compare long texts exactly; null stays null."""
+    """The SHA-256 digest of a text in 32 bytes, to compare long texts exactly; empty for null.
+
+    As it is never null, Spark does not compute it a second time to leave out nulls.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.base64(F.unhex(F.sha2(c, 256)))
+    return F.coalesce(F.unhex(F.sha2(c, 256)), F.lit("").cast("binary"))
 
 
 def client_token(raw: Column | str) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscreen.functions.addresses import BYTE, ipv4_number, ipv4_text, without_comma
-from logscreen.functions.text import text_digest
 from logscreen.operators.fraud import fraud_alerts
 from logscreen.operators.lateness import DEFAULT_BLOCK_OFFSETS
 
@@ -37,10 +36,11 @@ def unpublished_lines(lines: DataFrame, records: DataFrame) -> DataFrame:
 
     Texts are compared exactly. ``path`` is the first file, by name, that has such
     a line. A text repeated many times costs one shuffled row per map task.
-    ``value`` may hold digests on both sides; :func:`with_texts` puts the texts back.
+    ``value`` may hold digests on both sides, and ``path`` places that begin with the
+    path; :func:`with_texts` puts texts and paths back.
     """
     both = (lines.select("value", "path", F.lit(1).alias("line"))
-            .union(records.select("value", F.lit(None).cast("string"), F.lit(0))))
+            .union(records.select("value", F.lit(None).cast(lines.schema["path"].dataType), F.lit(0))))
     counts = both.where(F.col("value").isNotNull()).groupBy("value").agg(
         F.min("path").alias("path"), F.sum("line").alias("lines"), F.sum(1 - F.col("line")).alias("records"))
     missing = F.col("lines") - F.col("records")
@@ -48,13 +48,12 @@ def unpublished_lines(lines: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def with_texts(unpublished: DataFrame, lines: DataFrame) -> DataFrame:
-    """``unpublished`` with the line texts in ``value`` in place of their digests.
+    """``unpublished`` with the line texts in ``value`` for their digests, and the paths in ``path`` for the places.
 
-    ``lines`` has the ``path`` and text of every line, repeated ones included.
+    ``lines`` has the ``place`` and text of every line, repeated ones included.
     """
-    texts = lines.select(text_digest("value").alias("digest"), "path", "value")
-    found = unpublished.withColumnRenamed("value", "digest").join(texts, ["digest", "path"])
-    return found.dropDuplicates(["digest", "path"]).select(*unpublished.columns)
+    found = unpublished.drop("value").withColumnRenamed("path", "place").join(lines.select("place", "value"), "place")
+    return found.dropDuplicates(["place"]).withColumn("path", F.col("place.path")).select(*unpublished.columns)
 
 
 def lines_to_republish(unpublished: DataFrame, piece: int = 10_000) -> DataFrame:

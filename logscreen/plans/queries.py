@@ -368,13 +368,14 @@ def unpublished_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Copies are dropped and lines counted by the digests of their texts, in as many
     parts as the number of rows asks for, so that no task holds more as the tables
-    grow. Only missing lines get their text back.
+    grow. Only missing lines get their text back, from the shuffle that dropped the copies.
     """
     lines = SF.read_log_file_lines(spark, ST.table_path(tables_dir, "log_file_lines"))
     landed = ST.read_landed_topic(spark, ST.table_path(tables_dir, "log_topic_records"))
-    digests = lines.withColumn("value", text_digest("value"))
-    records = landed.withColumn("value", text_digest(utf8_text("value")))
     line_parts, record_parts = (ranges_for(t.count(), spark, range_rows=500_000) for t in (lines, landed))
-    missing = R.unpublished_lines(SF.counted_landing_lines(digests, line_parts),
-                                  ST.decode_records(records.repartition(record_parts, *ST.RECORD_KEY)))
-    return R.with_texts(missing, lines)
+    counted = SF.counted_landing_lines(lines, line_parts).withColumnRenamed("place", "path")
+    # Records are decoded as text, so their digests are written as text and go back to bytes afterwards.
+    digests = landed.dropna(subset=["value"]).withColumn("value", F.base64(text_digest(utf8_text("value"))))
+    records = ST.decode_records(digests.repartition(record_parts, *ST.RECORD_KEY)).select(
+        F.coalesce(F.unbase64("value"), F.lit("").cast("binary")).alias("value"))
+    return R.with_texts(R.unpublished_lines(counted, records), SF.dealt_lines(lines, line_parts))

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logscreen.functions.octets import first_octet, in_default_blocklist
-from logscreen.functions.text import first_token, has_visible_char, is_blank
+from logscreen.functions.text import first_token, has_visible_char, is_blank, text_digest
+from logscreen.operators.ordering import materialize
 
 LANDING_KEY = ["path", "file_modified_at", "line_no"]
 
@@ -84,6 +85,17 @@ def lines_of(files: DataFrame) -> DataFrame:
     return read_log_lines(files.sparkSession, paths)
 
 
+def dealt_lines(lines: DataFrame, parts: int) -> DataFrame:
+    """Landed lines as ``place, value``, copies of a line in the same one of ``parts`` tasks.
+
+    ``place`` holds the path, landing and number of the line, and a hash that tells
+    apart different texts there. Lines without a text are left out.
+    """
+    place = F.struct(*LANDING_KEY, F.xxhash64("value").alias("text_hash"))
+    return (lines.where("path is not null and file_modified_at is not null and value is not null")
+            .select(place.alias("place"), "value").repartition(parts, "place"))
+
+
 def counted_landing_lines(lines: DataFrame, parts: int | None = None) -> DataFrame:
     """The lines to publish: the latest landing of each path, copies once.
 
@@ -91,13 +103,20 @@ def counted_landing_lines(lines: DataFrame, parts: int | None = None) -> DataFra
     landing is found with an aggregate per path (partial, so a path with many
     lines shuffles one row per map task) and joined back on ``(path,
     file_modified_at)``; adaptive execution splits a skewed path at the join.
-    ``parts`` is the number of tasks that drop the copies (by default Spark's choice).
+
+    With ``parts``, that many tasks drop the copies by digests, so none keeps whole
+    lines. The result is then ``place, value``: as in :func:`dealt_lines`, which gives
+    the texts from the same shuffle, with the digest of the text in ``value``.
     """
     latest = lines.groupBy("path").agg(F.max("file_modified_at").alias("file_modified_at"))
+    if parts:
+        # Written first, so that Spark knows its size: the lines are shuffled for the join only if it is large.
+        latest = materialize(latest)
+        distinct = dealt_lines(lines, parts).withColumn("value", text_digest("value")).distinct()
+        return distinct.join(latest, (F.col("place.path") == latest["path"])
+                             & (F.col("place.file_modified_at") == latest["file_modified_at"]), "left_semi")
     counted = (lines.join(latest, ["path", "file_modified_at"], "left_semi")
                .select(*LANDING_KEY, "value"))
-    if parts:
-        counted = counted.repartition(parts, *LANDING_KEY)
     # Repeated rows of a landing are exact copies, so a hash distinct drops them.
     return counted.distinct().select(
         "path", "line_no", F.lit(None).cast("string").alias("key"), "value"

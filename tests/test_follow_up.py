@@ -100,6 +100,26 @@ def test_whole_lines_are_not_kept_to_drop_copies(spark, tmp_path):
     assert texts and kept and not texts & kept
 
 
+def test_line_texts_are_shuffled_once(spark, tmp_path):
+    # Made-up lines: a repeated row, two texts at one place, a line without a text or a number, an older and longer landing.
+    files = [("a", 1, "x", 9), ("a", 1, "x", 9), ("a", 1, "y", 9), ("a", 2, None, 9), ("a", None, "z", 9), ("a", 3, "old", 0),
+             ("b", 1, "x", 5)]
+    schema = "path string, line_no long, value string, file_modified_at timestamp"
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for name, rows, expected in (("some", files, [("x", "a", 2, 1, 1), ("y", "a", 1, 0, 1), ("z", "a", 1, 0, 1)]), ("none", [], [])):
+            spark.createDataFrame([(p, n, v, at(s)) for p, n, v, s in rows], schema).write.parquet(
+                str(tmp_path / name / "log_file_lines.parquet"))
+            landed(spark, [(0, 0, 0, None, "x"), (0, 0, 0, None, "x"), (0, 1, 0, None, None), (0, 2, 0, "k", "other")]).write.parquet(
+                str(tmp_path / name / "log_topic_records.parquet"))
+            missing = Q.unpublished_log_lines(spark, str(tmp_path / name))
+            assert sorted(tuple(r) for r in missing.collect()) == expected
+            plan = missing._jdf.queryExecution().executedPlan().toString()
+            assert len([scan for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan) if "path#" in scan and "value#" in scan]) == 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_padded_and_ranged_entries(spark):
     entries = [" 41", "095", "7.0.0.0/9", "8.8.8.8", "9.9.9.9/33", "300", None, "50", "1.2.3.4,", "60.1"]
     blocklist = spark.createDataFrame([(e,) for e in entries], "first_octet string")
